@@ -1,0 +1,57 @@
+"""Build markers: which published table was built from which inputs.
+
+A marker is a small JSON file written next to a table's data *after* the
+table's write has committed. Overwriting the table removes its folder, and
+with it the marker, so a write that was cut short leaves no marker.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+
+MARKER = "_BUILT_FROM"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def input_fingerprint(spark: SparkSession, frames: list[DataFrame]) -> str:
+    """Digest of the files behind ``frames``: path, length and modification time."""
+    entries = []
+    for df in frames:
+        for f in sorted(df.inputFiles()):
+            fs, hpath = _fs(spark, f)
+            st = fs.getFileStatus(hpath)
+            entries.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(entries).encode()).hexdigest()
+
+
+def write_marker(spark: SparkSession, table_path: str, fingerprint: str) -> None:
+    fs, hpath = _fs(spark, f"{table_path}/{MARKER}")
+    out = fs.create(hpath, True)
+    out.write(bytearray(json.dumps({"inputs": fingerprint}).encode()))
+    out.close()
+
+
+def read_marker(spark: SparkSession, table_path: str) -> str | None:
+    fs, hpath = _fs(spark, f"{table_path}/{MARKER}")
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        text = reader.readLine()
+    finally:
+        stream.close()
+    try:
+        return json.loads(text)["inputs"]
+    except (TypeError, ValueError, KeyError):
+        return None
