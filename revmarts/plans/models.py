@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revmarts.functions import SPACE_CHARS
 from revmarts.operators import customers, enrich, facts, staging
 from revmarts.operators.ranking import with_positions
 from revmarts.sources.feeds import read_feed
@@ -120,3 +121,106 @@ def customers_by_deal_total(spark: SparkSession, folder: str) -> DataFrame:
     """All customers ranked by total deal amount, largest first, ties by email."""
     dim = customers.dim_customers(*staged_feeds(spark, folder))
     return with_positions(dim, [F.desc("total_deal_amount"), F.asc("customer_email")])
+
+
+# Independent SQL statements of the models, for checking the DataFrame jobs
+# on a second engine (DuckDB) over the raw feeds registered under their names.
+# The outer space characters are the ones of ``functions.SPACE_CHARS``.
+
+STAGED_FEEDS_SQL = f"""
+stg_deals AS (
+    SELECT CAST(deal_id AS INTEGER) AS deal_id, deal_name, deal_owner,
+           CAST(ROUND(amount, 2) AS DECIMAL(14,2)) AS amount, close_date, stage,
+           lower(trim(customer_email, '{SPACE_CHARS}')) AS customer_email
+    FROM crm_deals
+),
+stg_payments AS (
+    SELECT payment_id, customer_id,
+           nullif(lower(trim(customer_email, '{SPACE_CHARS}')), 'null') AS customer_email,
+           CAST(ROUND(amount, 2) AS DECIMAL(14,2)) AS amount, currency, created_at
+    FROM billing_payments
+),
+stg_orders AS (
+    SELECT CAST(order_id AS INTEGER) AS order_id, customer_name,
+           lower(trim(customer_email, '{SPACE_CHARS}')) AS customer_email, product_name,
+           CAST(quantity AS INTEGER) AS quantity,
+           CAST(ROUND(unit_price, 2) AS DECIMAL(14,2)) AS unit_price,
+           CAST(ROUND(total_amount, 2) AS DECIMAL(14,2)) AS total_amount, order_date
+    FROM shop_orders
+)"""
+
+STG_DEALS_SQL = f"WITH {STAGED_FEEDS_SQL} SELECT * FROM stg_deals"
+STG_PAYMENTS_SQL = f"WITH {STAGED_FEEDS_SQL} SELECT * FROM stg_payments"
+STG_ORDERS_SQL = f"WITH {STAGED_FEEDS_SQL} SELECT * FROM stg_orders"
+
+CUSTOMER_TOTALS_SQL = f"""
+{STAGED_FEEDS_SQL},
+emails AS (
+    SELECT customer_email FROM stg_deals WHERE customer_email IS NOT NULL
+    UNION SELECT customer_email FROM stg_payments WHERE customer_email IS NOT NULL
+    UNION SELECT customer_email FROM stg_orders WHERE customer_email IS NOT NULL
+),
+d AS (SELECT customer_email, count(*) AS n, sum(amount) AS total, min(close_date) AS first_day, max(close_date) AS last_day
+      FROM stg_deals GROUP BY customer_email),
+p AS (SELECT customer_email, count(*) AS n, sum(amount) AS total, min(created_at) AS first_at, max(created_at) AS last_at
+      FROM stg_payments GROUP BY customer_email),
+o AS (SELECT customer_email, count(*) AS n, sum(total_amount) AS total, min(order_date) AS first_day, max(order_date) AS last_day
+      FROM stg_orders GROUP BY customer_email),
+joined AS (
+    SELECT e.customer_email, md5(e.customer_email) AS customer_id,
+           d.n AS dn, d.total AS dt, d.first_day AS d_first, d.last_day AS d_last,
+           p.n AS pn, p.total AS pt, p.first_at AS p_first, p.last_at AS p_last,
+           o.n AS on_, o.total AS ot, o.first_day AS o_first, o.last_day AS o_last
+    FROM emails e
+    LEFT JOIN d ON d.customer_email = e.customer_email
+    LEFT JOIN p ON p.customer_email = e.customer_email
+    LEFT JOIN o ON o.customer_email = e.customer_email
+)"""
+
+DIM_CUSTOMERS_SQL = f"""
+WITH {CUSTOMER_TOTALS_SQL}
+SELECT customer_id, customer_email, d_first AS first_deal_date, p_first AS first_payment_date, o_first AS first_order_date,
+       CAST(coalesce(dt, 0) AS DECIMAL(38,2)) AS total_deal_amount,
+       CAST(coalesce(pt, 0) AS DECIMAL(38,2)) AS total_payment_amount,
+       CAST(coalesce(ot, 0) AS DECIMAL(38,2)) AS total_order_amount
+FROM joined"""
+
+FCT_CUSTOMER_ENGAGEMENT_SQL = f"""
+WITH {CUSTOMER_TOTALS_SQL}
+SELECT customer_id, customer_email,
+       CAST(coalesce(dn, 0) AS BIGINT) AS deal_count, CAST(coalesce(dt, 0) AS DECIMAL(38,2)) AS total_deal_amount,
+       d_last AS last_deal_date,
+       CAST(coalesce(pn, 0) AS BIGINT) AS payment_count, CAST(coalesce(pt, 0) AS DECIMAL(38,2)) AS total_payment_amount,
+       p_last AS last_payment_at,
+       CAST(coalesce(on_, 0) AS BIGINT) AS order_count, CAST(coalesce(ot, 0) AS DECIMAL(38,2)) AS total_order_amount,
+       o_last AS last_order_date,
+       greatest(coalesce(CAST(d_last AS TIMESTAMP), TIMESTAMP '1900-01-01 00:00:00'),
+                coalesce(p_last, TIMESTAMP '1900-01-01 00:00:00'),
+                coalesce(CAST(o_last AS TIMESTAMP), TIMESTAMP '1900-01-01 00:00:00')) AS last_engagement_at
+FROM joined"""
+
+DEALS_WITH_FIRST_PAYMENT_SQL = f"""
+WITH {STAGED_FEEDS_SQL},
+firsts AS (SELECT customer_email, min(created_at) AS first_payment_at FROM stg_payments
+           WHERE customer_email IS NOT NULL GROUP BY customer_email)
+SELECT d.*, f.first_payment_at FROM stg_deals d LEFT JOIN firsts f ON f.customer_email = d.customer_email"""
+
+FCT_DEAL_OUTCOMES_SQL = f"""
+WITH {STAGED_FEEDS_SQL}
+SELECT *, md5(customer_email) AS customer_id,
+       CASE WHEN stage = 'Closed-Won' THEN 'won' WHEN stage = 'Closed-Lost' THEN 'lost' ELSE 'open' END AS deal_outcome
+FROM stg_deals"""
+
+FCT_WON_DEALS_SQL = f"""
+WITH {STAGED_FEEDS_SQL},
+firsts AS (SELECT customer_email, min(created_at) AS first_payment_at FROM stg_payments
+           WHERE customer_email IS NOT NULL GROUP BY customer_email)
+SELECT d.deal_id, d.deal_name, d.deal_owner, d.amount, d.close_date, d.customer_email,
+       md5(d.customer_email) AS customer_id, f.first_payment_at,
+       CAST(d.close_date - CAST(f.first_payment_at AS DATE) AS BIGINT) AS days_to_first_payment
+FROM stg_deals d LEFT JOIN firsts f ON f.customer_email = d.customer_email
+WHERE d.stage = 'Closed-Won'"""
+
+CUSTOMERS_BY_DEAL_TOTAL_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY total_deal_amount DESC, customer_email ASC) AS position
+FROM ({DIM_CUSTOMERS_SQL})"""
