@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revmarts.functions import days_between
 from revmarts.operators import customers, graph, staging
 from revmarts.operators.ranking import count_below
+from revmarts.plans.models import FCT_CUSTOMER_ENGAGEMENT_SQL, STAGED_FEEDS_SQL
 from revmarts.sources.feeds import read_feed
 from revmarts.sources.storage import cut_lineage
 
@@ -134,3 +135,62 @@ def rfm_scores(spark: SparkSession, folder: str, as_of: str = RFM_AS_OF) -> Data
         m.alias("m_score"),
         (r * 100 + f * 10 + m).cast("int").alias("rfm"),
     )
+
+
+# Independent SQL statements of these jobs over the raw feeds (DuckDB), for checks.
+
+INACTIVE_CUSTOMERS_SQL = f"""
+WITH engagement AS ({FCT_CUSTOMER_ENGAGEMENT_SQL})
+SELECT customer_id, customer_email, last_engagement_at,
+       CAST(DATE '{INACTIVE_AS_OF[:10]}' - CAST(last_engagement_at AS DATE) AS BIGINT) AS days_inactive
+FROM engagement
+WHERE last_engagement_at < TIMESTAMP '{INACTIVE_AS_OF}' - INTERVAL {INACTIVE_DAYS} DAY"""
+
+CUSTOMER_FEED_OVERLAP_SQL = f"""
+WITH {STAGED_FEEDS_SQL},
+emails AS (
+    SELECT customer_email FROM stg_deals WHERE customer_email IS NOT NULL
+    UNION SELECT customer_email FROM stg_payments WHERE customer_email IS NOT NULL
+    UNION SELECT customer_email FROM stg_orders WHERE customer_email IS NOT NULL
+),
+flags AS (
+    SELECT e.customer_email,
+           e.customer_email IN (SELECT customer_email FROM stg_deals WHERE customer_email IS NOT NULL) AS in_deals,
+           e.customer_email IN (SELECT customer_email FROM stg_payments WHERE customer_email IS NOT NULL) AS in_payments,
+           e.customer_email IN (SELECT customer_email FROM stg_orders WHERE customer_email IS NOT NULL) AS in_orders
+    FROM emails e
+)
+SELECT in_deals, in_payments, in_orders, count(*) AS customers FROM flags GROUP BY ALL"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH {STAGED_FEEDS_SQL},
+per_customer AS (
+    SELECT customer_email, min(order_date) AS first_order, count(DISTINCT order_id) AS orders
+    FROM stg_orders WHERE customer_email IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_email
+)
+SELECT CAST(year(first_order) AS INTEGER) AS first_order_year, count(*) AS customers,
+       count(*) FILTER (WHERE orders >= 2) AS repeat_customers,
+       count(*) FILTER (WHERE orders >= 2) / count(*) AS rate
+FROM per_customer GROUP BY ALL"""
+
+RFM_SCORES_SQL = f"""
+WITH engagement AS ({FCT_CUSTOMER_ENGAGEMENT_SQL}),
+payers AS (SELECT * FROM engagement WHERE payment_count > 0),
+ranked AS (
+    SELECT *, count(*) OVER () AS n,
+           rank() OVER (ORDER BY last_payment_at) - 1 AS r_below,
+           rank() OVER (ORDER BY payment_count) - 1 AS f_below,
+           rank() OVER (ORDER BY total_payment_amount) - 1 AS m_below
+    FROM payers
+),
+scored AS (
+    SELECT *, CAST(1 + floor(5 * r_below / n) AS INTEGER) AS r_score,
+           CAST(1 + floor(5 * f_below / n) AS INTEGER) AS f_score,
+           CAST(1 + floor(5 * m_below / n) AS INTEGER) AS m_score
+    FROM ranked
+)
+SELECT customer_id, customer_email,
+       CAST(DATE '{RFM_AS_OF}' - CAST(last_payment_at AS DATE) AS BIGINT) AS recency_days,
+       payment_count, total_payment_amount, r_score, f_score, m_score,
+       100 * r_score + 10 * f_score + m_score AS rfm
+FROM scored"""
