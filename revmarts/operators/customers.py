@@ -103,3 +103,53 @@ def dim_customers(deals: DataFrame, payments: DataFrame, orders: DataFrame) -> D
 def fct_customer_engagement(deals: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Per customer: counts, totals and latest activity per feed, and overall."""
     return engagement_from_rollup(customer_rollup(deals, payments, orders))
+
+
+def engagement_from_payments(payments: DataFrame) -> DataFrame:
+    """Engagement rows for the customers of some staged payments, as if they had no deals or orders.
+
+    Used as the increment of an incremental refresh: merged with the stored
+    rows by ``merge_engagement`` it adds these payments to each customer.
+    """
+    rollup = (
+        payments.where(F.col("customer_email").isNotNull())
+        .groupBy("customer_email")
+        .agg(
+            F.count("*").alias("payment_count"),
+            zero_fill(F.sum("amount")).cast(TOTAL).alias("total_payment_amount"),
+            F.max("created_at").alias("last_payment_at"),
+        )
+    )
+    return rollup.select(
+        surrogate_key("customer_email").alias("customer_id"),
+        "customer_email",
+        F.lit(0).cast("long").alias("deal_count"),
+        F.lit(0).cast(TOTAL).alias("total_deal_amount"),
+        F.lit(None).cast("date").alias("last_deal_date"),
+        "payment_count",
+        "total_payment_amount",
+        "last_payment_at",
+        F.lit(0).cast("long").alias("order_count"),
+        F.lit(0).cast(TOTAL).alias("total_order_amount"),
+        F.lit(None).cast("date").alias("last_order_date"),
+        latest_activity(F.lit(None).cast("date"), "last_payment_at", F.lit(None).cast("date")).alias("last_engagement_at"),
+    )
+
+
+def merge_engagement(current: DataFrame, increment: DataFrame) -> DataFrame:
+    """Combine engagement rows of the same customers: counts and totals add, latest dates take the max."""
+    both = current.unionByName(increment)
+    merged = both.groupBy("customer_id", "customer_email").agg(
+        F.sum("deal_count").cast("long").alias("deal_count"),
+        F.sum("total_deal_amount").cast(TOTAL).alias("total_deal_amount"),
+        F.max("last_deal_date").alias("last_deal_date"),
+        F.sum("payment_count").cast("long").alias("payment_count"),
+        F.sum("total_payment_amount").cast(TOTAL).alias("total_payment_amount"),
+        F.max("last_payment_at").alias("last_payment_at"),
+        F.sum("order_count").cast("long").alias("order_count"),
+        F.sum("total_order_amount").cast(TOTAL).alias("total_order_amount"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
+    return merged.withColumn(
+        "last_engagement_at", latest_activity("last_deal_date", "last_payment_at", "last_order_date")
+    )

@@ -15,7 +15,8 @@ from revmarts.operators import customers, graph, staging
 from revmarts.operators.ranking import count_below
 from revmarts.plans.models import FCT_CUSTOMER_ENGAGEMENT_SQL, STAGED_FEEDS_SQL
 from revmarts.sources.feeds import read_feed
-from revmarts.sources.storage import cut_lineage
+from revmarts.sources.keyed import read_keyed, upsert_keyed, write_keyed
+from revmarts.sources.storage import cut_lineage, table_path
 
 INACTIVE_AS_OF = "2025-01-01 00:00:00"
 INACTIVE_DAYS = 90
@@ -194,3 +195,40 @@ SELECT customer_id, customer_email,
        payment_count, total_payment_amount, r_score, f_score, m_score,
        100 * r_score + 10 * f_score + m_score AS rfm
 FROM scored"""
+
+
+ROLLUP_SPLIT = "2024-10-01 00:00:00"
+ENGAGEMENT_TABLE = "fct_customer_engagement_keyed"
+
+
+def build_engagement_table(spark: SparkSession, deals: DataFrame, payments: DataFrame, orders: DataFrame, path: str) -> None:
+    """Store the engagement mart as a keyed table (by customer_id) that later refreshes update in place."""
+    write_keyed(customers.fct_customer_engagement(deals, payments, orders), path, ["customer_id"])
+
+
+def refresh_engagement(spark: SparkSession, new_payments: DataFrame, path: str) -> list[int]:
+    """Merge newly received staged payments into the stored engagement table.
+
+    Only the buckets holding customers of ``new_payments`` are read and
+    rewritten; other customers' rows are not touched. Returns those buckets.
+    """
+    increment = customers.engagement_from_payments(new_payments)
+    return upsert_keyed(spark, path, increment, ["customer_id"], customers.merge_engagement)
+
+
+def incremental_customer_rollup(
+    spark: SparkSession, folder: str, location: str | None = None, split: str = ROLLUP_SPLIT
+) -> DataFrame:
+    """Engagement built from payments received before ``split``, then refreshed with the later ones.
+
+    The result equals the engagement mart built from every payment at once.
+    """
+    deals, payments, orders = _staged(spark, folder)
+    raw = read_feed(spark, folder, "billing_payments")
+    cut = F.lit(split).cast("timestamp_ntz")
+    earlier = staging.stg_payments(raw.where(F.col("received_at") < cut))
+    later = staging.stg_payments(raw.where(F.col("received_at") >= cut))
+    path = table_path(spark, ENGAGEMENT_TABLE, location)
+    build_engagement_table(spark, deals, earlier, orders, path)
+    refresh_engagement(spark, later, path)
+    return read_keyed(spark, path).select(*customers.fct_customer_engagement(deals, payments, orders).columns)

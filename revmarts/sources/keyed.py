@@ -1,0 +1,71 @@
+"""Keyed Parquet tables with upserts that rewrite only the touched buckets.
+
+A keyed table is partitioned by ``_bucket``, a hash of its key columns into a
+fixed number of buckets. An upsert hashes the incoming rows, reads only the
+buckets they fall in (partition pruning), merges them with the caller's
+``combine`` function, stores the merged rows reliably, and overwrites just
+those partitions (dynamic partition overwrite). Rows are never deleted
+physically: callers that need deletes keep a flag column, so no bucket ever
+becomes empty and every overwrite replaces it completely.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from revmarts.sources.storage import cut_lineage, table_exists
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(key: Sequence[str], buckets: int) -> Column:
+    """Bucket number of a row's key: a 64-bit xxHash modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+
+
+def write_keyed(df: DataFrame, path: str, key: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace the table at ``path`` with ``df``, partitioned by key bucket."""
+    df.withColumn(BUCKET, bucket_of(key, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """The stored rows without the bucket column."""
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def upsert_keyed(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    key: Sequence[str],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    buckets: int = DEFAULT_BUCKETS,
+) -> list[int]:
+    """Merge ``updates`` into the stored table; return the buckets rewritten.
+
+    ``combine(current, updates)`` receives the stored rows of the touched
+    buckets and the updates (both without the bucket column) and returns the
+    new contents of those buckets, with the stored table's columns. When the
+    table does not exist yet, ``current`` is empty.
+    """
+    hashed = cut_lineage(updates.withColumn(BUCKET, bucket_of(key, buckets)))
+    touched = sorted(r[0] for r in hashed.select(BUCKET).distinct().collect())  # at most ``buckets`` values
+    if not touched:
+        return []
+    fresh = hashed.drop(BUCKET)
+    if table_exists(spark, path):
+        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    else:
+        current = spark.createDataFrame([], fresh.schema)
+    merged = cut_lineage(combine(current, fresh).withColumn(BUCKET, bucket_of(key, buckets)))
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+    return touched

@@ -79,3 +79,34 @@ def test_rfm_scores_stay_in_range(spark, data_dir):
     scores = customers.rfm_scores(spark, f"{data_dir}/sf0.001")
     bad = scores.where(~F.col("r_score").between(1, 5) | ~F.col("f_score").between(1, 5) | ~F.col("m_score").between(1, 5))
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_incremental_rollup_equals_full_build(spark, data_dir, scratch, sample):
+    folder = f"{data_dir}/{sample}"
+    got = customers.incremental_customer_rollup(spark, folder, f"{scratch}/{sample}-incremental")
+    full = customers.engagement(spark, folder)
+    assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in full.schema]
+    assert_same_rows(got, [tuple(r) for r in full.collect()])
+
+
+def test_second_increment_applies_on_top(spark, data_dir, scratch):
+    from revmarts.operators import staging
+    from revmarts.sources.feeds import read_feed
+
+    folder = f"{data_dir}/odd"
+    path = f"{scratch}/two-increments"
+    deals, payments, orders = customers._staged(spark, folder)
+    raw = read_feed(spark, folder, "billing_payments")
+    parts = [
+        raw.where("received_at < '2024-06-01'"),
+        raw.where("received_at >= '2024-06-01' AND received_at < '2024-10-01'"),
+        raw.where("received_at >= '2024-10-01'"),
+    ]
+    customers.build_engagement_table(spark, deals, staging.stg_payments(parts[0]), orders, path)
+    for part in parts[1:]:
+        customers.refresh_engagement(spark, staging.stg_payments(part), path)
+    from revmarts.sources.keyed import read_keyed
+
+    full = customers.engagement(spark, folder)
+    assert_same_rows(read_keyed(spark, path).select(*full.columns), [tuple(r) for r in full.collect()])
