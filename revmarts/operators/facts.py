@@ -34,16 +34,58 @@ def lookup_customer_key(fact: DataFrame, customers: DataFrame) -> DataFrame:
     return f.join(c, F.col("f.customer_email") == F.col("c.customer_email"), "left").select("f.*", "c.customer_id")
 
 
-def fct_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
+PAIRS_PER_TASK = 2_000_000  # target output rows per (customer, salt) group of the pairing join
+
+
+def pairing_salts(payments: DataFrame, orders: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Per email with payments and orders: how many salt buckets its pairs are split into.
+
+    A customer with n payments and m orders yields n * m pairs; it gets
+    ceil(n * m / pairs_per_task) buckets (at most n), so no task builds more
+    than about ``pairs_per_task`` rows however hot the customer is. Both
+    counts come from partially aggregated ``groupBy`` shuffles.
+    """
+    n = payments.where(F.col("customer_email").isNotNull()).groupBy("customer_email").agg(F.count("*").alias("_n"))
+    m = orders.where(F.col("customer_email").isNotNull()).groupBy("customer_email").agg(F.count("*").alias("_m"))
+    buckets = F.ceil(F.col("_n") * F.col("_m") / F.lit(pairs_per_task))
+    return n.join(m, "customer_email").select("customer_email", F.least(buckets, F.col("_n")).cast("int").alias("_salts"))
+
+
+def fct_payments(
+    payments: DataFrame, orders: DataFrame, pairs_per_task: int = PAIRS_PER_TASK, partitions: int | None = None
+) -> DataFrame:
     """Each payment paired with every order of the same customer (one row when none).
 
     Row count is ``max(1, matching orders)`` per payment: a many-to-many left
-    join. The marketplace account concentrates rows on one key; adaptive
-    skew-join handling splits its partition on the payments side.
+    join whose output is the product of a customer's payments and orders.
+    One customer can own most of that product, so the join key is salted:
+    each payment takes a bucket from a hash of its row (deterministic, so a
+    recomputed task rebuilds the same rows) and each order is copied into
+    every bucket of its customer. Customers with few pairs keep one bucket.
+
+    Both sides are hash-partitioned on (email, bucket) into ``partitions``
+    (default: the session's shuffle partitions) by an explicit repartition:
+    the inputs are small next to the output, and adaptive execution would
+    otherwise coalesce them into a few tasks that each build a huge product.
     """
-    p = payments.alias("p")
-    o = orders.where(F.col("customer_email").isNotNull()).alias("o")
-    return p.join(o, F.col("p.customer_email") == F.col("o.customer_email"), "left").select(
+    n = partitions or int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = pairing_salts(payments, orders, pairs_per_task)
+    row_hash = F.xxhash64(*[F.col(c) for c in payments.columns])
+    p = (
+        payments.join(salts, "customer_email", "left")
+        .withColumn("_salt", F.pmod(row_hash, F.coalesce(F.col("_salts"), F.lit(1))).cast("int"))
+        .repartition(n, "customer_email", "_salt")
+        .alias("p")
+    )
+    o = (
+        orders.where(F.col("customer_email").isNotNull())
+        .join(salts, "customer_email")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+        .repartition(n, "customer_email", "_salt")
+        .alias("o")
+    )
+    on = (F.col("p.customer_email") == F.col("o.customer_email")) & (F.col("p._salt") == F.col("o._salt"))
+    return p.join(o, on, "left").select(
         *[F.col(f"p.{c}") for c in PAYMENT_COLUMNS],
         F.col("o.order_id").alias("matched_order_id"),
         F.col("o.total_amount").alias("matched_order_total"),

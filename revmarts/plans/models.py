@@ -224,3 +224,9 @@ WHERE d.stage = 'Closed-Won'"""
 CUSTOMERS_BY_DEAL_TOTAL_SQL = f"""
 SELECT *, row_number() OVER (ORDER BY total_deal_amount DESC, customer_email ASC) AS position
 FROM ({DIM_CUSTOMERS_SQL})"""
+
+FCT_PAYMENTS_SQL = f"""
+WITH {STAGED_FEEDS_SQL}
+SELECT p.*, o.order_id AS matched_order_id, o.total_amount AS matched_order_total, o.order_date AS matched_order_date,
+       o.customer_email IS NOT NULL AS has_matching_order
+FROM stg_payments p LEFT JOIN stg_orders o ON o.customer_email = p.customer_email"""

@@ -16,6 +16,7 @@ CASES = [
     ("fct_customer_engagement", models.FCT_CUSTOMER_ENGAGEMENT_SQL),
     ("fct_deal_outcomes", models.FCT_DEAL_OUTCOMES_SQL),
     ("fct_won_deals", models.FCT_WON_DEALS_SQL),
+    ("fct_payments", models.FCT_PAYMENTS_SQL),
     ("customers_by_deal_total", models.CUSTOMERS_BY_DEAL_TOTAL_SQL),
 ]
 
@@ -26,3 +27,14 @@ def test_model_matches_sql(spark, data_dir, sample, name, sql):
     folder = f"{data_dir}/{sample}"
     df = getattr(models, name)(spark, folder)
     assert_same_rows(df, duck_rows(folder, sql))
+
+
+def test_salted_pairing_matches_sql_when_every_customer_is_split(spark, data_dir):
+    """A tiny pair budget forces many salt buckets per customer; the rows must not change."""
+    from revmarts.operators import facts
+    from revmarts.plans.models import staged_feeds
+
+    folder = f"{data_dir}/odd"
+    _, payments, orders = staged_feeds(spark, folder)
+    got = facts.fct_payments(payments, orders, pairs_per_task=40, partitions=5)
+    assert_same_rows(got, duck_rows(folder, models.FCT_PAYMENTS_SQL))
