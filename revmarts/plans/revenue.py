@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revmarts.functions import month_start
+from revmarts.functions import SPACE_CHARS, month_start
 from revmarts.operators import payments as pay
 from revmarts.operators import sequence, staging
 from revmarts.schemas import TOTAL
 from revmarts.sources.feeds import read_feed
 from revmarts.sources.storage import publish_table
+from revmarts.plans.models import STAGED_FEEDS_SQL
 
 
 def _payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,3 +246,78 @@ def fct_payments_prior_order(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged payment with the customer's latest order dated on or before the payment."""
     payments = staging.stg_payments(read_feed(spark, folder, "billing_payments"))
     return sequence.latest_prior_order(payments, _orders(spark, folder))
+
+
+# Independent SQL statements of these jobs over the raw feeds (DuckDB), for checks.
+
+DISTINCT_PAYMENTS_SQL = f"""
+payments AS (
+    SELECT payment_id, customer_id, customer_email AS raw_email,
+           nullif(lower(trim(customer_email, '{SPACE_CHARS}')), 'null') AS customer_email,
+           lower(trim(customer_email, '{SPACE_CHARS}')) AS email_key,
+           CAST(ROUND(amount, 2) AS DECIMAL(14,2)) AS amount, upper(trim(currency)) AS currency, created_at, received_at
+    FROM billing_payments
+    QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY received_at) = 1
+)"""
+
+MONTHLY_REVENUE_SQL = f"""
+WITH {DISTINCT_PAYMENTS_SQL}
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, currency, count(*) AS payments,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS revenue, count(DISTINCT customer_email) AS customers
+FROM payments GROUP BY ALL"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH {DISTINCT_PAYMENTS_SQL}
+SELECT customer_email, currency, count(*) AS payments, CAST(sum(amount) AS DECIMAL(38,2)) AS revenue,
+       min(created_at) AS first_payment_at, max(created_at) AS last_payment_at,
+       CAST(CAST(max(created_at) AS DATE) - CAST(min(created_at) AS DATE) + 1 AS BIGINT) AS active_days
+FROM payments WHERE customer_email IS NOT NULL GROUP BY ALL"""
+
+CURRENCY_MIX_SQL = f"""
+WITH {DISTINCT_PAYMENTS_SQL},
+monthly AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, currency, sum(amount) AS revenue
+            FROM payments GROUP BY ALL)
+SELECT month, currency, CAST(revenue AS DECIMAL(38,2)) AS revenue,
+       CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY month) AS DOUBLE), 0) AS share
+FROM monthly"""
+
+PAYMENT_TO_ORDER_CONVERSION_SQL = f"""
+WITH {DISTINCT_PAYMENTS_SQL},
+buyers AS (SELECT DISTINCT lower(trim(customer_email, '{SPACE_CHARS}')) AS customer_email FROM shop_orders
+           WHERE customer_email IS NOT NULL)
+SELECT CAST(date_trunc('month', p.created_at) AS DATE) AS month, count(*) AS payments,
+       count(b.customer_email) AS with_order, count(b.customer_email) / count(*) AS conversion
+FROM payments p LEFT JOIN buyers b ON b.customer_email = p.customer_email
+WHERE p.customer_email IS NOT NULL GROUP BY ALL"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = f"""
+WITH {DISTINCT_PAYMENTS_SQL},
+usd AS (SELECT customer_email, CAST(sum(amount) AS DECIMAL(38,2)) AS revenue, count(*) AS payments
+        FROM payments WHERE currency = 'USD' AND customer_email IS NOT NULL GROUP BY ALL)
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY revenue DESC, customer_email) AS INTEGER) AS position, customer_email, revenue, payments
+    FROM usd)
+WHERE position <= 100"""
+
+UNATTRIBUTED_PAYMENTS_SQL = f"""
+WITH {DISTINCT_PAYMENTS_SQL},
+reasons AS (
+    SELECT *, CASE WHEN raw_email IS NULL THEN 'missing' WHEN email_key = 'null' THEN 'sentinel'
+                   WHEN email_key = '' THEN 'blank' END AS reason
+    FROM payments)
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, currency, reason, count(*) AS payments,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS amount
+FROM reasons WHERE reason IS NOT NULL GROUP BY ALL"""
+
+LATE_PAYMENT_REPORT_SQL = """
+SELECT CAST(received_at AS DATE) AS received_day, count(*) AS deliveries,
+       count(*) FILTER (WHERE received_at > created_at + INTERVAL 72 HOUR) AS late_deliveries,
+       CAST(max(floor((epoch_us(received_at) - epoch_us(created_at)) / 1000000)) AS BIGINT) AS max_delay_seconds
+FROM billing_payments GROUP BY ALL"""
+
+PRODUCT_SALES_MONTHLY_SQL = f"""
+WITH {STAGED_FEEDS_SQL},
+distinct_orders AS (SELECT DISTINCT * FROM stg_orders WHERE order_date IS NOT NULL)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, product_name, count(*) AS order_rows,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS revenue
+FROM distinct_orders GROUP BY ALL"""
