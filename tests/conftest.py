@@ -56,7 +56,7 @@ def duck_rows(folder: str, sql: str) -> list[tuple]:
 
 def _norm(v, digits: int):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, digits)
+        return None if math.isnan(v) else float(f"{v:.{digits}g}")
     if isinstance(v, Decimal):
         return v.normalize() if v == v.to_integral() else v
     return v
