@@ -94,6 +94,25 @@ def fct_payments(
     )
 
 
+def fct_payments_pair_rows(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """``fct_payments`` folded back to payment grain: each payment with ``pair_rows``.
+
+    ``pair_rows`` is how many rows the payment has in :func:`fct_payments`,
+    ``max(1, orders of its customer)``. Counting rules weighted by it give
+    the exact counts over the pairing without building the product. The
+    per-customer order count has one row per email, so a hot customer
+    cannot grow the join beyond its payment rows.
+    """
+    per_customer = (
+        orders.where(F.col("customer_email").isNotNull()).groupBy("customer_email").agg(F.count("*").alias("_orders"))
+    )
+    return payments.join(per_customer, "customer_email", "left").select(
+        *PAYMENT_COLUMNS,
+        F.col("_orders").isNotNull().alias("has_matching_order"),
+        F.coalesce(F.col("_orders"), F.lit(1)).alias("pair_rows"),
+    )
+
+
 def fct_payments_first(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Each payment once, with the customer's first order (the documented grain)."""
     first = first_order_per_customer(orders).alias("o")

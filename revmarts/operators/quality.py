@@ -4,6 +4,11 @@ A rule returns its violations as a DataFrame. ``quality_report`` evaluates
 every declared rule together: all not-null counts of a model in one
 aggregate, each uniqueness rule as one grouped count, each accepted-values
 rule as one filtered grouped count, then a single small union.
+
+A model may be given at a coarser grain with a weight column holding how
+many rows of the real model each row stands for (``weights`` maps model to
+column). Counts are then sums of the weight, so a fan-out fact is checked
+exactly without building it.
 """
 
 from __future__ import annotations
@@ -75,12 +80,16 @@ ACCEPTED_VALUES_RULES = [
 ]
 
 
-def check_unique(df: DataFrame, column: str) -> DataFrame:
+def _rows(weight: str | None) -> F.Column:
+    return F.sum(weight) if weight else F.count("*")
+
+
+def check_unique(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
     """One row per non-NULL value held by more than one row, with its count."""
     return (
         df.where(F.col(column).isNotNull())
         .groupBy(column)
-        .agg(F.count("*").alias("occurrences"))
+        .agg(_rows(weight).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
 
@@ -90,10 +99,10 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
-def check_accepted_values(df: DataFrame, column: str, values: list[str]) -> DataFrame:
+def check_accepted_values(df: DataFrame, column: str, values: list[str], weight: str | None = None) -> DataFrame:
     """One row per distinct non-NULL value outside ``values`` (exact text), with its count."""
     c = F.col(column)
-    return df.where(c.isNotNull() & ~c.isin(*values)).groupBy(column).agg(F.count("*").alias("occurrences"))
+    return df.where(c.isNotNull() & ~c.isin(*values)).groupBy(column).agg(_rows(weight).alias("occurrences"))
 
 
 def check_row_count(df: DataFrame, expected: int) -> DataFrame:
@@ -115,19 +124,26 @@ def _value_text(column: str) -> F.Column:
     return F.col(column).cast("string").alias("value")
 
 
-def unique_violations(models: dict[str, DataFrame], rules=UNIQUE_RULES) -> DataFrame:
+def unique_violations(models: dict[str, DataFrame], rules=UNIQUE_RULES, weights: dict[str, str] | None = None) -> DataFrame:
+    weights = weights or {}
     parts = [
-        check_unique(models[m], c).select(F.lit(m).alias("model"), F.lit(c).alias("column_name"), _value_text(c), "occurrences")
+        check_unique(models[m], c, weights.get(m)).select(F.lit(m).alias("model"), F.lit(c).alias("column_name"), _value_text(c), "occurrences")
         for m, c in rules
     ]
     return _union(parts)
 
 
-def not_null_counts(models: dict[str, DataFrame], rules=NOT_NULL_RULES) -> DataFrame:
+def not_null_counts(models: dict[str, DataFrame], rules=NOT_NULL_RULES, weights: dict[str, str] | None = None) -> DataFrame:
     """One aggregate per model counts the NULLs of all its declared columns."""
+    weights = weights or {}
     parts = []
     for model, cols in rules:
-        counts = models[model].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        w = weights.get(model)
+        if w:
+            nulls = [F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col(w))), F.lit(0)).alias(c) for c in cols]
+        else:
+            nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in cols]
+        counts = models[model].agg(*nulls)
         stack = ", ".join(f"'{c}', `{c}`" for c in cols)
         parts.append(
             counts.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, null_rows)").select(
@@ -137,9 +153,12 @@ def not_null_counts(models: dict[str, DataFrame], rules=NOT_NULL_RULES) -> DataF
     return _union(parts)
 
 
-def accepted_values_violations(models: dict[str, DataFrame], rules=ACCEPTED_VALUES_RULES) -> DataFrame:
+def accepted_values_violations(
+    models: dict[str, DataFrame], rules=ACCEPTED_VALUES_RULES, weights: dict[str, str] | None = None
+) -> DataFrame:
+    weights = weights or {}
     parts = [
-        check_accepted_values(models[m], c, v).select(
+        check_accepted_values(models[m], c, v, weights.get(m)).select(
             F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.col(c).alias("value"), "occurrences"
         )
         for m, c, v in rules
@@ -147,14 +166,14 @@ def accepted_values_violations(models: dict[str, DataFrame], rules=ACCEPTED_VALU
     return _union(parts)
 
 
-def quality_report(models: dict[str, DataFrame], expected_won_rows: int) -> DataFrame:
+def quality_report(models: dict[str, DataFrame], expected_won_rows: int, weights: dict[str, str] | None = None) -> DataFrame:
     """Every declared rule with its failure count: 11 unique, 44 not-null, 7 accepted-values, 1 row-count."""
     spark = next(iter(models.values())).sparkSession
-    uniq = unique_violations(models).groupBy("model", "column_name").agg(F.count("*").alias("failures"))
+    uniq = unique_violations(models, weights=weights).groupBy("model", "column_name").agg(F.count("*").alias("failures"))
     uniq_rules = _rule_frame(spark, [(m, c, "unique") for m, c in UNIQUE_RULES])
     unique_part = uniq_rules.join(uniq, ["model", "column_name"], "left")
-    nn = not_null_counts(models).select("model", "column_name", F.lit("not_null").alias("rule"), F.col("null_rows").alias("failures"))
-    acc = accepted_values_violations(models).groupBy("model", "column_name").agg(F.count("*").alias("failures"))
+    nn = not_null_counts(models, weights=weights).select("model", "column_name", F.lit("not_null").alias("rule"), F.col("null_rows").alias("failures"))
+    acc = accepted_values_violations(models, weights=weights).groupBy("model", "column_name").agg(F.count("*").alias("failures"))
     acc_rules = _rule_frame(spark, [(m, c, "accepted_values") for m, c, _ in ACCEPTED_VALUES_RULES])
     acc_part = acc_rules.join(acc, ["model", "column_name"], "left")
     rc = check_row_count(models["fct_won_deals"], expected_won_rows).agg(F.count("*").alias("failures")).select(

@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmarts.operators import quality
-from revmarts.plans.models import models_from_folder
+from revmarts.plans.models import PAIR_WEIGHTS, models_for_checks, models_from_folder
 from revmarts.sources.feeds import read_feed
 
 
 def dq_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Every value repeated in a column declared unique: (model, column_name, value, occurrences)."""
-    return quality.unique_violations(models_from_folder(spark, folder))
+    return quality.unique_violations(models_for_checks(spark, folder), weights=PAIR_WEIGHTS)
 
 
 def dq_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """NULL count of every column declared not null: (model, column_name, null_rows)."""
-    return quality.not_null_counts(models_from_folder(spark, folder))
+    return quality.not_null_counts(models_for_checks(spark, folder), weights=PAIR_WEIGHTS)
 
 
 def dq_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """Values outside the declared stage, currency and outcome lists, with their counts."""
-    return quality.accepted_values_violations(models_from_folder(spark, folder))
+    return quality.accepted_values_violations(models_for_checks(spark, folder), weights=PAIR_WEIGHTS)
 
 
 def dq_won_deals_row_count(spark: SparkSession, folder: str, expected: int | None = None) -> DataFrame:
@@ -38,10 +38,10 @@ def dq_won_deals_row_count(spark: SparkSession, folder: str, expected: int | Non
 
 def quality_report(spark: SparkSession, folder: str, expected: int | None = None) -> DataFrame:
     """All 63 declared rules with their failure counts."""
-    models = models_from_folder(spark, folder)
+    models = models_for_checks(spark, folder)
     if expected is None:
         expected = models["fct_won_deals"].count()
-    return quality.quality_report(models, expected)
+    return quality.quality_report(models, expected, weights=PAIR_WEIGHTS)
 
 
 def dq_relationships(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,20 @@ def models_from_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]
     )
 
 
+PAIR_WEIGHTS = {"fct_payments": "pair_rows"}
+
+
+def models_for_checks(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The models for counting rules: ``fct_payments`` at payment grain, weighted.
+
+    Its rows carry ``pair_rows`` (see ``PAIR_WEIGHTS``), so rules count the
+    payment-order pairing exactly without building it.
+    """
+    models = models_from_folder(spark, folder)
+    pairs = facts.fct_payments_pair_rows(models["stg_payments"], models["stg_orders"])
+    return {**models, "fct_payments": pairs}
+
+
 def stg_deals(spark: SparkSession, folder: str) -> DataFrame:
     """Typed deals, published as the view ``stg_deals``."""
     return publish_view(staged_feeds(spark, folder)[0], "stg_deals")
