@@ -321,3 +321,66 @@ distinct_orders AS (SELECT DISTINCT * FROM stg_orders WHERE order_date IS NOT NU
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, product_name, count(*) AS order_rows,
        CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS revenue
 FROM distinct_orders GROUP BY ALL"""
+
+DEDUPE_PAYMENTS_SQL = """
+SELECT payment_id, customer_id, customer_email, amount, currency, created_at, received_at, deliveries FROM (
+    SELECT *, count(*) OVER (PARTITION BY payment_id) AS deliveries,
+           row_number() OVER (PARTITION BY payment_id ORDER BY received_at) AS copy_rank
+    FROM billing_payments)
+WHERE copy_rank = 1"""
+
+ORDER_TOTAL_MISMATCH_SQL = f"""
+WITH {STAGED_FEEDS_SQL}
+SELECT order_id, quantity, unit_price, total_amount,
+       CAST(quantity * unit_price AS DECIMAL(25,2)) AS expected_total,
+       CAST(total_amount - quantity * unit_price AS DECIMAL(26,2)) AS difference
+FROM stg_orders
+WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND total_amount IS NOT NULL
+  AND total_amount <> quantity * unit_price"""
+
+BILLING_ACCOUNTS_MULTI_EMAIL_SQL = f"""
+WITH {STAGED_FEEDS_SQL}
+SELECT customer_id, count(DISTINCT customer_email) AS email_count, list_sort(list(DISTINCT customer_email)) AS emails
+FROM stg_payments WHERE customer_id IS NOT NULL AND customer_email IS NOT NULL
+GROUP BY customer_id HAVING count(DISTINCT customer_email) >= 2"""
+
+REVENUE_BY_BILLING_ACCOUNT_SQL = f"""
+WITH {DISTINCT_PAYMENTS_SQL}
+SELECT customer_id, currency, count(*) AS payments, CAST(sum(amount) AS DECIMAL(38,2)) AS revenue,
+       count(DISTINCT customer_email) AS emails
+FROM payments WHERE customer_id IS NOT NULL GROUP BY ALL"""
+
+PAYMENT_GAPS_SQL = f"""
+WITH {DISTINCT_PAYMENTS_SQL},
+ordered AS (
+    SELECT payment_id, customer_email, created_at,
+           lag(created_at) OVER w AS previous_payment_at, row_number() OVER w AS payment_number
+    FROM payments WHERE customer_email IS NOT NULL
+    WINDOW w AS (PARTITION BY customer_email ORDER BY created_at, payment_id))
+SELECT payment_id, customer_email, created_at, previous_payment_at,
+       CAST((epoch_us(created_at) - epoch_us(previous_payment_at)) // 1000000 AS BIGINT) AS gap_seconds,
+       CAST(payment_number AS BIGINT) AS payment_number
+FROM ordered"""
+
+ROLLING_REVENUE_30D_SQL = f"""
+WITH {DISTINCT_PAYMENTS_SQL},
+daily AS (SELECT CAST(created_at AS DATE) AS day, currency, count(*) AS payments_day, sum(amount) AS revenue_day
+          FROM payments GROUP BY ALL)
+SELECT day, currency, payments_day, CAST(revenue_day AS DECIMAL(38,2)) AS revenue_day,
+       CAST(sum(payments_day) OVER w AS BIGINT) AS payments_30d,
+       CAST(sum(revenue_day) OVER w AS DECIMAL(38,2)) AS revenue_30d
+FROM daily
+WINDOW w AS (PARTITION BY currency ORDER BY day RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)"""
+
+PAYMENT_COHORT_RETENTION_SQL = f"""
+WITH {DISTINCT_PAYMENTS_SQL},
+attributed AS (SELECT customer_email, CAST(date_trunc('month', created_at) AS DATE) AS month
+               FROM payments WHERE customer_email IS NOT NULL),
+cohorts AS (SELECT customer_email, min(month) AS cohort_month FROM attributed GROUP BY ALL),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY ALL),
+active AS (SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+                  count(DISTINCT a.customer_email) AS active_customers
+           FROM attributed a JOIN cohorts c USING (customer_email) GROUP BY ALL)
+SELECT a.cohort_month, a.months_since, a.active_customers, s.cohort_size,
+       a.active_customers / s.cohort_size AS retention
+FROM active a JOIN sizes s USING (cohort_month)"""
