@@ -244,3 +244,23 @@ WITH {STAGED_FEEDS_SQL}
 SELECT p.*, o.order_id AS matched_order_id, o.total_amount AS matched_order_total, o.order_date AS matched_order_date,
        o.customer_email IS NOT NULL AS has_matching_order
 FROM stg_payments p LEFT JOIN stg_orders o ON o.customer_email = p.customer_email"""
+
+# The customer's first order; ties on date and id take the least total, as the jobs do.
+FIRST_ORDER_SQL = """
+first_order AS (
+    SELECT customer_email, order_id, total_amount AS order_total, order_date
+    FROM stg_orders WHERE customer_email IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_email ORDER BY order_date NULLS LAST, order_id NULLS FIRST, total_amount NULLS FIRST) = 1
+)"""
+
+PAYMENTS_ENRICHED_SQL = f"""
+WITH {STAGED_FEEDS_SQL}, {FIRST_ORDER_SQL}
+SELECT p.*, f.order_id, f.order_total, f.customer_email IS NOT NULL AS has_matching_order
+FROM stg_payments p LEFT JOIN first_order f ON f.customer_email = p.customer_email"""
+
+FCT_PAYMENTS_FIRST_SQL = f"""
+WITH {STAGED_FEEDS_SQL}, {FIRST_ORDER_SQL}
+SELECT p.*, f.order_id AS matched_order_id, f.order_total AS matched_order_total, f.order_date AS matched_order_date,
+       f.customer_email IS NOT NULL AS has_matching_order
+FROM stg_payments p LEFT JOIN first_order f ON f.customer_email = p.customer_email"""

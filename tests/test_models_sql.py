@@ -18,6 +18,8 @@ CASES = [
     ("fct_won_deals", models.FCT_WON_DEALS_SQL),
     ("fct_payments", models.FCT_PAYMENTS_SQL),
     ("customers_by_deal_total", models.CUSTOMERS_BY_DEAL_TOTAL_SQL),
+    ("payments_enriched", models.PAYMENTS_ENRICHED_SQL),
+    ("fct_payments_first", models.FCT_PAYMENTS_FIRST_SQL),
 ]
 
 
