@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmarts.operators import quality
+from revmarts.plans import models as models_sql
 from revmarts.plans.models import PAIR_WEIGHTS, models_for_checks, models_from_folder
 from revmarts.sources.feeds import read_feed
 
@@ -67,3 +68,41 @@ def dq_relationships(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Independent SQL of the rule jobs (DuckDB): each rule evaluated over the model's own statement.
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+MODEL_SQL = {
+    "stg_deals": models_sql.STG_DEALS_SQL,
+    "stg_payments": models_sql.STG_PAYMENTS_SQL,
+    "stg_orders": models_sql.STG_ORDERS_SQL,
+    "deals_with_first_payment": models_sql.DEALS_WITH_FIRST_PAYMENT_SQL,
+    "payments_enriched": models_sql.PAYMENTS_ENRICHED_SQL,
+    "dim_customers": models_sql.DIM_CUSTOMERS_SQL,
+    "fct_customer_engagement": models_sql.FCT_CUSTOMER_ENGAGEMENT_SQL,
+    "fct_payments": models_sql.FCT_PAYMENTS_SQL,
+    "fct_deal_outcomes": models_sql.FCT_DEAL_OUTCOMES_SQL,
+    "fct_won_deals": models_sql.FCT_WON_DEALS_SQL,
+}
+
+DQ_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM ({MODEL_SQL[m]})"
+    for m, cols in quality.NOT_NULL_RULES
+    for c in cols
+)
+
+DQ_UNIQUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences "
+    f"FROM ({MODEL_SQL[m]}) WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for m, c in quality.UNIQUE_RULES
+)
+
+DQ_ACCEPTED_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, {c} AS value, count(*) AS occurrences FROM ({MODEL_SQL[m]}) "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(_sql_text(v) for v in values)}) GROUP BY {c}"
+    for m, c, values in quality.ACCEPTED_VALUES_RULES
+)
