@@ -106,3 +106,51 @@ DQ_ACCEPTED_VALUES_SQL = "\nUNION ALL\n".join(
     f"WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(_sql_text(v) for v in values)}) GROUP BY {c}"
     for m, c, values in quality.ACCEPTED_VALUES_RULES
 )
+
+
+def _rule_values(rows) -> str:
+    return ", ".join(f"({_sql_text(m)}, {_sql_text(c)})" for m, c in rows)
+
+
+QUALITY_REPORT_SQL = f"""
+WITH unique_rules(model, column_name) AS (VALUES {_rule_values(quality.UNIQUE_RULES)}),
+value_rules(model, column_name) AS (VALUES {_rule_values((m, c) for m, c, _ in quality.ACCEPTED_VALUES_RULES)}),
+repeated AS (SELECT model, column_name, count(*) AS failures FROM ({DQ_UNIQUE_SQL}) GROUP BY ALL),
+outside AS (SELECT model, column_name, count(*) AS failures FROM ({DQ_ACCEPTED_VALUES_SQL}) GROUP BY ALL),
+report AS (
+    SELECT r.model, r.column_name, 'unique' AS rule, coalesce(f.failures, 0) AS failures
+    FROM unique_rules r LEFT JOIN repeated f USING (model, column_name)
+    UNION ALL
+    SELECT model, column_name, 'not_null', null_rows FROM ({DQ_NOT_NULL_SQL})
+    UNION ALL
+    SELECT r.model, r.column_name, 'accepted_values', coalesce(f.failures, 0)
+    FROM value_rules r LEFT JOIN outside f USING (model, column_name)
+    UNION ALL
+    SELECT 'fct_won_deals', NULL, 'row_count', 0
+)
+SELECT model, column_name, rule, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM report"""
+
+DQ_RELATIONSHIPS_SQL = f"""
+WITH outcomes AS ({MODEL_SQL["fct_deal_outcomes"]}),
+won AS ({MODEL_SQL["fct_won_deals"]}),
+dim AS ({MODEL_SQL["dim_customers"]}),
+staged_deals AS ({MODEL_SQL["stg_deals"]}),
+known_deals AS (
+    SELECT deal_id FROM crm_deals WHERE deal_id IS NOT NULL
+    UNION SELECT deal_id FROM deal_changes WHERE op = 'insert' AND deal_id IS NOT NULL
+)
+SELECT 'fct_deal_outcomes.customer_id' AS child, customer_id AS value, count(*) AS rows FROM outcomes
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM dim WHERE customer_id IS NOT NULL)
+GROUP BY customer_id
+UNION ALL
+SELECT 'fct_won_deals.customer_id', customer_id, count(*) FROM won
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM dim WHERE customer_id IS NOT NULL)
+GROUP BY customer_id
+UNION ALL
+SELECT 'stg_deals.deal_owner', deal_owner, count(*) FROM staged_deals
+WHERE deal_owner IS NOT NULL AND deal_owner NOT IN (SELECT deal_owner FROM rep_quotas WHERE deal_owner IS NOT NULL)
+GROUP BY deal_owner
+UNION ALL
+SELECT 'deal_changes.deal_id', CAST(deal_id AS VARCHAR), count(*) FROM deal_changes
+WHERE op IN ('update', 'delete') AND deal_id IS NOT NULL AND deal_id NOT IN (SELECT deal_id FROM known_deals)
+GROUP BY deal_id"""

@@ -384,3 +384,10 @@ active AS (SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.mont
 SELECT a.cohort_month, a.months_since, a.active_customers, s.cohort_size,
        a.active_customers / s.cohort_size AS retention
 FROM active a JOIN sizes s USING (cohort_month)"""
+
+DEDUPE_ORDERS_SQL = f"""
+WITH {STAGED_FEEDS_SQL},
+copies AS (SELECT order_id, count(*) AS copies FROM stg_orders GROUP BY order_id),
+distinct_rows AS (SELECT DISTINCT * FROM stg_orders),
+agreeing AS (SELECT * FROM distinct_rows QUALIFY count(*) OVER (PARTITION BY order_id) = 1)
+SELECT a.*, c.copies FROM agreeing a JOIN copies c ON c.order_id IS NOT DISTINCT FROM a.order_id"""

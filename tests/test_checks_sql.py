@@ -11,6 +11,8 @@ CASES = [
     ("dq_not_null", checks.DQ_NOT_NULL_SQL),
     ("dq_unique", checks.DQ_UNIQUE_SQL),
     ("dq_accepted_values", checks.DQ_ACCEPTED_VALUES_SQL),
+    ("quality_report", checks.QUALITY_REPORT_SQL),
+    ("dq_relationships", checks.DQ_RELATIONSHIPS_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     ("payment_gaps", revenue.PAYMENT_GAPS_SQL),
     ("rolling_revenue_30d", revenue.ROLLING_REVENUE_30D_SQL),
     ("payment_cohort_retention", revenue.PAYMENT_COHORT_RETENTION_SQL),
+    ("dedupe_orders", revenue.DEDUPE_ORDERS_SQL),
 ]
 
 
@@ -32,9 +33,12 @@ def _lists_as_tuples(rows):
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_revenue_job_matches_sql(spark, data_dir, sample, name, sql):
+def test_revenue_job_matches_sql(spark, data_dir, scratch, sample, name, sql):
     folder = f"{data_dir}/{sample}"
-    got = getattr(revenue, name)(spark, folder)
+    if name == "dedupe_orders":
+        got = revenue.dedupe_orders(spark, folder, location=f"{scratch}/dedupe-orders-{sample}")
+    else:
+        got = getattr(revenue, name)(spark, folder)
     want = duck_rows(folder, sql)
     if name == "top_customers_by_revenue":
         got = got.select("position", "customer_email", "revenue", "payments")
