@@ -391,3 +391,18 @@ copies AS (SELECT order_id, count(*) AS copies FROM stg_orders GROUP BY order_id
 distinct_rows AS (SELECT DISTINCT * FROM stg_orders),
 agreeing AS (SELECT * FROM distinct_rows QUALIFY count(*) OVER (PARTITION BY order_id) = 1)
 SELECT a.*, c.copies FROM agreeing a JOIN copies c ON c.order_id IS NOT DISTINCT FROM a.order_id"""
+
+FCT_PAYMENTS_PRIOR_ORDER_SQL = f"""
+WITH {STAGED_FEEDS_SQL},
+numbered AS (SELECT *, row_number() OVER () AS payment_row FROM stg_payments),
+matched AS (
+    SELECT p.*, o.order_id AS prior_order_id, o.total_amount AS prior_order_total, o.order_date AS prior_order_date
+    FROM numbered p LEFT JOIN stg_orders o
+      ON o.customer_email = p.customer_email AND o.order_date IS NOT NULL AND o.order_date <= CAST(p.created_at AS DATE)
+    QUALIFY row_number() OVER (
+        PARTITION BY p.payment_row
+        ORDER BY o.order_date DESC NULLS LAST, o.order_id DESC NULLS LAST, o.total_amount DESC NULLS LAST) = 1
+)
+SELECT payment_id, customer_id, customer_email, amount, currency, created_at,
+       prior_order_id, prior_order_total, prior_order_date, prior_order_date IS NOT NULL AS has_prior_order
+FROM matched"""

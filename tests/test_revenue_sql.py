@@ -24,6 +24,7 @@ CASES = [
     ("rolling_revenue_30d", revenue.ROLLING_REVENUE_30D_SQL),
     ("payment_cohort_retention", revenue.PAYMENT_COHORT_RETENTION_SQL),
     ("dedupe_orders", revenue.DEDUPE_ORDERS_SQL),
+    ("fct_payments_prior_order", revenue.FCT_PAYMENTS_PRIOR_ORDER_SQL),
 ]
 
 
