@@ -100,7 +100,7 @@ def frequent_shingles(docs: DataFrame, total: int) -> np.ndarray:
 
 
 def first_prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(token, doc_id): each set's first shingles by hash, frequent ones last. Equal sets of a block appear once."""
+    """(token, doc_id): each set's first shingles by hash, frequent ones last. Of a block's equal sets only the least id appears."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top, low = np.uint64(1 << 63), np.uint64((1 << 63) - 1)
@@ -121,15 +121,45 @@ def first_prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 starts = np.cumsum(sizes) - sizes
                 sums = np.zeros(end - first, np.uint64)
                 np.add.at(sums, text, mixed(key))
-                _, kept = np.unique(np.stack([sums, sizes.astype(np.uint64)]), axis=1, return_index=True)
+                by_id = np.argsort(ids[first:end], kind="stable")
+                _, kept = np.unique(np.stack([sums, sizes.astype(np.uint64)])[:, by_id], axis=1, return_index=True)
                 single = np.zeros(end - first, bool)
-                single[kept] = True
+                single[by_id[kept]] = True
                 inside = (np.arange(len(text)) - starts[text] < _prefix_size(sizes)[text]) & single[text]
                 yield pa.RecordBatch.from_arrays([pa.array(key[inside].view(np.int64)), pa.array(ids[first:end][text[inside]])], ["token", "doc_id"])
 
     return docs.mapInArrow(cut, "token long, doc_id long")
 
 
+def _shared(most_held: int = 1 << 16):
+    """Stream over rows sorted by token; keep tokens of several rows, with their number or ``most_held`` if that is less."""
+
+    def out(token: np.ndarray, doc: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        kept = rows > 1
+        return pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (token, doc, np.minimum(rows, most_held))], ["token", "doc_id", "sets"])
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token = doc = np.zeros(0, np.int64)
+        passed = None  # a token with so many rows that the first ones are already out
+        for batch in batches:
+            token = np.concatenate([token, batch.column(0).to_numpy()])
+            doc = np.concatenate([doc, batch.column(1).to_numpy()])
+            if not len(token):
+                continue
+            starts = np.append(0, np.flatnonzero(token[1:] != token[:-1]) + 1)
+            rows = np.diff(np.append(starts, len(token)))
+            if token[0] == passed:
+                rows[0] = most_held
+            last = len(token) if rows[-1] >= most_held else int(starts[-1])
+            passed = token[-1] if last == len(token) else None
+            yield out(token[:last], doc[:last], np.repeat(rows, np.diff(np.append(starts, len(token))))[:last])
+            token, doc = token[last:], doc[last:]
+        if len(token):
+            yield out(token, doc, np.full(len(token), len(token)))
+
+    return stream
+
+
 def _rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From (doc_id, n, shared tokens with their counts) to the tokens that the second order keeps."""
     for batch in batches:
@@ -188,18 +218,16 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     equal = signed.where("n > 0").groupBy("n", "k1", "k2").agg(F.min("doc_id").alias("same"))
     members = cut_lineage(signed.join(equal, ["n", "k1", "k2"], "left").select("doc_id", "n", F.coalesce("same", "doc_id").alias("same")))
 
-    prefixes = first_prefixes(docs, frequent_shingles(docs, signed.count()))
-    found_twice = prefixes.repartition("token").groupBy("token").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x < y").select("token")
-    shared = prefixes.repartition("token").join(found_twice, "token").join(members, "doc_id").select("token", F.col("same").alias("doc_id"), "n").distinct()
-    shared = cut_lineage(shared)
-    counted = shared.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
-    per_set = shared.join(counted, "token").groupBy("doc_id", "n").agg(F.collect_list(F.struct("sets", "token")).alias("shared"))
+    prefixes = first_prefixes(docs, frequent_shingles(docs, signed.count())).repartition("token").sortWithinPartitions("token")
+    shared = prefixes.mapInArrow(_shared(), "token long, doc_id long, sets long")
+    single = members.where("doc_id = same").select("doc_id", "n").distinct()
+    per_set = shared.join(single, "doc_id").groupBy("doc_id", "n").agg(F.collect_set(F.struct("sets", "token")).alias("shared"))
     rare = cut_lineage(per_set.select("doc_id", "n", "shared").mapInArrow(_rarest, "token long, doc_id long, n long"))
 
-    texts = docs.join(rare.select("doc_id").distinct(), "doc_id", "left_semi")
-    texts = cut_lineage(texts)
-    heads = rare.groupBy("token").agg(F.min(F.struct("doc_id", "n")).alias("head"))
-    near = rare.join(heads, "token").where((F.col("doc_id") != F.col("head.doc_id")) & _similar_size(F.col("n"), F.col("head.n")))
+    heads = rare.groupBy("token").agg(F.min(F.struct("doc_id", "n")).alias("head"), F.max("doc_id").alias("last")).where("head.doc_id < last")
+    rare = cut_lineage(rare.join(heads, "token").select("token", "doc_id", "n", "head"))
+    texts = cut_lineage(docs.join(rare.select("doc_id").distinct(), "doc_id", "left_semi"))
+    near = rare.where((F.col("doc_id") != F.col("head.doc_id")) & _similar_size(F.col("n"), F.col("head.n")))
     links = cut_lineage(_verified(near.select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b")).distinct(), texts))
 
     groups = connected_components(links)

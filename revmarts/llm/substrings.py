@@ -13,8 +13,9 @@ else, in the same document or another. Everything is judged on the input.
    anchor are lined up and cut into blocks of windows with a common core. The
    core becomes one symbol, and a suffix array over these short strings shows
    which windows are equal.
-4. An anchor with more than ``MOST_IN_TASK`` different stretches doesn't go to
-   one task; its windows are counted by hash with combining instead.
+4. An anchor with more than ``MOST_IN_TASK`` places in different stretches, or
+   more than ``MOST_IN_STRETCH`` in one, doesn't go to one task; its windows are
+   counted by hash with combining instead.
 """
 
 from __future__ import annotations
@@ -34,10 +35,12 @@ from revmarts.sources.storage import cut_lineage
 
 WIDTH = 200
 ANCHOR = 32
-MOST_IN_TASK = 5_000
+MOST_IN_TASK, MOST_IN_STRETCH = 5_000, 8
+#: Strings that are sorted together, but for larger groups with a common core.
+SORTED_STRINGS = 2_000
 #: Windows in one stretch at most, and in one block of windows with a common core.
 STRETCH, BLOCK = 256, 16
-STRETCH_COLUMNS = "anchor long, body long, size int, inner boolean, doc_id long, start long"
+STRETCH_COLUMNS = "anchor long, body long, size int, places int, doc_id long, start long"
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -58,7 +61,7 @@ def _ragged(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def stretches(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> DataFrame:
     """Stretches of windows with a common anchor: hash of the anchor and of all their bytes, number of windows, place.
 
-    ``inner`` marks stretches in which the anchor occurs twice, so that they may repeat themselves.
+    ``places`` is how often the anchor occurs in the stretch; one with several may repeat itself.
     """
     reach = width - anchor + 1
 
@@ -73,8 +76,7 @@ def stretches(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> Data
                 least = _least(grams, reach)
                 fits = np.zeros(len(least), bool)
                 sizes = np.diff(offsets)
-                places, _ = _ragged(offsets[:-1], np.maximum(0, sizes - width + 1))
-                fits[places] = True
+                fits[_ragged(offsets[:-1], np.maximum(0, sizes - width + 1))[0]] = True
                 new = np.ones(len(least), bool)
                 new[1:] = (least[1:] != least[:-1]) | ~fits[:-1]
                 new[offsets[:-1][offsets[:-1] < len(new)]] = True
@@ -90,13 +92,13 @@ def stretches(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> Data
                 value = least[begin]
                 slot = (grams >> np.uint64(42)).astype(np.int64)
                 doubtful = np.flatnonzero(np.bincount(slot, minlength=1 << 22)[(value >> np.uint64(42)).astype(np.int64)] > 1)
-                inner = np.zeros(len(begin), bool)
+                places = np.ones(len(begin), np.int32)
                 at, which = _ragged(begin[doubtful], count[doubtful] + reach - 1)
-                inner[doubtful] = np.bincount(which, grams[at] == value[doubtful][which], minlength=len(doubtful)) > 1
+                places[doubtful] = np.bincount(which, grams[at] == value[doubtful][which], minlength=len(doubtful))
                 text = np.searchsorted(offsets, begin, side="right") - 1
                 body = mixed(prefix(begin, begin + count - 1 + width))
-                columns = [value.view(np.int64), body.view(np.int64), count.astype(np.int32), inner, ids[first:end][text], begin - offsets[text]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "body", "size", "inner", "doc_id", "start"])
+                columns = [value.view(np.int64), body.view(np.int64), count.astype(np.int32), places, ids[first:end][text], begin - offsets[text]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "body", "size", "places", "doc_id", "start"])
 
     return docs.mapInArrow(cut, STRETCH_COLUMNS)
 
@@ -155,15 +157,17 @@ def equal_windows(anchors: np.ndarray, sizes: np.ndarray, texts: list[bytes], wi
     repeated = np.repeat(copies[:, None] > 1, BLOCK, axis=1)
     _, kind, kinds = np.unique(strings[:, BLOCK - 1], return_inverse=True, return_counts=True)
     mixed_rows = np.flatnonzero(kinds[kind] > 1)
-    if len(mixed_rows):
-        joined = strings[mixed_rows].ravel()
+    mixed_rows = mixed_rows[np.argsort(kind[mixed_rows], kind="stable")]
+    edges = np.flatnonzero(np.diff(kind[mixed_rows])) + 1
+    cuts = edges[np.diff(edges // SORTED_STRINGS, prepend=0) > 0]
+    for part in np.split(mixed_rows, cuts) if len(mixed_rows) else []:
+        joined = strings[part].ravel()
         order = np.array(suffix_array(joined.tolist()))
         order = order[order % strings.shape[1] < BLOCK]
-        windows = np.lib.stride_tricks.sliding_window_view(joined, BLOCK)[order]
-        equal = (windows[1:] == windows[:-1]).all(axis=1)
-        twice = np.append(equal, False) | np.append(False, equal)
-        found = order[twice]
-        repeated[mixed_rows[found // strings.shape[1]], found % strings.shape[1]] = True
+        windows = np.lib.stride_tricks.sliding_window_view(joined, BLOCK)
+        equal = np.concatenate([(windows[order[i + 1 : i + 50_001]] == windows[order[i : i + 50_000][: len(order) - i - 1]]).all(axis=1) for i in range(0, len(order), 50_000)])
+        found = order[np.append(equal, False) | np.append(False, equal)]
+        repeated[part[found // strings.shape[1]], found % strings.shape[1]] = True
     line, step = np.nonzero(repeated[same])
     stretch, window = owner[line], low[line] + step
     valid = (window >= 0) & (window < sizes[stretch])
@@ -181,7 +185,7 @@ def _runs(doc: np.ndarray, start: np.ndarray, width: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(doc[first]), pa.array(start[first]), pa.array(start[last] + width)], ["doc_id", "start", "end"])
 
 
-def _compare(width: int, anchor: int, batch_rows: int = 4_000):
+def _compare(width: int, anchor: int, batch_rows: int = 2_000):
     """Stream over stretches sorted by anchor; compare those of whole anchors together."""
 
     def settle(rows: pa.Table) -> pa.RecordBatch:
@@ -232,16 +236,16 @@ def _counted_windows(crowded: DataFrame, width: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> DataFrame:
     """(doc_id, start, end): byte spans covered by repeated strings; spans may overlap. ``docs``: doc_id, text."""
     found = stretches(docs, width, anchor)
-    common = found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("inner").alias("any_inner")).where("n > 1 or any_inner").select("anchor", "any_inner")
+    common = found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("places").alias("most")).where("n > 1 or most > 1").select("anchor", "most")
     busy = cut_lineage(found.join(common, "anchor"))
-    bodies = cut_lineage(busy.groupBy("anchor", "body", "size").agg(F.count("*").alias("copies"), F.max("any_inner").alias("any_inner"), F.min(F.struct("doc_id", "start")).alias("at")))
+    bodies = cut_lineage(busy.groupBy("anchor", "body", "size").agg(F.count("*").alias("copies"), F.max("places").alias("places"), F.max("most").alias("most"), F.min(F.struct("doc_id", "start")).alias("at")))
     copied = busy.join(bodies.where("copies > 1").select("anchor", "body", "size"), ["anchor", "body", "size"], "left_semi")
     whole = copied.select("doc_id", "start", (F.col("start") + F.col("size") - 1 + width).alias("end"))
-    kinds = bodies.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    mixed_kinds = bodies.join(kinds, "anchor").where("kinds > 1 or any_inner")
-    chosen = mixed_kinds.select("anchor", "size", "kinds", (F.col("copies") > 1).alias("known"), F.col("at.doc_id").alias("doc_id"), F.col("at.start").alias("start"))
-    crowded = _with_bytes(chosen.where(F.col("kinds") > MOST_IN_TASK), docs, width)
-    few = _with_bytes(chosen.where(F.col("kinds") <= MOST_IN_TASK), docs, width).repartition("anchor").sortWithinPartitions("anchor")
+    kinds = bodies.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("places").alias("total"))
+    mixed_kinds = bodies.join(kinds, "anchor").where("kinds > 1 or most > 1").withColumn("crowd", (F.col("total") > MOST_IN_TASK) | (F.col("most") > MOST_IN_STRETCH))
+    chosen = mixed_kinds.select("anchor", "size", "crowd", (F.col("copies") > 1).alias("known"), F.col("at.doc_id").alias("doc_id"), F.col("at.start").alias("start"))
+    crowded = _with_bytes(chosen.where("crowd"), docs, width)
+    few = _with_bytes(chosen.where("not crowd"), docs, width).repartition("anchor").sortWithinPartitions("anchor")
     edges = few.mapInArrow(_compare(width, anchor), "doc_id long, start long, end long")
     return whole.unionByName(edges).unionByName(_counted_windows(crowded, width))
 
