@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from revmarts.operators import customers, enrich, facts, quality, staging
 from revmarts.schemas import CURRENCIES, FEED_SCHEMAS, MART_DOMAINS, MART_MODELS, STAGES, VIEW_MODELS
 from revmarts.sources.feeds import check_schema, feed_path, read_feed
-from revmarts.sources.markers import input_fingerprint, read_marker, write_marker
-from revmarts.sources.storage import cut_lineage, mart_scan, publish_table, publish_view, table_path
+from revmarts.sources.markers import input_fingerprint, read_marker
+from revmarts.sources.storage import current_version, cut_lineage, mart_scan, publish_table, publish_view
 
 
 def _raw(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -69,9 +69,10 @@ def publish_all(
 ) -> dict[str, DataFrame]:
     """Publish the five views and write the five marts (dimension first); return them by name."""
     plan = _Plan(deals_raw, payments_raw, orders_raw)
+    fingerprint = input_fingerprint([deals_raw, payments_raw, orders_raw])
     published = {name: publish_view(df, name) for name, df in plan.views().items()}
     for name in MART_MODELS:
-        published[name] = publish_table(plan.mart(name), name, location)
+        published[name] = publish_table(plan.mart(name), name, location, built_from=fingerprint)
     return published
 
 
@@ -112,26 +113,23 @@ def resume_build(spark: SparkSession, folder: str, location: str | None = None)
     Returns (model, rows) for every mart after the run.
     """
     raw = _raw(spark, folder)
-    fingerprint = input_fingerprint(spark, list(raw))
+    fingerprint = input_fingerprint(list(raw))
     plan = _Plan(*raw)
     rows = []
     for name in MART_MODELS:
-        path = table_path(spark, name, location)
-        if read_marker(spark, path) != fingerprint:
-            publish_table(plan.mart(name), name, location)
-            write_marker(spark, path, fingerprint)
+        path = current_version(spark, name, location)
+        if path is None or read_marker(spark, path) != fingerprint:
+            publish_table(plan.mart(name), name, location, built_from=fingerprint)
         rows.append((name, mart_scan(spark, name, location).count()))
     return spark.createDataFrame(rows, "model string, rows bigint")
 
 
-def build_with_markers(spark: SparkSession, folder: str, marts: list[str], location: str | None = None) -> None:
-    """Write the given marts and mark them complete for the current inputs."""
-    raw = _raw(spark, folder)
-    fingerprint = input_fingerprint(spark, list(raw))
-    plan = _Plan(*raw)
-    for name in marts:
-        publish_table(plan.mart(name), name, location)
-        write_marker(spark, table_path(spark, name, location), fingerprint)
+def open_marts(spark: SparkSession, location: str | None = None) -> list[str]:
+    """Make the stored marts available by name, as in ``select * from fct_won_deals``, in a new session."""
+    stored = [name for name in MART_MODELS if current_version(spark, name, location)]
+    for name in stored:
+        publish_view(mart_scan(spark, name, location), name)
+    return stored
 
 
 def load_raw_feeds(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -178,10 +176,10 @@ def stage_with_quarantine(spark: SparkSession, folder: str, location: str | None
     """Stage the three feeds; rows breaking a declared rule go to a quarantine table.
 
     Each staged row gets the first failing rule as its reason (``ok`` when none).
-    ``ok`` rows are written as ``stg_<model>`` tables, the rest, with their
+    ``ok`` rows are written as ``accepted_<model>`` tables, the rest, with their
     reason, as ``quarantine_<feed>``. Returns (feed, reason, rows).
     """
-    stagers = {"crm_deals": ("stg_deals", staging.stg_deals), "billing_payments": ("stg_payments", staging.stg_payments), "shop_orders": ("stg_orders", staging.stg_orders)}
+    stagers = {"crm_deals": ("accepted_deals", staging.stg_deals), "billing_payments": ("accepted_payments", staging.stg_payments), "shop_orders": ("accepted_orders", staging.stg_orders)}
     rules = quarantine_reasons()
     counts = []
     for feed, (model, stage) in stagers.items():

@@ -1,8 +1,7 @@
 """Build markers: which published table was built from which inputs.
 
 A marker is a small JSON file written next to a table's data *after* the
-table's write has committed. Overwriting the table removes its folder, and
-with it the marker, so a write that was cut short leaves no marker.
+table's write has committed, so a write that was cut short leaves no marker.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_BUILT_FROM"
 
@@ -21,15 +21,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def input_fingerprint(spark: SparkSession, frames: list[DataFrame]) -> str:
-    """Digest of the files behind ``frames``: path, length and modification time."""
-    entries = []
-    for df in frames:
-        for f in sorted(df.inputFiles()):
-            fs, hpath = _fs(spark, f)
-            st = fs.getFileStatus(hpath)
-            entries.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(entries).encode()).hexdigest()
+def input_fingerprint(frames: list[DataFrame]) -> str:
+    """Digest of the files behind ``frames`` (path, length and modification time), combined on the executors."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    sums = [tuple(df.select(file).distinct().agg(F.count("*"), F.bit_xor("file")).first()) for df in frames]
+    return hashlib.sha256(repr(sums).encode()).hexdigest()
 
 
 def write_marker(spark: SparkSession, table_path: str, fingerprint: str) -> None:

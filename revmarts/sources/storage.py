@@ -7,10 +7,13 @@ shared storage; callers may pass their own location.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revmarts.sources.markers import write_marker
+
 
 def warehouse_location(spark: SparkSession, location: str | None = None) -> str:
     """Folder that holds the published tables."""
@@ -29,27 +32,45 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_table(df: DataFrame, name: str, location: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
+def publish_table(df: DataFrame, name: str, location: str | None = None, partition_by: list[str] | None = None, built_from: str | None = None) -> DataFrame:
     """Store a model by full rebuild, then expose the stored rows by name.
 
-    The write replaces earlier contents, so publishing twice never appends.
-    The returned DataFrame reads the stored table back, so later models reuse
-    the written result instead of recomputing it.
+    Every build writes a folder of its own, which becomes the table's current
+    version once its write has committed. Readers of earlier versions and
+    overlapping builds are not disturbed; earlier versions stay until whoever
+    keeps the warehouse removes them. ``built_from`` marks the version with
+    the fingerprint of its inputs.
     """
     spark = df.sparkSession
-    path = table_path(spark, name, location)
-    writer = df.write.mode("overwrite")
+    path = f"{table_path(spark, name, location)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if built_from:
+        write_marker(spark, path, built_from)
     stored = spark.read.parquet(path)
     stored.createOrReplaceTempView(name)
     return stored
 
 
+def current_version(spark: SparkSession, name: str, location: str | None = None) -> str | None:
+    """Folder of the latest complete build of a published table; None if there is none."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(table_path(spark, name, location))
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    versions = sorted((s.getPath().toString() for s in fs.listStatus(hpath)), reverse=True)
+    return next((v for v in versions if table_exists(spark, f"{v}/_SUCCESS")), None)
+
+
 def mart_scan(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
-    """Read a stored mart back."""
-    return spark.read.parquet(table_path(spark, name, location))
+    """Read the current version of a stored mart."""
+    path = current_version(spark, name, location)
+    if path is None:
+        raise FileNotFoundError(f"no complete build of {name} in {table_path(spark, name, location)}")
+    return spark.read.parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

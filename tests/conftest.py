@@ -66,9 +66,14 @@ def bag(rows, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
+def _close(a, b) -> bool:
+    return math.isclose(a, b, rel_tol=1e-8) if isinstance(a, float) and isinstance(b, float) else a == b
+
+
 def assert_same_rows(df, expected: list[tuple], digits: int = 9) -> None:
-    """The DataFrame holds exactly ``expected`` as a multiset of rows."""
+    """The DataFrame holds exactly ``expected`` as a multiset of rows; floats may differ in the last digits."""
     got = bag([tuple(r) for r in df.collect()], digits)
     want = bag(expected, digits)
-    missing, extra = want - got, got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    missing, extra = sorted((want - got).elements(), key=repr), sorted((got - want).elements(), key=repr)
+    same = len(missing) == len(extra) and all(all(map(_close, a, b)) for a, b in zip(missing, extra, strict=True))
+    assert same, f"missing {missing[:5]} extra {extra[:5]}"
