@@ -12,9 +12,12 @@ shingles are intersected before any pair is compared:
 
 Equal sets are merged first and count as one. Sets that share a rare shingle
 are compared with the least id among them, which settles large groups of near
-copies in one comparison each. Only where a shingle still joins sets of
-different groups are those sets compared pair by pair. Texts are compared
-exactly, by the hashes of all their shingles.
+copies in one comparison each. Where a shingle still joins sets of different
+groups, what they share with that least set bounds what they can share with
+each other: a pair is compared only if the bound allows it, or if both hold a
+shingle that the least set lacks. So a large group of copies isn't compared
+with every text that merely resembles it. Texts are compared exactly, by the
+hashes of all their shingles.
 
 A shingle is ``WIDTH`` words, without regard to A-Z case; a shorter text is one
 shingle; a text without words is similar to nothing. Ids must be distinct.
@@ -182,7 +185,7 @@ def _similar_size(a, b):
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar, by comparing all shingles."""
+    """The pairs (a, b), compared by all shingles: how many they share, whether they are similar, and 32 bits of each shingle that only a has."""
 
     def hashed(column, width: int = WIDTH) -> list[np.ndarray]:
         sets = []
@@ -198,17 +201,40 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 a, b = batch.column(0).to_numpy(), batch.column(1).to_numpy()
                 _, once, which = np.unique(b, return_index=True, return_inverse=True)
                 left, right = hashed(batch.column(2)), hashed(batch.column(3).take(pa.array(once)))
-                kept = []
-                for x, k in zip(left, which, strict=True):
-                    y = right[k]
-                    common = len(np.intersect1d(x, y, assume_unique=True))
-                    kept.append(common * OF >= (len(x) + len(y) - common) * SHARED)
-                kept = np.array(kept, bool)
-                yield pa.RecordBatch.from_arrays([pa.array(a[kept]), pa.array(b[kept])], ["a", "b"])
+                alone = [np.setdiff1d(x, right[k], assume_unique=True) for x, k in zip(left, which, strict=True)]
+                beyond = pa.array([x.astype(np.uint32).view(np.int32) for x in alone], pa.list_(pa.int32()))
+                common = np.array([len(x) - len(y) for x, y in zip(left, alone, strict=True)], np.int64)
+                union = np.array([len(y) + len(right[k]) for y, k in zip(alone, which, strict=True)], np.int64)
+                columns = [pa.array(c) for c in (a, b, common, common * OF >= union * SHARED)]
+                yield pa.RecordBatch.from_arrays([*columns, beyond], ["a", "b", "common", "similar", "beyond"])
 
     first = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = first.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, common long, similar boolean, beyond array<int>")
+
+
+def _open_pairs(open_sets: DataFrame, compared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different groups that share a rare shingle and may be similar.
+
+    ``open_sets`` has (token, doc_id, n, group, head_id), ``compared`` the sets'
+    comparisons with their heads. Two sets share no more within the head than
+    either shares with it; sets similar beyond that share a shingle outside it.
+    """
+    to_head = compared.withColumnsRenamed({"a": "doc_id", "b": "head_id"})
+    common = F.when(F.col("doc_id") == F.col("head_id"), F.col("n")).otherwise(F.col("common"))
+    inside = open_sets.join(to_head.drop("beyond"), ["doc_id", "head_id"], "left").withColumn("common", common)
+    outside = open_sets.drop("token").distinct().join(to_head, ["doc_id", "head_id"]).withColumn("shingle", F.explode("beyond")).drop("beyond")
+    a, b = F.col("a.common"), F.col("b.common")
+    most = F.when(a.isNotNull() & b.isNotNull(), F.least(a, b))
+    possible = F.coalesce(most * OF >= (F.col("a.n") + F.col("b.n") - most) * SHARED, F.lit(True))
+
+    def meet(sets: DataFrame, keys: list[str], also) -> DataFrame:
+        equal = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys]
+        apart = (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.group") != F.col("b.group"))
+        pairs = sets.alias("a").join(sets.alias("b"), [*equal, apart, _similar_size(F.col("a.n"), F.col("b.n")), also])
+        return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+
+    return meet(inside, ["token"], possible).unionByName(meet(outside, ["head_id", "shingle"], F.lit(True))).distinct()
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -228,16 +254,14 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     rare = cut_lineage(rare.join(heads, "token").select("token", "doc_id", "n", "head"))
     texts = cut_lineage(docs.join(rare.select("doc_id").distinct(), "doc_id", "left_semi"))
     near = rare.where((F.col("doc_id") != F.col("head.doc_id")) & _similar_size(F.col("n"), F.col("head.n")))
-    links = cut_lineage(_verified(near.select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b")).distinct(), texts))
+    compared = cut_lineage(_verified(near.select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b")).distinct(), texts))
+    links = compared.where("similar").select("a", "b")
 
     groups = connected_components(links)
     placed = rare.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
     split = placed.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("token")
-    open_sets = cut_lineage(placed.join(split, "token").select("token", "doc_id", "n", "group"))
-    a, b = open_sets.alias("a"), open_sets.alias("b")
-    meet = (F.col("a.token") == F.col("b.token")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.group") != F.col("b.group"))
-    rest = a.join(b, meet & _similar_size(F.col("a.n"), F.col("b.n"))).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-    late = _verified(rest, texts)
+    open_sets = cut_lineage(placed.join(split, "token").select("token", "doc_id", "n", "group", F.col("head.doc_id").alias("head_id")))
+    late = _verified(_open_pairs(open_sets, compared), texts).where("similar").select("a", "b")
 
     joined = connected_components(links.unionByName(late)).withColumnRenamed("node", "same")
     return members.join(joined, "same", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "same").alias("component_id"))

@@ -69,22 +69,41 @@ def test_a_line_longer_than_the_held_rows(spark):
     assert lines.dropped_lines(docs).count() == 299
 
 
-def test_similar_documents(docs, corpus):
+def similar_by_brute_force(corpus) -> dict[int, tuple[int, int]]:
+    """Set size and least linked id of each document, from all pairs."""
     sets = {}
     for i, t in corpus:
         words = re.findall("[^ \t\n\x0b\x0c\r]+", (t or "").translate(ASCII_LOWER))
         sets[i] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     group = {i: i for i in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
-        if all(group[group[i]] == group[i] for i in group):
-            break
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+def test_similar_documents(docs, corpus):
+    expected = similar_by_brute_force(corpus)
     rows = similarity.similar_documents(docs).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), group[i]) for i, s in sets.items()}
-    assert len(set(group.values())) < len(group) - 10
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected
+    assert len({group for _, group in expected.values()}) < len(expected) - 10
+
+
+def test_copies_of_copies(spark):
+    """Each text is an earlier one with a few words changed, so many resemble the first without being similar to it."""
+    rng = random.Random(5)
+    texts = [[f"word{k}" for k in range(120)]]
+    for doc in range(1, 150):
+        words = list(rng.choice(texts))
+        for k in range(rng.randrange(1, 7)):
+            words[rng.randrange(len(words))] = f"new{doc}x{k}"
+        texts.append(words)
+    corpus = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    expected = similar_by_brute_force(corpus)
+    rows = similarity.similar_documents(spark.createDataFrame(corpus, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected
+    assert 10 < len({group for _, group in expected.values()}) < 140
 
 
 def test_empty_tables(no_docs):
