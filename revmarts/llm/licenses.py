@@ -1,6 +1,6 @@
 """Licence detection by canonical digest (native).
 
-A text is reduced to a canonical form: copyright lines dropped, case folded,
+A text is reduced to a canonical form: copyright statements dropped, case folded,
 everything but letters and digits removed, equivalent spellings made alike.
 The digest of the entire form is looked up among the digests of known licence
 texts by a hash join. Each line is looked up the same way, since documents
@@ -22,7 +22,15 @@ EQUIVALENTS = (("licence", "license"), ("copyrightowner", "copyrightholder"), ("
 #: Control characters, blanks and punctuation; letters of every script stay.
 NOT_IN_WORDS = r"[\x00-/:-@\[-`{-\u00A9\u00AB-\u00B4\u00B6-\u00B9\u00BB-\u00BF\u2000-\u206F]++"
 
-COPYRIGHT_LINE = r"(?i)^[^\p{L}\p{N}©]*(copyright|\(c\)|©)[^\n]*$"
+#: A line that states who holds the copyright: a sign, year, placeholder or name follows. Other lines that begin with
+#: "copyright" or "(c)" are licence text that was wrapped there, or an item of a list.
+COPYRIGHT_LINE = (
+    r"^[^\p{L}\p{N}©(]*(?:©"
+    r"|(?i:copyright)[\s:,]*(?:(?i:\(c\))|©|[0-9]{2}|[\[<{])"
+    r"|(?i:\(c\)\s*(?:copyright|©|[0-9]{4}|[\[<{]))"
+    r"|(?i:\(c\))\s*\p{Lu}[^\n]{0,80}[0-9]{4}[^\p{L}\p{N}]*$"
+    r"|Copyright:?\s+(?:by\s+)?(?!Holder|Owner|Notice|Licen|Law|Act|Treat)\p{Lu})"
+)
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
