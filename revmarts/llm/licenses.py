@@ -3,7 +3,8 @@
 A text is reduced to a canonical form: copyright statements dropped, case folded,
 everything but letters and digits removed, equivalent spellings made alike.
 The digest of the entire form is looked up among the digests of known licence
-texts by a hash join. Each line is looked up the same way, since documents
+texts by a hash join. Short permissive licences are known whatever their heading
+and the names in them; long ones by stored digests of their usual editions. Each line is looked up the same way, since documents
 often carry a one-line licence notice.
 
 Null and empty texts match nothing. Repeated rows are each reported.
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmarts.llm.expressions import let
+from revmarts.llm.license_digests import DIGESTS
 
 #: Spellings that licence texts use for the same word, after reduction to letters and digits.
 EQUIVALENTS = (("licence", "license"), ("copyrightowner", "copyrightholder"), ("noncommercially", "noncommercial"), ("https", "http"))
@@ -29,7 +31,7 @@ COPYRIGHT_LINE = (
     r"|(?i:copyright)[\s:,]*(?:(?i:\(c\))|©|[0-9]{2}|[\[<{])"
     r"|(?i:\(c\)\s*(?:copyright|©|[0-9]{4}|[\[<{]))"
     r"|(?i:\(c\))\s*\p{Lu}[^\n]{0,80}[0-9]{4}[^\p{L}\p{N}]*$"
-    r"|Copyright:?\s+(?:by\s+)?(?!Holder|Owner|Notice|Licen|Law|Act|Treat)\p{Lu})"
+    r"|C(?:opyright|OPYRIGHT):?\s+(?:(?i:by)\s+)?(?!(?i:holder|owner|notice|licen|law|treat|(?:act|and|or|in|is|to|of|for)\b))\p{L})"
 )
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
@@ -54,6 +56,24 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+#: Headings that may stand before a permissive licence's terms, in canonical form.
+HEADINGS = (
+    r"^(?:allrightsreserved|(?:thissoftwareis|thisprojectisfreesoftware|thisis)?(?:released|licensed)?(?:under)?(?:the)?"
+    r"(?:mit|x11|expat|isc|0bsd|(?:new|modified|revised|simplified|freebsd|[023]clause|zeroclause|bsd)+)+(?:style)?(?:license)?)*+"
+)
+PERMISSIVE = HEADINGS + "(?=permissionisherebygranted|permissiontousecopy|redistributionanduseinsource)"
+
+#: Places where copies of one permissive licence differ: list numbers, and the names of holders and authors.
+FREE_PLACES = (
+    (PERMISSIVE, ""),
+    ("[1-3](redistributions|neither)", "$1"),
+    ("modifyandordistribute", "modifyanddistribute"),
+    ("neitherthenames?of.{1,200}?northenamesof(?:its|the|any|other)*contributors", "neithernamenorcontributors"),
+    ("softwareisprovidedby.{1,200}?asis", "softwareisprovidedasis"),
+    ("asisand.{1,200}?disclaims?all", "asisanddisclaimsall"),
+    ("innoeventshall.{1,200}?beliable", "innoeventbeliable"),
+)
+
 #: Public licence texts and the usual one-line notices, by SPDX identifier.
 KNOWN_TEXTS = (
     ("MIT", """MIT License
@@ -104,11 +124,24 @@ def digest(text: Column) -> Column:
     return F.when(form != "", F.sha2(form, 256))
 
 
+def text_digest(text: Column) -> Column:
+    """Digest of an entire text without copyright statements and, for permissive licences, without headings and names."""
+
+    def terms(form: Column) -> Column:
+        same = form
+        for place, usual in FREE_PLACES:
+            same = F.regexp_replace(same, place, usual)
+        return F.when(form.rlike(PERMISSIVE), same).otherwise(form)
+
+    return let(let(canonical(without_copyright_lines(text)), terms), lambda form: F.when(form != "", F.sha2(form, 256)))
+
+
 def known_digests(spark: SparkSession, known=KNOWN_TEXTS) -> DataFrame:
-    """(license_id, digest) of the given texts: as many rows as the caller lists."""
+    """(license_id, digest) of the given texts and of the stored digests: as many rows as both list."""
     rows = F.array(*[F.struct(F.lit(k).alias("license_id"), F.lit(v).alias("body")) for k, v in known])
-    table = spark.range(1).select(F.explode(rows).alias("r")).select("r.license_id", digest(without_copyright_lines(F.col("r.body"))).alias("digest"))
-    return table.distinct()
+    texts = spark.range(1).select(F.explode(rows).alias("r")).select("r.license_id", text_digest(F.col("r.body")).alias("digest"))
+    stored = F.array(*[F.struct(F.lit(k).alias("license_id"), F.lit(v).alias("digest")) for k, v in DIGESTS])
+    return texts.unionByName(spark.range(1).select(F.inline(stored))).distinct()
 
 
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", known=KNOWN_TEXTS) -> DataFrame:
@@ -120,7 +153,7 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k
         docs[doc_id].alias("doc_id"),
         F.explode(
             F.concat(
-                F.array(F.struct(F.lit("text").alias("scope"), digest(without_copyright_lines(body)).alias("digest"))),
+                F.array(F.struct(F.lit("text").alias("scope"), text_digest(body).alias("digest"))),
                 F.transform(lines, lambda line: F.struct(F.lit("line").alias("scope"), digest(line).alias("digest"))),
             )
         ).alias("unit"),
