@@ -9,9 +9,11 @@ Finds documents that contain benchmark items, whole or slightly changed.
    ``RADIUS + 1`` blocks; two fingerprints that differ in at most ``RADIUS``
    bits agree in a block, so an equality join on the blocks finds every pair
    within the radius.
-3. Pairs within the radius are compared exactly, by weighted Jaccard
-   similarity of their shingles: a shingle that several items share weighs
-   less. Pairs of at least ``similarity`` count.
+3. Pairs within the radius are compared exactly, by the Jaccard similarity of
+   their shingles, plain and weighted; the greater one counts. A shingle that
+   several different items share weighs less, so an item is also found by its
+   distinctive part where text that it shares with others was changed. Pairs of
+   at least ``similarity`` count.
 
 Items of fewer words than a shingle are one shingle as a whole. Null and empty
 texts contain nothing; a null or empty item is never found. Benchmark tables
@@ -83,10 +85,11 @@ def benchmark_items(benchmark: DataFrame, item_id: str, text: str, width: int) -
 
 
 def _weighted(items: DataFrame) -> DataFrame:
-    """(item_id, size, width, weights, item_bits): each distinct shingle weighs 1 over the number of items that have it."""
-    single = items.select("item_id", "size", "width", F.explode(F.array_distinct("hashes")).alias("hash"))
-    weight = single.groupBy("hash").agg((1.0 / F.countDistinct("item_id")).alias("weight"))
-    joined = single.join(weight, "hash").groupBy("item_id", "size", "width").agg(F.collect_list(F.struct("hash", "weight")).alias("weights"))
+    """(item_id, size, width, weights, item_bits): each distinct shingle weighs 1 over the number of different texts that have it."""
+    single = items.select("item_id", "size", "width", F.xxhash64("hashes").alias("words"), F.explode(F.array_distinct("hashes")).alias("hash"))
+    weight = single.select("hash", "words").distinct().groupBy("hash").agg((1.0 / F.count("*")).alias("weight"))
+    listed = F.sort_array(F.collect_list(F.struct("hash", "weight")))
+    joined = single.join(weight, "hash").groupBy("item_id", "size", "width", "words").agg(listed.alias("weights")).drop("words")
     return joined.withColumn("item_bits", fingerprint(F.col("weights.hash")))
 
 
@@ -122,7 +125,7 @@ def _placed_windows(texts: DataFrame, items: DataFrame, widths: list[int]) -> Da
     return found.groupBy("doc_id").agg(F.collect_set("window").alias("windows"))
 
 
-def _matches(texts: DataFrame, items: DataFrame, widths: list[int], similarity: float) -> DataFrame:
+def _matches(texts: DataFrame, items: DataFrame, known: DataFrame, widths: list[int], similarity: float) -> DataFrame:
     most = max(widths)
     placed = _placed_windows(texts, items, widths).join(texts, "doc_id").withColumn("words", words_of(F.col("text")))
     w = F.col("w")
@@ -131,7 +134,6 @@ def _matches(texts: DataFrame, items: DataFrame, widths: list[int], similarity:
         F.array_distinct(_hashes(F.slice("words", w["start"] + 1, w["size"]), w["width"], most)).alias("seen"),
     ).where(F.size("seen") > 0)
     marked = windows.withColumn("bits", fingerprint(F.col("seen")))
-    known = _weighted(items)
     left = marked.withColumn("b", F.explode(blocks(F.col("bits"))))
     right = known.withColumn("b", F.explode(blocks(F.col("item_bits"))))
     near = left.join(F.broadcast(right), ["size", "width", "b"]).where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
@@ -142,7 +144,10 @@ def _matches(texts: DataFrame, items: DataFrame, widths: list[int], similarity:
 
     shared = F.filter("weights", lambda x: F.array_contains(F.col("seen"), x["hash"]))
     alone = F.size("seen") - F.size(shared)
-    scored = pairs.withColumn("similarity", total(shared) / (total(F.col("weights")) + alone))
+    plain = F.size(shared) / (F.size("weights") + alone)
+    # A shingle outside the item weighs as much as the item's shingles do on average.
+    weighted = total(shared) / (total(F.col("weights")) * (1 + alone / F.size("weights")))
+    scored = pairs.withColumn("similarity", F.greatest(plain, weighted))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("at")))
     return (
         scored.where(F.col("similarity") >= similarity)
@@ -171,7 +176,13 @@ def find_contamination(
     widths = sorted(sizes) or [width]
     texts = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
     parts = max(1, -(-sum(sizes.values()) // BROADCAST_SHINGLES))
-    found = _matches(texts, items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == 0), widths, similarity)
+    known = _weighted(items)
+
+    def matches(part: int) -> DataFrame:
+        own = F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part
+        return _matches(texts, items.where(own), known.where(own), widths, similarity)
+
+    found = matches(0)
     for part in range(1, parts):
-        found = found.unionByName(_matches(texts, items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part), widths, similarity))
+        found = found.unionByName(matches(part))
     return found
