@@ -5,11 +5,12 @@ digits with a valid check digit) and phone number (8 to 15 digits after a
 plus sign). Their spans always count.
 
 Credentials (keys, tokens, passwords) have no fixed pattern. Candidates are
-runs of letters and digits; several labelers vote on each: its shape, a
+values after a credential's name and long runs of letters and digits; several labelers vote on each: its shape, a
 gazetteer of key names and prefixes, and the characters around it. No labels
 are needed: expectation-maximisation over the counts of vote patterns
 estimates how reliable each labeler is, and the resulting probabilities train
-a classifier on the candidate's votes and length, which decides every span.
+a classifier on the candidate's votes and length, which decides every span
+except keys in an issuer's own format: those always count.
 Only the table of vote patterns, at most 2^5 x 4 rows, reaches the driver.
 
 Spans count characters (code points), end exclusive. Null and empty texts
@@ -29,11 +30,26 @@ EMAIL = rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-CANDIDATE = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+"
 
 #: Names that stand before a credential, and prefixes that issuers give to keys.
 CREDENTIAL_NAMES = ("password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "access_key", "auth", "credential", "bearer")
-KEY_PREFIXES = ("AKIA", "ASIA", "ghp", "gho", "glpat", "xoxb", "xoxp", "AIza", "sk")
+KEY_PREFIXES = ("AKIA", "ASIA", "ghp", "gho", "glpat", "xoxb", "xoxp", "AIza", "sk[_-]")
+
+#: Keys in a format of their issuer's own. They are too rare in most corpora to be learned, and always count.
+ISSUED_KEY = (
+    "^(?:gh[po]_[A-Za-z0-9]{20,}|glpat-[A-Za-z0-9_-]{16,}|xox[bp]-[0-9]{8,}-[A-Za-z0-9-]+|sk[_-](?:(?:live|test|proj)[_-])?[A-Za-z0-9]{16,}.*"
+    "|A[KS]IA[0-9A-Z]{16}|AIza[A-Za-z0-9_-]{35})$"
+)
+
+#: A credential's name with the sign after it. "The secret: never stop" is prose, so a plain word after such a name and a colon is none.
+_PROSE = r"(?<!(?i:secret|token|auth|credential|bearer)[ \t]{0,3}:[ \t]{1,3}(?=[A-Za-z]{1,40}+(?![^\s.,;:!?])))"
+ASSIGNMENT = rf"(?i:{'|'.join(CREDENTIAL_NAMES)})[\"'`]?[ \t]{{0,3}}[:=][ \t]{{0,3}}+{_PROSE}[\"'`]?+"
+#: The value after a credential's name, or a run of 16 or more letters, digits, "_" and "-" with a letter and a digit.
+_RUN = r"[A-Za-z0-9_-]"
+CANDIDATE = (
+    rf"{ASSIGNMENT}[^\s\"'`<>]*[^\s\"'`<>.,;:)\]}}]"
+    rf"|(?<!{_RUN})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])(?!{_RUN}*?{ASSIGNMENT}){_RUN}{{16,}}+"
+)
 
 LABELERS = ("regex_hex", "regex_upper_key", "named", "known_prefix", "assigned_or_quoted")
 LENGTH_STEPS = (18, 20, 40)
@@ -54,6 +70,26 @@ def located(text: Column, pattern: str) -> Column:
     return F.aggregate(matches, start, step)["spans"]
 
 
+def candidates(text: Column) -> Column:
+    """Spans that may be credentials, without the name before them and without "_" or "-" around them."""
+
+    def bare(span: Column) -> Column:
+        value = F.regexp_replace(span["value"], f"^{ASSIGNMENT}", "")
+        named = F.length(value) < F.length(span["value"])
+        value = F.when(named, value).otherwise(F.ltrim(value, F.lit("_-")))
+        head = F.length(span["value"]) - F.length(value)
+        kept = F.when(named, value).otherwise(F.rtrim(value, F.lit("_-")))
+        before = F.right(F.concat(span["before"], F.left(span["value"], head)), F.lit(24))
+        start = span["start"] + head
+        return F.struct(kept.alias("value"), before.alias("before"), start.alias("start"), (start + F.length(kept)).alias("end"))
+
+    return F.transform(_where(text.rlike(f"[0-9]|{ASSIGNMENT}"), located(text, CANDIDATE)), bare)
+
+
+def _is_issued_key(value: Column) -> Column:
+    return value.rlike(ISSUED_KEY)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -85,8 +121,8 @@ def votes(span: Column) -> Column:
     names, prefixes = "|".join(CREDENTIAL_NAMES), "|".join(KEY_PREFIXES)
     value, before = span["value"], span["before"]
     marks = [
-        value.rlike("^[0-9a-f]+$"),
-        value.rlike("^[0-9A-Z]+$"),
+        value.rlike("(^|[_-])[0-9a-f]{16,}$"),
+        value.rlike("(^|[_-])[0-9A-Z]{16,}$"),
         before.rlike(rf"(?i)({names})[^\p{{L}}\p{{N}}\n]{{0,6}}$"),
         value.rlike(f"^({prefixes})"),
         before.rlike(r"[=:\"'`]\s?[\"'`]?$"),
@@ -138,7 +174,7 @@ def train_classifier(patterns: list[tuple[tuple[int, ...], int]], truth: list[fl
 def credential_weights(docs: DataFrame, text: str = "text") -> list[float]:
     """Fit the span classifier on the vote patterns of all candidates in the corpus."""
     body = docs[text]
-    found = docs.select(F.explode(_where(body.rlike("[0-9]"), located(body, CANDIDATE))).alias("span")).select(votes(F.col("span")).alias("v"))
+    found = docs.select(F.explode(candidates(body)).alias("span")).select(votes(F.col("span")).alias("v"))
     patterns = [(tuple(r["v"]), r["n"]) for r in found.groupBy("v").agg(F.count("*").alias("n")).orderBy("v").collect()]
     return train_classifier(patterns, estimate_reliability(patterns))
 
@@ -157,7 +193,7 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
     def trusted(span: Column) -> Column:
         v = votes(span)
-        return sum((v[k] * F.lit(w) for k, w in enumerate(weights[:-1])), F.lit(weights[-1])) > 0
+        return (sum((v[k] * F.lit(w) for k, w in enumerate(weights[:-1])), F.lit(weights[-1])) > 0) | _is_issued_key(span["value"])
 
     marked = docs.select(docs[doc_id].alias("doc_id"), body.alias("body"), body.rlike("[0-9]").alias("has_digit"))
     body = F.col("body")
@@ -166,6 +202,6 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         kind("ip", F.filter(_where(has_digit, located(body, IP)), lambda s: _is_ip(s["value"]))),
         kind("card", F.filter(_where(has_digit, located(body, CARD)), lambda s: _is_card(s["value"]))),
         kind("phone", F.filter(_where(F.contains(body, F.lit("+")), located(body, PHONE)), lambda s: _is_phone(s["value"]))),
-        kind("credential", F.filter(_where(has_digit, located(body, CANDIDATE)), trusted)),
+        kind("credential", F.filter(candidates(body), trusted)),
     )
     return marked.select("doc_id", kinds.alias("spans"))
