@@ -42,8 +42,12 @@ TARGETS = frozenset("you your yours yourself u they them he she him her du dich
 NEGATIONS = frozenset("not no never isn't aren't don't without nicht kein keine nie pas jamais aucun nunca jamás ningún".split())
 REPORTS = frozenset("said says wrote reported quoted called claims sagte schrieb berichtete dit écrit déclaré dijo escribió informó".split())
 THREATS = frozenset("kill hurt destroy burn shoot beat töten schlagen umbringen tuer frapper matar golpear".split())
-#: Weight of a threat that the labels say nothing about: it counts only when it is aimed at someone.
-THREAT_WEIGHT = 1.6
+#: Weight of a threat that the labels say nothing about: it counts only when it is aimed at someone. Clean texts that use
+#: the word lower its weight, as if ``PRIOR_TEXTS`` toxic ones had used it already.
+THREAT_WEIGHT, PRIOR_TEXTS = 1.6, 2.0
+#: Whom a threat can be aimed at: words that follow the verb, and pronouns that may also stand before it.
+OBJECTS = frozenset("you your yours yourself u them him her usted ustedes".split())
+CLITICS = frozenset("dich dir euch te toi vous".split())
 
 #: What a clause's weight is multiplied by once such a word has been seen.
 MODIFIERS = {"target": 1.3, "negation": 0.6, "report": 0.7}
@@ -71,9 +75,18 @@ class Transducer:
         return Transducer(moves, {(a, b): v * w for a, v in self.final.items() for b, w in other.final.items()})
 
 
+#: Ends in state 2 if a threat is aimed at someone: an object at most two words behind it, or such a pronoun before it.
+AIM = Transducer(
+    {(0, "clitic"): (3, 1.0), (3, "threat"): (2, 1.0), (1, "other"): (4, 1.0), (4, "other"): (5, 1.0), (5, "other"): (0, 1.0)}
+    | {(k, "threat"): (1, 1.0) for k in (0, 4, 5)}
+    | {(k, aimed): (2, 1.0) for k in (1, 4, 5) for aimed in ("object", "clitic")},
+    {0: 0.0, 1: 0.0, 2: 1.2, 3: 0.0, 4: 0.0, 5: 0.0},
+)
+
+
 def clause_grammar() -> tuple[Transducer, object]:
     """The composed machine and its start state."""
-    seen = {"insult": Transducer({(0, "insult"): (1, 1.0)}, {0: 1.0, 1: 1.0}), "threat": Transducer({(0, "threat"): (1, 1.0)}, {0: 1.0, 1: 1.2})}
+    seen = {"insult": Transducer({(0, "insult"): (1, 1.0)}, {0: 1.0, 1: 1.0})}
     for name, weight in MODIFIERS.items():
         seen[name] = Transducer({(0, name): (1, 1.0)}, {0: 1.0, 1: weight})
     machine, start = None, None
@@ -126,11 +139,15 @@ def learn_lexicon(docs: DataFrame, toxic: Column | str, text: str = "text", samp
         yield pa.RecordBatch.from_arrays(columns, ["stem", "good", "bad"])
 
     counts = rows.mapInArrow(count, "stem string, good long, bad long").groupBy("stem").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-    kept = counts.where(((F.col("bad") >= 4) & (F.col("bad") >= F.col("good"))) | (F.col("stem") == "")).collect()
+    unlearned = [f"^{word}$" for word in sorted(THREATS)]
+    kept = counts.where(((F.col("bad") >= 4) & (F.col("bad") >= F.col("good"))) | F.col("stem").isin("", *unlearned)).collect()
     sizes = next(((r["bad"], r["good"]) for r in kept if r["stem"] == ""), (0, 0))
-    weights = {f"^{word}$": THREAT_WEIGHT for word in THREATS}
+    weights = dict.fromkeys(unlearned, THREAT_WEIGHT)
     for r in kept:
-        if r["stem"]:
+        if r["stem"] in weights:
+            expected = (r["bad"] + r["good"]) * sizes[0] / sum(sizes)
+            weights[r["stem"]] *= min(1.0, (r["bad"] + PRIOR_TEXTS) / (expected + PRIOR_TEXTS))
+        if r["stem"] and r["bad"] >= 4 and r["bad"] >= r["good"]:
             ratio = (r["bad"] + 0.1) / (sizes[0] + 1) / ((r["good"] + 0.5) / (sizes[1] + 1))
             if ratio >= LEAST_RATIO and evidence(r["bad"], r["good"], *sizes) >= LEAST_EVIDENCE:
                 weights[r["stem"]] = math.log(ratio)
@@ -139,19 +156,22 @@ def learn_lexicon(docs: DataFrame, toxic: Column | str, text: str = "text", samp
 
 def text_score(text: str | None, weights: dict[str, float], machine: Transducer, start) -> float:
     """0 to 1; 0.5 where the matched clauses weigh ``EVEN_WEIGHT``."""
-    total, state, insult, matched = 0.0, start, 0.0, False
+    total, state, insult, threat, aim = 0.0, start, 0.0, 0.0, 0
     for word in [*WORDS.findall((text or "").lower()), "."]:
         if word in ".!?;\n":
-            if matched:
-                total += insult * machine.final[state]
-            state, insult, matched = start, 0.0, False
+            total += (insult + threat * AIM.final[aim]) * machine.final[state]
+            state, insult, threat, aim = start, 0.0, 0.0, 0
             continue
         weight = max((weights.get(s, 0.0) for s in word_stems(word)), default=0.0)
         kind = "threat" if word in THREATS else "insult" if weight else next((k for k, words in CLASSES.items() if word in words), None)
+        aimed = "object" if word in OBJECTS else "clitic" if word in CLITICS else "threat" if kind == "threat" else "other"
+        aim, _ = AIM.moves.get((aim, aimed), (aim, 1.0))
         if kind is None:
             continue
-        if weight:
-            insult, matched = insult + weight, True
+        if kind == "threat" and weight <= THREAT_WEIGHT:
+            threat += weight
+        else:
+            insult += weight
         state, _ = machine.moves.get((state, kind), (state, 1.0))
     return 1 / (1 + math.exp(-max(-30.0, min(30.0, 2 * (total - EVEN_WEIGHT)))))
 
