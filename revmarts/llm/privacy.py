@@ -24,6 +24,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revmarts.llm.expressions import let
+
 # Possessive groups and the look-behind keep matching linear in the text's length; \G lets a match start where the last one ended.
 _LOCAL = r"[A-Za-z0-9._%+-]"
 EMAIL = rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -46,6 +48,7 @@ _PROSE = r"(?<!(?i:secret|token|auth|credential|bearer)[ \t]{0,3}:[ \t]{1,3}(?=[
 ASSIGNMENT = rf"(?i:{'|'.join(CREDENTIAL_NAMES)})[\"'`]?[ \t]{{0,3}}[:=][ \t]{{0,3}}+{_PROSE}[\"'`]?+"
 #: The value after a credential's name, or a run of 16 or more letters, digits, "_" and "-" with a letter and a digit.
 _RUN = r"[A-Za-z0-9_-]"
+LONG_RUN = rf"(?<!{_RUN})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z]){_RUN}{{16,}}+"
 CANDIDATE = (
     rf"{ASSIGNMENT}[^\s\"'`<>]*[^\s\"'`<>.,;:)\]}}]"
     rf"|(?<!{_RUN})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])(?!{_RUN}*?{ASSIGNMENT}){_RUN}{{16,}}+"
@@ -83,7 +86,9 @@ def candidates(text: Column) -> Column:
         start = span["start"] + head
         return F.struct(kept.alias("value"), before.alias("before"), start.alias("start"), (start + F.length(kept)).alias("end"))
 
-    return F.transform(_where(text.rlike(f"[0-9]|{ASSIGNMENT}"), located(text, CANDIDATE)), bare)
+    # Most texts name no credential; the shorter pattern finds the same in them, much faster.
+    named = let(F.lower(text), lambda low: F.exists(F.array(*map(F.lit, CREDENTIAL_NAMES)), lambda name: F.contains(low, name)))
+    return F.transform(F.when(named, located(text, CANDIDATE)).otherwise(_where(text.rlike("[0-9]"), located(text, LONG_RUN))), bare)
 
 
 def _is_issued_key(value: Column) -> Column:
