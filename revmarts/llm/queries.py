@@ -6,12 +6,15 @@ can be compared; the operators themselves return texts, spans and ids.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmarts.llm import decontamination, language, licenses, lines, packing, privacy, quality, similarity, substrings, toxicity
+from revmarts.llm import decontamination, language, licenses, lines, packing, privacy, quality, secrets, similarity, substrings, toxicity, vectors
+from revmarts.llm.expressions import with_group_total
+from revmarts.sources.storage import cut_lineage
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -95,3 +98,27 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     weights = toxicity.learn_lexicon(docs.join(labels, "doc_id"), "toxic")
     scored = toxicity.score_toxicity(docs, weights)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-byte code per embedding, with its error and the error of all embeddings of the same label."""
+    table = _table(spark, folder, "embeddings")
+    books, width = vectors.learn_codebooks(table)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = cut_lineage(vectors.encode_vectors(table, books, width, keep=("label",)))
+    totals = with_group_total(coded, "label", "error", "label_error")
+    return totals.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def text_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of secrets per document."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *[count(kind) for kind in secrets.KINDS[:3]], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
