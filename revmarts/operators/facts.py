@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from revmarts.functions import days_between, deal_outcome, surrogate_key
 from revmarts.operators.enrich import first_order_per_customer
 from revmarts.schemas import WON_STAGE
+from revmarts.sources.storage import cut_lineage
 
 PAYMENT_COLUMNS = ["payment_id", "customer_id", "customer_email", "amount", "currency", "created_at"]
 
@@ -23,69 +24,63 @@ def customer_key(email: str = "customer_email") -> F.Column:
     return surrogate_key(email)
 
 
-def lookup_customer_key(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Attach ``customer_id`` by joining the dimension on the email (left join).
-
-    Equivalent to :func:`customer_key` when ``customers`` is the dimension
-    built from the same feeds; use it when the dimension comes from elsewhere.
-    """
-    f = fact.alias("f")
-    c = customers.select("customer_email", "customer_id").alias("c")
-    return f.join(c, F.col("f.customer_email") == F.col("c.customer_email"), "left").select("f.*", "c.customer_id")
+ROWS_PER_TASK = 2_000_000
+MAX_TASKS = 100_000  # beyond this, tasks get larger instead of more
+CELLS_PER_TASK = 8  # a task gets several small cells, so that tasks come out even
 
 
-PAIRS_PER_TASK = 2_000_000  # target output rows per (customer, salt) group of the pairing join
+def pairing_sizes(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """(customer_email, n, m): how many payments and orders each customer with payments has."""
+    rows = payments.select("customer_email", F.lit(1).alias("n"), F.lit(0).alias("m")).unionByName(
+        orders.select("customer_email", F.lit(0).alias("n"), F.lit(1).alias("m"))
+    )
+    return rows.where(F.col("customer_email").isNotNull()).groupBy("customer_email").agg(F.sum("n").alias("n"), F.sum("m").alias("m")).where("n > 0")
 
 
-def pairing_salts(payments: DataFrame, orders: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
-    """Per email with payments and orders: how many salt buckets its pairs are split into.
+def pairing_grids(sizes: DataFrame, rows_per_cell: int) -> DataFrame:
+    """(customer_email, across, down): customers whose pairs fill more than one cell.
 
-    A customer with n payments and m orders yields n * m pairs; it gets
-    ceil(n * m / pairs_per_task) buckets (at most n), so no task builds more
-    than about ``pairs_per_task`` rows however hot the customer is. Both
-    counts come from partially aggregated ``groupBy`` shuffles.
+    The payments are cut into ``across`` parts and the orders into ``down``,
+    in proportion to their numbers, which copies the fewest rows.
     """
-    n = payments.where(F.col("customer_email").isNotNull()).groupBy("customer_email").agg(F.count("*").alias("_n"))
-    m = orders.where(F.col("customer_email").isNotNull()).groupBy("customer_email").agg(F.count("*").alias("_m"))
-    buckets = F.ceil(F.col("_n") * F.col("_m") / F.lit(pairs_per_task))
-    return n.join(m, "customer_email").select("customer_email", F.least(buckets, F.col("_n")).cast("int").alias("_salts"))
+    n, m = F.col("n"), F.greatest(F.col("m"), F.lit(1))
+    cells = F.ceil(n * m / rows_per_cell)
+    across = F.least(F.greatest(F.ceil(F.sqrt(cells * n / m)), F.lit(1)), n)
+    return sizes.where(cells > 1).select("customer_email", across.cast("int").alias("across"), F.ceil(cells / across).cast("int").alias("down"))
 
 
-def fct_payments(
-    payments: DataFrame, orders: DataFrame, pairs_per_task: int = PAIRS_PER_TASK, partitions: int | None = None
-) -> DataFrame:
+def fct_payments(payments: DataFrame, orders: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each payment paired with every order of the same customer (one row when none).
 
     Row count is ``max(1, matching orders)`` per payment: a many-to-many left
-    join whose output is the product of a customer's payments and orders.
-    One customer can own most of that product, so the join key is salted:
-    each payment takes a bucket from a hash of its row (deterministic, so a
-    recomputed task rebuilds the same rows) and each order is copied into
-    every bucket of its customer. Customers with few pairs keep one bucket.
-
-    Both sides are hash-partitioned on (email, bucket) into ``partitions``
-    (default: the session's shuffle partitions) by an explicit repartition:
-    the inputs are small next to the output, and adaptive execution would
-    otherwise coalesce them into a few tasks that each build a huge product.
+    join whose output is the product of a customer's payments and orders. The
+    number of tasks follows from the size of that output, which is counted
+    first. A customer with a large share of it gets a grid: the payments and
+    the orders are both cut into parts, and each pair of parts is joined on
+    its own. So neither side piles up in one task. There are at most
+    ``MAX_TASKS * CELLS_PER_TASK`` such customers, few enough to broadcast.
+    Payments without an email match nothing and are dealt evenly.
     """
-    n = partitions or int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = pairing_salts(payments, orders, pairs_per_task)
-    row_hash = F.xxhash64(*[F.col(c) for c in payments.columns])
-    p = (
-        payments.join(salts, "customer_email", "left")
-        .withColumn("_salt", F.pmod(row_hash, F.coalesce(F.col("_salts"), F.lit(1))).cast("int"))
-        .repartition(n, "customer_email", "_salt")
-        .alias("p")
-    )
-    o = (
-        orders.where(F.col("customer_email").isNotNull())
-        .join(salts, "customer_email")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-        .repartition(n, "customer_email", "_salt")
-        .alias("o")
-    )
-    on = (F.col("p.customer_email") == F.col("o.customer_email")) & (F.col("p._salt") == F.col("o._salt"))
-    return p.join(o, on, "left").select(
+    sizes = cut_lineage(pairing_sizes(payments, orders))
+    pairs = sizes.agg(F.sum(F.col("n") * F.greatest("m", F.lit(1)))).first()[0] or 0
+    budget = max(rows_per_task, pairs // MAX_TASKS)
+    tasks = max(int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-3 * pairs // (2 * budget)))
+    grids = F.broadcast(pairing_grids(sizes, max(budget // CELLS_PER_TASK, 1)))
+
+    def placed(df: DataFrame, own: str, other: str) -> DataFrame:
+        """Rows with their part of the own side, once for each part of the other side."""
+        part = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.coalesce(own, F.lit(1)).cast("long"))
+        parts = F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1).cast("array<bigint>")
+        return df.join(grids, "customer_email", "left").withColumn(f"_{own}", part).withColumn(f"_{other}", F.explode(parts))
+
+    anywhere = F.when(F.col("customer_email").isNull(), F.xxhash64(*[F.col(c) for c in payments.columns])).otherwise(F.col("_across"))
+    cell = ["customer_email", "_across", "_down"]
+    p = placed(payments, "across", "down").withColumn("_across", anywhere).repartition(tasks, *cell).alias("p")
+    o = placed(orders.where(F.col("customer_email").isNotNull()), "down", "across").repartition(tasks, *cell).alias("o")
+    paired = p.join(o, [F.col(f"p.{c}") == F.col(f"o.{c}") for c in cell], "left")
+    # A payment copied for several parts of the orders has a match in one of them: copies without any are dropped.
+    whole = F.col("o.customer_email").isNotNull() | (F.coalesce("p.down", F.lit(1)) == 1)
+    return paired.where(whole).select(
         *[F.col(f"p.{c}") for c in PAYMENT_COLUMNS],
         F.col("o.order_id").alias("matched_order_id"),
         F.col("o.total_amount").alias("matched_order_total"),

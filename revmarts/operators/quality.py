@@ -1,9 +1,7 @@
 """Declarative data-quality rules and their evaluation.
 
 A rule returns its violations as a DataFrame. ``quality_report`` evaluates
-every declared rule together: all not-null counts of a model in one
-aggregate, each uniqueness rule as one grouped count, each accepted-values
-rule as one filtered grouped count, then a single small union.
+every declared rule together, reading each model once.
 
 A model may be given at a coarser grain with a weight column holding how
 many rows of the real model each row stands for (``weights`` maps model to
@@ -13,22 +11,14 @@ exactly without building it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from revmarts.schemas import CURRENCIES, OUTCOMES, STAGES
 
 
-@dataclass(frozen=True)
-class Rule:
-    model: str
-    column: str | None
-    kind: str  # unique | not_null | accepted_values | row_count
-    values: tuple[str, ...] = ()
-
-
 UNIQUE_RULES = [
     ("stg_deals", "deal_id"),
     ("stg_payments", "payment_id"),
@@ -94,11 +84,6 @@ def check_unique(df: DataFrame, column: str, weight: str | None = None) -> DataF
     )
 
 
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` is NULL."""
-    return df.where(F.col(column).isNull())
-
-
 def check_accepted_values(df: DataFrame, column: str, values: list[str], weight: str | None = None) -> DataFrame:
     """One row per distinct non-NULL value outside ``values`` (exact text), with its count."""
     c = F.col(column)
@@ -108,9 +93,7 @@ def check_accepted_values(df: DataFrame, column: str, values: list[str], weight:
 def check_row_count(df: DataFrame, expected: int) -> DataFrame:
     """No rows when ``df`` has ``expected`` rows; else one row with actual and expected counts."""
     counted = df.agg(F.count("*").alias("actual_rows"))
-    return counted.select("actual_rows", F.lit(expected).cast("long").alias("expected_rows")).where(
-        (F.col("actual_rows") != F.col("expected_rows")) | (F.col("actual_rows") < 0)
-    )
+    return counted.select("actual_rows", F.lit(expected).cast("long").alias("expected_rows")).where("actual_rows != expected_rows")
 
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
@@ -166,29 +149,55 @@ def accepted_values_violations(
     return _union(parts)
 
 
-def quality_report(models: dict[str, DataFrame], expected_won_rows: int, weights: dict[str, str] | None = None) -> DataFrame:
-    """Every declared rule with its failure count: 11 unique, 44 not-null, 7 accepted-values, 1 row-count."""
-    spark = next(iter(models.values())).sparkSession
-    uniq = unique_violations(models, weights=weights).groupBy("model", "column_name").agg(F.count("*").alias("failures"))
-    uniq_rules = _rule_frame(spark, [(m, c, "unique") for m, c in UNIQUE_RULES])
-    unique_part = uniq_rules.join(uniq, ["model", "column_name"], "left")
-    nn = not_null_counts(models, weights=weights).select("model", "column_name", F.lit("not_null").alias("rule"), F.col("null_rows").alias("failures"))
-    acc = accepted_values_violations(models, weights=weights).groupBy("model", "column_name").agg(F.count("*").alias("failures"))
-    acc_rules = _rule_frame(spark, [(m, c, "accepted_values") for m, c, _ in ACCEPTED_VALUES_RULES])
-    acc_part = acc_rules.join(acc, ["model", "column_name"], "left")
-    rc = check_row_count(models["fct_won_deals"], expected_won_rows).agg(F.count("*").alias("failures")).select(
-        F.lit("fct_won_deals").alias("model"), F.lit(None).cast("string").alias("column_name"), F.lit("row_count").alias("rule"), "failures"
-    )
-    report = _union(
-        [
-            unique_part.select("model", "column_name", "rule", "failures"),
-            nn,
-            acc_part.select("model", "column_name", "rule", "failures"),
-            rc,
-        ]
+def _findings(model: str, df: DataFrame) -> DataFrame:
+    """(model, rule, column_name, value) per row and rule that has to look at it, from one pass over the model."""
+
+    def finding(rule: str, column: str | None) -> Column:
+        value = F.col(column).cast("string") if column else F.lit(None).cast("string")
+        return F.struct(F.lit(rule).alias("rule"), F.lit(column).cast("string").alias("column_name"), value.alias("value"))
+
+    always = [finding("unique", c) for m, c in UNIQUE_RULES if m == model] + [finding("row_count", None)] * (model == "fct_won_deals")
+    broken = [(F.col(c).isNull(), finding("not_null", c)) for m, columns in NOT_NULL_RULES if m == model for c in columns]
+    broken += [(F.col(c).isNotNull() & ~F.col(c).isin(*values), finding("accepted_values", c)) for m, c, values in ACCEPTED_VALUES_RULES if m == model]
+    clean = ~reduce(Column.__or__, [test for test, _ in broken])
+    found = F.when(clean, F.array(*always)).otherwise(F.array_compact(F.array(*always, *[F.when(test, f) for test, f in broken])))
+    return df.select(F.lit(model).alias("model"), F.inline(found))
+
+
+def quality_report(models: dict[str, DataFrame], expected_won_rows: int) -> DataFrame:
+    """Every declared rule with its failure count: 11 unique, 44 not-null, 7 accepted-values, 1 row-count.
+
+    Each model is read once, for all its rules, and one shuffle counts the
+    values of all models.
+    """
+    names = [m for m, _ in NOT_NULL_RULES]
+    values = _union([_findings(m, models[m]) for m in names]).groupBy("model", "rule", "column_name", "value").agg(F.count("*").alias("n"))
+    seen = values.groupBy("model", "rule", "column_name").agg(
+        F.sum("n").alias("rows"), F.count("*").alias("values"), F.count_if(F.col("value").isNotNull() & (F.col("n") > 1)).alias("repeated")
     )
-    failures = F.coalesce(F.col("failures"), F.lit(0)).cast("long")
-    return report.select("model", "column_name", "rule", failures.alias("failures"), (failures == 0).alias("passed"))
+    rules = [(m, c, "unique") for m, c in UNIQUE_RULES] + [(m, c, "not_null") for m, columns in NOT_NULL_RULES for c in columns]
+    rules += [(m, c, "accepted_values") for m, c, _ in ACCEPTED_VALUES_RULES] + [("fct_won_deals", None, "row_count")]
+    r, s = _rule_frame(next(iter(models.values())).sparkSession, rules).alias("r"), seen.alias("s")
+    same = (F.col("r.model") == F.col("s.model")) & (F.col("r.rule") == F.col("s.rule")) & F.col("r.column_name").eqNullSafe(F.col("s.column_name"))
+    rule, rows = F.col("r.rule"), F.coalesce("rows", F.lit(0))
+    count = F.when(rule == "unique", F.col("repeated")).when(rule == "accepted_values", F.col("values")).when(rule == "not_null", rows)
+    failures = F.coalesce(count.otherwise((rows != expected_won_rows).cast("long")), F.lit(0)).cast("long")
+    return r.join(F.broadcast(s), same, "left").select("r.model", "r.column_name", "r.rule", failures.alias("failures"), (failures == 0).alias("passed"))
+
+
+def changed_rows(old: DataFrame, new: DataFrame) -> tuple[DataFrame, Observation]:
+    """Rows that only one of two tables of the same columns has, or has more often, with ``change``: removed or added.
+
+    The observation counts ``same``, ``removed`` and ``added`` rows while the
+    result is written. NULL equals NULL.
+    """
+    seen = Observation()
+    a, b = F.col("_old"), F.col("_new")
+    both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
+    counted = both.groupBy(*old.columns).agg(F.count_if(~F.col("_is_new")).alias("_old"), F.count_if(F.col("_is_new")).alias("_new"))
+    watched = counted.observe(seen, F.sum(F.least(a, b)).alias("same"), F.sum(F.greatest(a - b, F.lit(0))).alias("removed"), F.sum(F.greatest(b - a, F.lit(0))).alias("added"))
+    change = F.when(a > b, "removed").otherwise("added")
+    return watched.where(a != b).select(*old.columns, F.explode(F.array_repeat(change, F.abs(a - b).cast("int"))).alias("change")), seen
 
 
 def _rule_frame(spark: SparkSession, rows: list[tuple[str, str, str]]) -> DataFrame:

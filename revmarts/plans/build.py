@@ -1,7 +1,9 @@
-"""Build jobs: land raw feeds, build and publish every model, test them.
+"""Build jobs: land raw feeds, build and publish every model, test them, compare builds, erase customers.
 
 Views (staging and intermediate models) are session views; marts are
-Parquet tables under a warehouse location, fully replaced on every build.
+Parquet tables under a warehouse location, each build in folders of its own.
+A build is published as a whole once all its marts are stored, so a reader in
+any session finds the ten models of one build.
 The customer rollup behind ``dim_customers`` and ``fct_customer_engagement``
 is computed once, checkpointed, and both marts are projections of it.
 """
@@ -11,19 +13,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmarts.operators import customers, enrich, facts, quality, staging
-from revmarts.schemas import CURRENCIES, FEED_SCHEMAS, MART_DOMAINS, MART_MODELS, STAGES, VIEW_MODELS
-from revmarts.sources.feeds import check_schema, feed_path, read_feed
-from revmarts.sources.markers import input_fingerprint, read_marker
-from revmarts.sources.storage import current_version, cut_lineage, mart_scan, publish_table, publish_view
+from revmarts.functions import email_key
+from revmarts.operators import changes, customers, enrich, facts, quality, staging
+from revmarts.schemas import CURRENCIES, FEED_SCHEMAS, MART_DOMAINS, MART_MODELS, STAGES
+from revmarts.sources.builds import Build, current_build, has_build, record_build
+from revmarts.sources.feeds import check_schema, feed_path, read_csv_feed, read_feed
+from revmarts.sources.storage import (
+    built_from,
+    current_version,
+    cut_lineage,
+    drop_superseded,
+    input_fingerprint,
+    publish_table,
+    publish_view,
+    write_version,
+)
 
+MODEL_FEEDS = ("crm_deals", "billing_payments", "shop_orders")
 
-def _raw(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (
-        read_feed(spark, folder, "crm_deals"),
-        read_feed(spark, folder, "billing_payments"),
-        read_feed(spark, folder, "shop_orders"),
-    )
+
+def checked_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Paths of the feeds that models read, after a check of their columns and types."""
+    for feed in MODEL_FEEDS:
+        read_feed(spark, folder, feed)
+    return {feed: feed_path(folder, feed) for feed in MODEL_FEEDS}
 
 
 class _Plan:
@@ -36,6 +49,10 @@ class _Plan:
         self.dwfp = enrich.deals_with_first_payment(self.deals, self.payments)
         self._rollup: DataFrame | None = None
 
+    @classmethod
+    def over(cls, spark: SparkSession, feeds: dict[str, str]) -> _Plan:
+        return cls(*[spark.read.parquet(feeds[feed]) for feed in MODEL_FEEDS])
+
     def rollup(self) -> DataFrame:
         if self._rollup is None:
             self._rollup = cut_lineage(customers.customer_rollup(self.deals, self.payments, self.orders))
@@ -64,16 +81,39 @@ class _Plan:
         raise KeyError(name)
 
 
-def publish_all(
-    spark: SparkSession, deals_raw: DataFrame, payments_raw: DataFrame, orders_raw: DataFrame, location: str | None = None
-) -> dict[str, DataFrame]:
-    """Publish the five views and write the five marts (dimension first); return them by name."""
-    plan = _Plan(deals_raw, payments_raw, orders_raw)
-    fingerprint = input_fingerprint([deals_raw, payments_raw, orders_raw])
-    published = {name: publish_view(df, name) for name, df in plan.views().items()}
+def publish_all(spark: SparkSession, feeds: dict[str, str], location: str | None = None, resume: bool = False) -> dict[str, DataFrame]:
+    """Write the five marts (dimension first), publish the build, and open its ten models by name.
+
+    With ``resume``, marts whose current version was built from the same files
+    are kept, so a build that stopped part-way is only finished.
+    """
+    plan = _Plan.over(spark, feeds)
+    fingerprint = input_fingerprint(spark, list(feeds.values()))
+    tables = {}
     for name in MART_MODELS:
-        published[name] = publish_table(plan.mart(name), name, location, built_from=fingerprint)
-    return published
+        stored = current_version(spark, name, location) if resume else None
+        if stored is None or built_from(spark, stored) != fingerprint:
+            stored = write_version(plan.mart(name), name, location, built_from=fingerprint)
+        tables[name] = stored
+    record_build(spark, Build(feeds, tables), location)
+    return open_marts(spark, location)
+
+
+def open_marts(spark: SparkSession, location: str | None = None) -> dict[str, DataFrame]:
+    """Make the ten models of the last complete build available by name, as in ``select * from fct_won_deals``.
+
+    Works in any session. The five marts are read as stored; the views are
+    defined over the feeds the build used.
+    """
+    build = current_build(spark, location)
+    models = _Plan.over(spark, build.feeds).views() | {name: spark.read.parquet(path) for name, path in build.tables.items()}
+    return {name: publish_view(df, name) for name, df in models.items()}
+
+
+def query_stored_marts(spark: SparkSession, query: str, location: str | None = None) -> DataFrame:
+    """Answer one SQL query over the models of the last complete build, without rebuilding any."""
+    open_marts(spark, location)
+    return spark.sql(query)
 
 
 def build_all_marts(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -82,9 +122,20 @@ def build_all_marts(spark: SparkSession, folder: str, location: str | None = Non
     Returns the quality report; the row-count rule expects as many won deals
     as were built. A failing rule is reported; nothing is unpublished.
     """
-    published = publish_all(spark, *_raw(spark, folder), location=location)
-    expected = published["fct_won_deals"].count()
-    return quality.quality_report(published, expected)
+    published = publish_all(spark, checked_paths(spark, folder), location)
+    return quality.quality_report(published, published["fct_won_deals"].count())
+
+
+def build_from_csv_exports(spark: SparkSession, exports: str, location: str | None = None) -> DataFrame:
+    """Build and publish every model from ``<feed>.csv`` exports in a folder; return the engagement mart.
+
+    All headers are checked first. The exports are then landed as typed
+    tables, so a value that doesn't fit its column stops the job before any
+    model is built.
+    """
+    read = {feed: read_csv_feed(spark, f"{exports.rstrip('/')}/{feed}.csv", feed) for feed in MODEL_FEEDS}
+    landed = {feed: write_version(df, f"export_{feed}", location) for feed, df in read.items()}
+    return publish_all(spark, landed, location)["fct_customer_engagement"]
 
 
 def publish_domain_marts(spark: SparkSession, folder: str, domain: str = "sales", location: str | None = None) -> DataFrame:
@@ -96,53 +147,105 @@ def publish_domain_marts(spark: SparkSession, folder: str, domain: str = "sales"
     chosen = [m for m in MART_MODELS if domain in MART_DOMAINS[m]]
     if not chosen:
         raise ValueError(f"unknown domain {domain!r}")
-    plan = _Plan(*_raw(spark, folder))
-    rows = []
-    for name in chosen:
-        stored = publish_table(plan.mart(name), name, location)
-        rows.append((name, stored.count()))
-    return spark.createDataFrame(rows, "model string, rows bigint")
+    feeds = checked_paths(spark, folder)
+    plan = _Plan.over(spark, feeds)
+    written = {name: write_version(plan.mart(name), name, location) for name in chosen}
+    earlier = current_build(spark, location).tables if has_build(spark, location) else {}
+    record_build(spark, Build(feeds, earlier | written), location)
+    models = open_marts(spark, location)
+    return spark.createDataFrame([(name, models[name].count()) for name in chosen], "model string, rows bigint")
 
 
 def resume_build(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Finish a build that stopped part-way: write only marts missing or not complete for these inputs.
 
-    Each mart gets a marker naming the inputs it was built from once its write
-    has committed. A mart with a matching marker is skipped; any other
-    (absent, cut short, or built from other inputs) is fully replaced.
     Returns (model, rows) for every mart after the run.
     """
-    raw = _raw(spark, folder)
-    fingerprint = input_fingerprint(list(raw))
-    plan = _Plan(*raw)
-    rows = []
-    for name in MART_MODELS:
-        path = current_version(spark, name, location)
-        if path is None or read_marker(spark, path) != fingerprint:
-            publish_table(plan.mart(name), name, location, built_from=fingerprint)
-        rows.append((name, mart_scan(spark, name, location).count()))
-    return spark.createDataFrame(rows, "model string, rows bigint")
+    published = publish_all(spark, checked_paths(spark, folder), location, resume=True)
+    return spark.createDataFrame([(name, published[name].count()) for name in MART_MODELS], "model string, rows bigint")
 
 
-def open_marts(spark: SparkSession, location: str | None = None) -> list[str]:
-    """Make the stored marts available by name, as in ``select * from fct_won_deals``, in a new session."""
-    stored = [name for name in MART_MODELS if current_version(spark, name, location)]
-    for name in stored:
-        publish_view(mart_scan(spark, name, location), name)
-    return stored
+#: Marts that change with the deals.
+DEAL_MARTS = ("dim_customers", "fct_customer_engagement", "fct_deal_outcomes", "fct_won_deals")
 
 
-def load_raw_feeds(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Check every feed's columns and types, then land each unchanged as ``raw_<feed>``.
+def compare_builds(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """What merging the CRM change log would do to the marts: per mart, rows that stay, vanish and appear.
+
+    Rows are equal if all their columns are; repeated rows count as often as
+    they occur. The rows that differ are stored as ``changed_<mart>``, with
+    ``change`` telling the removed from the added ones.
+    """
+    export, payments, orders = (read_feed(spark, folder, feed) for feed in MODEL_FEEDS)
+    log = changes.distinct_changes(read_feed(spark, folder, "deal_changes"))
+    merged = changes.apply_changes(changes.distinct_export(export), log)
+    old, new = _Plan(export, payments, orders), _Plan(merged, payments, orders)
+    counts = []
+    for name in DEAL_MARTS:
+        changed, seen = quality.changed_rows(old.mart(name), new.mart(name))
+        write_version(changed, f"changed_{name}", location)
+        totals = seen.get
+        counts.append((name, *[totals[c] or 0 for c in ("same", "removed", "added")]))
+    return spark.createDataFrame(counts, "model string, rows_same bigint, rows_removed bigint, rows_added bigint")
+
+
+#: Feeds that hold customer data.
+CUSTOMER_FEEDS = ("crm_deals", "deal_changes", "billing_payments", "shop_orders")
+
+
+def without_customers(feeds: dict[str, DataFrame], emails: DataFrame) -> dict[str, DataFrame]:
+    """The feeds without the rows of the customers in ``emails`` (one column of emails, in any spelling).
+
+    A deal goes, with all its changes, if any of its rows names such a
+    customer. Repeated rows stay repeated.
+    """
+    erased = emails.select(email_key(emails.columns[0]).alias("_erased")).where(F.col("_erased").isNotNull()).distinct()
+
+    def others(df: DataFrame) -> DataFrame:
+        return df.join(erased, email_key("customer_email") == F.col("_erased"), "left_anti")
+
+    def theirs(df: DataFrame) -> DataFrame:
+        return df.join(erased, email_key("customer_email") == F.col("_erased"), "left_semi").select("deal_id")
+
+    deals = theirs(feeds["crm_deals"]).unionByName(theirs(feeds["deal_changes"])).distinct()
+    kept = {feed: others(feeds[feed]) for feed in ("billing_payments", "shop_orders")}
+    return kept | {feed: feeds[feed].join(deals, "deal_id", "left_anti").select(feeds[feed].columns) for feed in ("crm_deals", "deal_changes")}
+
+
+def erase_customers(spark: SparkSession, landed: dict[str, str], emails: DataFrame, location: str | None = None) -> tuple[DataFrame, list[str]]:
+    """Rewrite the landed feeds without the customers in ``emails`` and rebuild the marts from what is left.
+
+    ``landed`` maps each feed to the folder of its landed version. Returns
+    (feed, rows_erased, rows_kept), and the folders that may still hold erased
+    rows. Versions that this process stored under ``location`` are deleted;
+    those of earlier runs are only named, for whoever keeps the warehouse to
+    delete.
+    """
+    before = {feed: spark.read.parquet(landed[feed]) for feed in CUSTOMER_FEEDS}
+    kept = without_customers(before, emails)
+    rewritten = {feed: write_version(kept[feed], f"raw_{feed}", location) for feed in CUSTOMER_FEEDS}
+    rows = []
+    for feed, path in rewritten.items():
+        left = spark.read.parquet(path).count()
+        rows.append((feed, before[feed].count() - left, left))
+    publish_all(spark, {feed: rewritten[feed] for feed in MODEL_FEEDS}, location)
+    current = {*rewritten.values(), *current_build(spark, location).tables.values(), *(p for feed, p in landed.items() if feed not in CUSTOMER_FEEDS)}
+    return spark.createDataFrame(rows, "feed string, rows_erased bigint, rows_kept bigint"), drop_superseded(spark, current, location)
+
+
+def land_feeds(spark: SparkSession, folder: str, location: str | None = None) -> dict[str, str]:
+    """Check every feed's columns and types, then land each unchanged as ``raw_<feed>``; return their folders.
 
     All checks run before the first write, so one bad feed writes nothing.
-    Landing replaces an earlier load. Returns (feed, rows) per landed table.
     """
     checked = {feed: check_schema(spark.read.parquet(feed_path(folder, feed)), feed) for feed in FEED_SCHEMAS}
-    rows = []
-    for feed, df in checked.items():
-        landed = publish_table(df, f"raw_{feed}", location)
-        rows.append((feed, landed.count()))
+    return {feed: write_version(df, f"raw_{feed}", location) for feed, df in checked.items()}
+
+
+def load_raw_feeds(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Land every feed (see :func:`land_feeds`), replacing an earlier load; return (feed, rows) per landed table."""
+    landed = land_feeds(spark, folder, location)
+    rows = [(feed, publish_view(spark.read.parquet(path), f"raw_{feed}").count()) for feed, path in landed.items()]
     return spark.createDataFrame(rows, "feed string, rows bigint")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revmarts.operators import quality
 from revmarts.plans import models as models_sql
+from revmarts.plans.build import checked_paths, publish_all
 from revmarts.plans.models import PAIR_WEIGHTS, models_for_checks, models_from_folder
 from revmarts.sources.feeds import read_feed
 
@@ -37,12 +38,15 @@ def dq_won_deals_row_count(spark: SparkSession, folder: str, expected: int | Non
     return quality.check_row_count(won, expected)
 
 
-def quality_report(spark: SparkSession, folder: str, expected: int | None = None) -> DataFrame:
-    """All 63 declared rules with their failure counts."""
-    models = models_for_checks(spark, folder)
-    if expected is None:
-        expected = models["fct_won_deals"].count()
-    return quality.quality_report(models, expected, weights=PAIR_WEIGHTS)
+def quality_report(spark: SparkSession, folder: str, expected: int | None = None, location: str | None = None) -> DataFrame:
+    """All 63 declared rules with their failure counts, over the published marts.
+
+    Marts that are missing or were built from other feeds are published first;
+    the rules then read the stored rows. Without ``expected``, the row-count
+    rule is pinned to the stored won deals.
+    """
+    published = publish_all(spark, checked_paths(spark, folder), location, resume=True)
+    return quality.quality_report(published, published["fct_won_deals"].count() if expected is None else expected)
 
 
 def dq_relationships(spark: SparkSession, folder: str) -> DataFrame:

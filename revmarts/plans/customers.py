@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revmarts.functions import days_between
 from revmarts.operators import customers, graph, staging
 from revmarts.operators.ranking import count_below
+from revmarts.operators.typos import one_character_apart
 from revmarts.plans.models import FCT_CUSTOMER_ENGAGEMENT_SQL, STAGED_FEEDS_SQL
 from revmarts.sources.feeds import read_feed
 from revmarts.sources.keyed import read_keyed, upsert_keyed, write_keyed
@@ -87,6 +88,12 @@ def customer_feed_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return per_email.groupBy("in_deals", "in_payments", "in_orders").agg(F.count("*").alias("customers"))
 
 
+def similar_customer_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of customer emails that differ by one character, where a typo may have split one customer in two."""
+    emails = customers.activity(*_staged(spark, folder)).select("customer_email")
+    return one_character_apart(emails, "customer_email").withColumnsRenamed({"a": "email_a", "b": "email_b"})
+
+
 def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per year of first order: ordering customers, those with two or more orders, and their share."""
     orders = staging.stg_orders(read_feed(spark, folder, "shop_orders")).where(

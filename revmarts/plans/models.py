@@ -26,7 +26,7 @@ def staged_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
 
 
 def build_models(deals_raw: DataFrame, payments_raw: DataFrame, orders_raw: DataFrame) -> dict[str, DataFrame]:
-    """All ten models as lazy DataFrames, keyed by model name."""
+    """The models as lazy DataFrames, keyed by name; all but ``fct_payments``, whose plan depends on its size."""
     deals = staging.stg_deals(deals_raw)
     payments = staging.stg_payments(payments_raw)
     orders = staging.stg_orders(orders_raw)
@@ -44,7 +44,6 @@ def build_from_staged(deals: DataFrame, payments: DataFrame, orders: DataFrame)
         "payments_enriched": enrich.payments_enriched(payments, orders),
         "dim_customers": customers.dim_customers_from_rollup(rollup),
         "fct_customer_engagement": customers.engagement_from_rollup(rollup),
-        "fct_payments": facts.fct_payments(payments, orders),
         "fct_deal_outcomes": facts.fct_deal_outcomes(deals),
         "fct_won_deals": facts.fct_won_deals(dwfp),
     }
@@ -62,7 +61,7 @@ PAIR_WEIGHTS = {"fct_payments": "pair_rows"}
 
 
 def models_for_checks(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The models for counting rules: ``fct_payments`` at payment grain, weighted.
+    """All ten models for counting rules: ``fct_payments`` at payment grain, weighted.
 
     Its rows carry ``pair_rows`` (see ``PAIR_WEIGHTS``), so rules count the
     payment-order pairing exactly without building it.

@@ -7,12 +7,43 @@ shared storage; callers may pass their own location.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revmarts.sources.markers import write_marker
+MARKER = "_BUILT_FROM"
+_written: set[str] = set()  # versions that this process has stored
+
+
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path``, and the path as its own type."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = file_system(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath = file_system(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Contents of a small file."""
+    fs, hpath = file_system(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 def warehouse_location(spark: SparkSession, location: str | None = None) -> str:
@@ -32,52 +63,68 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_table(df: DataFrame, name: str, location: str | None = None, partition_by: list[str] | None = None, built_from: str | None = None) -> DataFrame:
-    """Store a model by full rebuild, then expose the stored rows by name.
+def write_version(df: DataFrame, name: str, location: str | None = None, partition_by: list[str] | None = None, built_from: str | None = None) -> str:
+    """Store a new version of a table in a folder of its own; return the folder.
 
-    Every build writes a folder of its own, which becomes the table's current
-    version once its write has committed. Readers of earlier versions and
-    overlapping builds are not disturbed; earlier versions stay until whoever
-    keeps the warehouse removes them. ``built_from`` marks the version with
-    the fingerprint of its inputs.
+    It becomes the table's current version once its write has committed.
+    Readers of earlier versions and overlapping builds are not disturbed;
+    earlier versions stay until whoever keeps the warehouse removes them.
+    ``built_from`` marks the version with the fingerprint of its inputs.
     """
     spark = df.sparkSession
     path = f"{table_path(spark, name, location)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _written.add(path)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     if built_from:
-        write_marker(spark, path, built_from)
-    stored = spark.read.parquet(path)
-    stored.createOrReplaceTempView(name)
-    return stored
+        write_text(spark, f"{path}/{MARKER}", built_from)
+    return path
+
+
+def publish_table(df: DataFrame, name: str, location: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
+    """Store a model by full rebuild, then expose the stored rows by name."""
+    return publish_view(df.sparkSession.read.parquet(write_version(df, name, location, partition_by)), name)
+
+
+def built_from(spark: SparkSession, version: str) -> str | None:
+    """Fingerprint of the inputs that a version was built from; None if it has none."""
+    path = f"{version}/{MARKER}"
+    return read_text(spark, path) if table_exists(spark, path) else None
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the files under ``paths`` (path, length and modification time). Their contents aren't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    seen = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha256(repr((sorted(paths), tuple(seen))).encode()).hexdigest()
 
 
 def current_version(spark: SparkSession, name: str, location: str | None = None) -> str | None:
-    """Folder of the latest complete build of a published table; None if there is none."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table_path(spark, name, location))
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Folder of the latest complete version of a stored table; None if there is none."""
+    fs, hpath = file_system(spark, table_path(spark, name, location))
     if not fs.exists(hpath):
         return None
     versions = sorted((s.getPath().toString() for s in fs.listStatus(hpath)), reverse=True)
     return next((v for v in versions if table_exists(spark, f"{v}/_SUCCESS")), None)
 
 
-def mart_scan(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
-    """Read the current version of a stored mart."""
-    path = current_version(spark, name, location)
-    if path is None:
-        raise FileNotFoundError(f"no complete build of {name} in {table_path(spark, name, location)}")
-    return spark.read.parquet(path)
-
+def drop_superseded(spark: SparkSession, current: set[str], location: str | None = None) -> list[str]:
+    """Delete the versions under ``location`` that this process stored and that aren't ``current``.
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    Returns the other versions found there, which earlier runs left.
+    """
+    root = f"{warehouse_location(spark, location)}/"
+    for path in [p for p in _written if p.startswith(root) and p not in current]:
+        fs, hpath = file_system(spark, path)
+        fs.delete(hpath, True)
+        _written.discard(path)
+    fs, hpath = file_system(spark, root)
+    known = {file_system(spark, p)[1].toUri().getPath() for p in current}
+    tables = [t.getPath() for t in fs.listStatus(hpath) if t.isDirectory() and not t.getPath().getName().startswith("_")]
+    versions = [v.getPath() for table in tables for v in fs.listStatus(table) if v.isDirectory()]
+    return sorted(v.toString() for v in versions if v.toUri().getPath() not in known)
 
 
 def ensure_checkpoint_dir(spark: SparkSession, location: str | None = None) -> str:

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from revmarts.functions import cast_money, currency_code, payment_email_key
 from revmarts.schemas import FEED_SCHEMAS, TOTAL
 from revmarts.sources.keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, read_keyed, upsert_keyed
-from revmarts.sources.markers import read_marker, write_marker
 from revmarts.sources.storage import cut_lineage, table_exists, table_path
 from revmarts.streaming.sources import FILES_PER_BATCH, checkpoint_location, stream_feed, stream_location
 

@@ -31,12 +31,12 @@ def test_model_matches_sql(spark, data_dir, sample, name, sql):
     assert_same_rows(df, duck_rows(folder, sql))
 
 
-def test_salted_pairing_matches_sql_when_every_customer_is_split(spark, data_dir):
-    """A tiny pair budget forces many salt buckets per customer; the rows must not change."""
+def test_split_pairing_matches_sql(spark, data_dir):
+    """A small budget cuts many customers into grids; the rows must not change."""
     from revmarts.operators import facts
     from revmarts.plans.models import staged_feeds
 
     folder = f"{data_dir}/odd"
     _, payments, orders = staged_feeds(spark, folder)
-    got = facts.fct_payments(payments, orders, pairs_per_task=40, partitions=5)
+    got = facts.fct_payments(payments, orders, rows_per_task=2_000)
     assert_same_rows(got, duck_rows(folder, models.FCT_PAYMENTS_SQL))

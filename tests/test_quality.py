@@ -48,7 +48,7 @@ def _sorted(df):
 
 def test_pair_rows_match_the_pairing(spark):
     payments, orders = _frames(spark)
-    full = facts.fct_payments(payments, orders, pairs_per_task=3)
+    full = facts.fct_payments(payments, orders, rows_per_task=3)
     folded = facts.fct_payments_pair_rows(payments, orders)
     assert folded.agg({"pair_rows": "sum"}).first()[0] == full.count()
     assert folded.count() == payments.count()
@@ -56,7 +56,7 @@ def test_pair_rows_match_the_pairing(spark):
 
 def test_weighted_rules_equal_rules_on_the_pairing(spark):
     payments, orders = _frames(spark)
-    full = {"fct_payments": facts.fct_payments(payments, orders, pairs_per_task=3)}
+    full = {"fct_payments": facts.fct_payments(payments, orders, rows_per_task=3)}
     folded = {"fct_payments": facts.fct_payments_pair_rows(payments, orders)}
     weights = {"fct_payments": "pair_rows"}
     unique_rules = [("fct_payments", "payment_id")]
