@@ -136,10 +136,9 @@ def engagement_from_payments(payments: DataFrame) -> DataFrame:
     )
 
 
-def merge_engagement(current: DataFrame, increment: DataFrame) -> DataFrame:
+def merge_engagement(rows: DataFrame) -> DataFrame:
     """Combine engagement rows of the same customers: counts and totals add, latest dates take the max."""
-    both = current.unionByName(increment)
-    merged = both.groupBy("customer_id", "customer_email").agg(
+    merged = rows.groupBy("customer_id", "customer_email").agg(
         F.sum("deal_count").cast("long").alias("deal_count"),
         F.sum("total_deal_amount").cast(TOTAL).alias("total_deal_amount"),
         F.max("last_deal_date").alias("last_deal_date"),

@@ -70,6 +70,10 @@ ACCEPTED_VALUES_RULES = [
 ]
 
 
+#: Models that repeat each payment for all orders of its customer: equal rows are counted before the rules look at them.
+PAIRED_MODELS = ("fct_payments",)
+
+
 def _rows(weight: str | None) -> F.Column:
     return F.sum(weight) if weight else F.count("*")
 
@@ -150,7 +154,12 @@ def accepted_values_violations(
 
 
 def _findings(model: str, df: DataFrame) -> DataFrame:
-    """(model, rule, column_name, value) per row and rule that has to look at it, from one pass over the model."""
+    """(model, rows, rule, column_name, value) per row and rule that has to look at it, from one pass over the model."""
+    if model in PAIRED_MODELS:
+        ruled = {c for m, columns in NOT_NULL_RULES if m == model for c in columns} | {c for m, c in UNIQUE_RULES if m == model}
+        df = df.groupBy(*sorted(ruled)).agg(F.count("*").alias("_rows"))
+    else:
+        df = df.withColumn("_rows", F.lit(1).cast("long"))
 
     def finding(rule: str, column: str | None) -> Column:
         value = F.col(column).cast("string") if column else F.lit(None).cast("string")
@@ -161,7 +170,7 @@ def _findings(model: str, df: DataFrame) -> DataFrame:
     broken += [(F.col(c).isNotNull() & ~F.col(c).isin(*values), finding("accepted_values", c)) for m, c, values in ACCEPTED_VALUES_RULES if m == model]
     clean = ~reduce(Column.__or__, [test for test, _ in broken])
     found = F.when(clean, F.array(*always)).otherwise(F.array_compact(F.array(*always, *[F.when(test, f) for test, f in broken])))
-    return df.select(F.lit(model).alias("model"), F.inline(found))
+    return df.select(F.lit(model).alias("model"), "_rows", F.inline(found))
 
 
 def quality_report(models: dict[str, DataFrame], expected_won_rows: int) -> DataFrame:
@@ -171,7 +180,7 @@ def quality_report(models: dict[str, DataFrame], expected_won_rows: int) -> Data
     values of all models.
     """
     names = [m for m, _ in NOT_NULL_RULES]
-    values = _union([_findings(m, models[m]) for m in names]).groupBy("model", "rule", "column_name", "value").agg(F.count("*").alias("n"))
+    values = _union([_findings(m, models[m]) for m in names]).groupBy("model", "rule", "column_name", "value").agg(F.sum("_rows").alias("n"))
     seen = values.groupBy("model", "rule", "column_name").agg(
         F.sum("n").alias("rows"), F.count("*").alias("values"), F.count_if(F.col("value").isNotNull() & (F.col("n") > 1)).alias("repeated")
     )

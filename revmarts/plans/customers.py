@@ -7,6 +7,8 @@ driver or orders all customers in one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from revmarts.operators.ranking import count_below
 from revmarts.operators.typos import one_character_apart
 from revmarts.plans.models import FCT_CUSTOMER_ENGAGEMENT_SQL, STAGED_FEEDS_SQL
 from revmarts.sources.feeds import read_feed
-from revmarts.sources.keyed import read_keyed, upsert_keyed, write_keyed
+from revmarts.sources.changelog import append_batch, read_merged, start_table
 from revmarts.sources.storage import cut_lineage, table_path
 
 INACTIVE_AS_OF = "2025-01-01 00:00:00"
@@ -208,19 +210,13 @@ ROLLUP_SPLIT = "2024-10-01 00:00:00"
 ENGAGEMENT_TABLE = "fct_customer_engagement_keyed"
 
 
-def build_engagement_table(spark: SparkSession, deals: DataFrame, payments: DataFrame, orders: DataFrame, path: str) -> None:
-    """Store the engagement mart as a keyed table (by customer_id) that later refreshes update in place."""
-    write_keyed(customers.fct_customer_engagement(deals, payments, orders), path, ["customer_id"])
-
-
-def refresh_engagement(spark: SparkSession, new_payments: DataFrame, path: str) -> list[int]:
+def refresh_engagement(new_payments: DataFrame, path: str) -> None:
     """Merge newly received staged payments into the stored engagement table.
 
-    Only the buckets holding customers of ``new_payments`` are read and
-    rewritten; other customers' rows are not touched. Returns those buckets.
+    Appends one row per customer of ``new_payments``. Rows of other customers
+    are neither read nor written; readers merge the appended rows.
     """
-    increment = customers.engagement_from_payments(new_payments)
-    return upsert_keyed(spark, path, increment, ["customer_id"], customers.merge_engagement)
+    append_batch(customers.engagement_from_payments(new_payments), path)
 
 
 def incremental_customer_rollup(
@@ -230,12 +226,10 @@ def incremental_customer_rollup(
 
     The result equals the engagement mart built from every payment at once.
     """
-    deals, payments, orders = _staged(spark, folder)
+    deals, _, orders = _staged(spark, folder)
     raw = read_feed(spark, folder, "billing_payments")
     cut = F.lit(split).cast("timestamp_ntz")
-    earlier = staging.stg_payments(raw.where(F.col("received_at") < cut))
-    later = staging.stg_payments(raw.where(F.col("received_at") >= cut))
-    path = table_path(spark, ENGAGEMENT_TABLE, location)
-    build_engagement_table(spark, deals, earlier, orders, path)
-    refresh_engagement(spark, later, path)
-    return read_keyed(spark, path).select(*customers.fct_customer_engagement(deals, payments, orders).columns)
+    path = f"{table_path(spark, ENGAGEMENT_TABLE, location)}/{uuid.uuid4().hex}"
+    start_table(customers.fct_customer_engagement(deals, staging.stg_payments(raw.where(F.col("received_at") < cut)), orders), path)
+    refresh_engagement(staging.stg_payments(raw.where(F.col("received_at") >= cut)), path)
+    return read_merged(spark, path, customers.merge_engagement)

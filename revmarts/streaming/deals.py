@@ -2,10 +2,10 @@
 
 The deals table is keyed by ``deal_id`` and keeps, per deal, the change that
 set its state (``_changed_at``, ``_change_id``) and whether that change was a
-delete. Each micro-batch reduces its changes to the last one per deal and
-merges them with ``max`` over (changed_at, change_id): a redelivered or late
-change never beats a newer one, applying a batch twice changes nothing, and
-a deleted deal stays as a tombstone so an older update cannot bring it back.
+delete. Each micro-batch appends the last of its changes per deal to the
+table's change log; readers take the greatest (changed_at, change_id): a
+redelivered or late change never beats a newer one, and a deleted deal stays
+as a tombstone so an older update cannot bring it back.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from revmarts.operators import changes as chg
 from revmarts.schemas import DEAL_COLUMNS
 from revmarts.sources.feeds import read_feed
-from revmarts.sources.keyed import read_keyed, upsert_keyed, write_keyed
-from revmarts.sources.storage import table_exists, table_path
+from revmarts.sources.changelog import BATCHES_PER_BASE, append_batch, compact, is_started, read_merged, start_table
+from revmarts.sources.storage import table_path
 from revmarts.streaming.payments import run_stream
 from revmarts.streaming.sources import FILES_PER_BATCH, stream_feed, stream_location
 
@@ -48,12 +48,11 @@ def change_state(changes: DataFrame) -> DataFrame:
     )
 
 
-def latest_state(current: DataFrame, fresh: DataFrame) -> DataFrame:
+def latest_state(states: DataFrame) -> DataFrame:
     """Per deal, the state row with the greatest (changed_at, change_id)."""
     best = F.max(F.struct("_changed_at", "_change_id", "_deleted", *VALUES)).alias("s")
     return (
-        current.unionByName(fresh)
-        .groupBy("deal_id")
+        states.groupBy("deal_id")
         .agg(best)
         .select("deal_id", *[F.col(f"s.{c}").alias(c) for c in VALUES], *[F.col(f"s.{c}").alias(c) for c in STATE])
     )
@@ -61,7 +60,8 @@ def latest_state(current: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def merge_batch(path: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(batch.sparkSession, path, change_state(batch), ["deal_id"], latest_state)
+        append_batch(change_state(batch), path, batch_id + 1)
+        compact(batch.sparkSession, path, latest_state, BATCHES_PER_BASE)
 
     return run
 
@@ -72,8 +72,8 @@ def stream_deal_changes_merge(
     """Start from the deals export (first run only), upsert the change stream; return the live deals."""
     location = stream_location(spark, folder, location)
     path = table_path(spark, DEALS_TABLE, location)
-    if not table_exists(spark, path):
-        write_keyed(export_state(read_feed(spark, folder, "crm_deals")), path, ["deal_id"])
+    if not is_started(spark, path):
+        start_table(export_state(read_feed(spark, folder, "crm_deals")), path)
     stream = stream_feed(spark, folder, "deal_changes", files_per_batch)
     run_stream(spark, stream, merge_batch(path), DEALS_TABLE, location)
-    return read_keyed(spark, path).where(~F.col("_deleted")).select(*DEAL_COLUMNS)
+    return read_merged(spark, path, latest_state).where(~F.col("_deleted")).select(*DEAL_COLUMNS)

@@ -1,40 +1,32 @@
 """Streaming jobs over the payments feed: landing, per-customer totals and daily revenue.
 
-Every micro-batch runs in ``foreachBatch`` in three steps:
-
-1. **Changes.** The batch is reduced to each payment's earliest copy and
-   compared with the landed table (only the hash buckets it touches are
-   read). A payment whose copy of record changes yields one change row: the
-   new copy and, when an earlier-landed copy is replaced by one received
-   even earlier, the old copy. The changes are written under the batch id
-   with a completion marker *before* anything else, so a batch replayed
-   after a crash reuses them instead of recomputing against a table it
-   already modified.
-2. **Landing.** New payments are appended; replaced ones rewrite only their
-   buckets. Both steps skip rows already in place, so replaying is harmless.
-3. **Aggregates.** Each change adds its new copy and subtracts its old one
-   from the keyed aggregate tables. Every aggregate row remembers the last
-   batch applied to it and ignores a batch it has seen.
-
-The per-key work is partially aggregated before each shuffle, so a customer
-or day holding a third of all payments adds one row per task.
+The feed may deliver a payment several times and in any order; the copy
+received first counts. The stream's state keeps the copies of each payment. When
+the first of them changes, a batch gets the new copy and the one it replaces,
+so that sums can add one and subtract the other.
+
+Batches are appended to tables kept as change logs (``sources.changelog``) and
+merged when read. A batch costs as much as its own payments, and one repeated
+after a restart is already in the log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmarts.functions import cast_money, currency_code, payment_email_key
 from revmarts.schemas import FEED_SCHEMAS, TOTAL
-from revmarts.sources.keyed import BUCKET, DEFAULT_BUCKETS, bucket_of, read_keyed, upsert_keyed
-from revmarts.sources.storage import cut_lineage, table_exists, table_path
+from revmarts.sources.changelog import BATCHES_PER_BASE, append_batch, compact, read_merged
+from revmarts.sources.storage import table_path
 from revmarts.streaming.sources import FILES_PER_BATCH, checkpoint_location, stream_feed, stream_location
 
-PAYMENT_COLUMNS = FEED_SCHEMAS["billing_payments"].fieldNames()
+SCHEMA = FEED_SCHEMAS["billing_payments"]
+PAYMENT_COLUMNS = SCHEMA.fieldNames()
 VALUE_COLUMNS = [c for c in PAYMENT_COLUMNS if c not in ("payment_id", "received_at")]
 LATE_HOURS = 72
-APPLIED = "_batch"  # last micro-batch applied to an aggregate row
 
 
 def earliest_copies(payments: DataFrame) -> DataFrame:
@@ -43,80 +35,48 @@ def earliest_copies(payments: DataFrame) -> DataFrame:
     return payments.groupBy("payment_id").agg(first).select("payment_id", *[F.col(f"c.{c}").alias(c) for c in VALUE_COLUMNS], "c.received_at")
 
 
-def _keep_earliest(current: DataFrame, fresh: DataFrame) -> DataFrame:
-    return earliest_copies(current.unionByName(fresh))
-
-
-def batch_changes(spark: SparkSession, batch: DataFrame, landed_path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Payments of ``batch`` whose copy of record changes: ``new`` and ``old`` (NULL when first seen) structs."""
-    fresh = cut_lineage(earliest_copies(batch).withColumn(BUCKET, bucket_of(["payment_id"], buckets)))
-    touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]  # at most ``buckets`` values
-    cols = [F.col(c) for c in PAYMENT_COLUMNS]
-    if table_exists(spark, landed_path) and touched:
-        landed = spark.read.parquet(landed_path).where(F.col(BUCKET).isin(touched)).select(*cols)
-    else:
-        landed = spark.createDataFrame([], FEED_SCHEMAS["billing_payments"])
-    n, o = fresh.alias("n"), landed.alias("o")
-    joined = n.join(o, F.col("n.payment_id") == F.col("o.payment_id"), "left")
-    better = F.col("o.payment_id").isNull() | (F.col("n.received_at") < F.col("o.received_at"))
-    return joined.where(better).select(
-        F.col("n.payment_id").alias("payment_id"),
-        F.struct(*[F.col(f"n.{c}").alias(c) for c in PAYMENT_COLUMNS]).alias("new"),
-        F.when(F.col("o.payment_id").isNotNull(), F.struct(*[F.col(f"o.{c}").alias(c) for c in PAYMENT_COLUMNS])).alias("old"),
+def changed_copies(payments: DataFrame) -> DataFrame:
+    """Stream of payments whose earliest copy changes: ``new`` and ``old`` (NULL at first) copies.
+
+    The state holds each payment's copies, marked with the time of the batch
+    that brought them. Spark records that time with the batch, so a repeated
+    batch gives the same changes.
+    """
+    marked = payments.withColumn("batch", F.current_timestamp())
+    copies = F.collect_set(F.struct("received_at", "batch", *VALUE_COLUMNS))
+    seen = marked.groupBy("payment_id").agg(copies.alias("copies"), F.max("batch").alias("now"))
+    best = seen.select(
+        "payment_id", "now", F.array_min("copies").alias("best"), F.array_min(F.filter("copies", lambda c: c["batch"] < F.col("now"))).alias("before")
     )
 
+    def payment(source: str) -> Column:
+        return F.struct(*[F.col(c if c == "payment_id" else f"{source}.{c}").alias(c) for c in PAYMENT_COLUMNS])
+
+    changed = best.where(F.col("best.batch") == F.col("now"))
+    return changed.select(payment("best").alias("new"), F.when(F.col("before").isNotNull(), payment("before")).alias("old"))
+
+
+def run_stream(spark: SparkSession, stream: DataFrame, handler: Callable[[DataFrame, int], None], name: str, location: str, once: bool = True):
+    """Start ``handler`` over ``stream`` with progress kept under ``name``; wait when ``once``."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", checkpoint_location(spark, name, location))
+    query = writer.trigger(availableNow=True).start() if once else writer.start()
+    if once:
+        query.awaitTermination()
+    return query
+
 
-def recorded_changes(spark: SparkSession, batch: DataFrame, batch_id: int, landed_path: str) -> DataFrame:
-    """The batch's changes, computed once per batch id and kept beside the landed table."""
-    path = f"{landed_path}_changes/batch={batch_id}"
-    done = str(batch_id)
-    if table_exists(spark, path) and read_marker(spark, path) == done:
-        return spark.read.parquet(path)
-    batch_changes(spark, batch, landed_path).write.mode("overwrite").parquet(path)
-    write_marker(spark, path, done)
-    return spark.read.parquet(path)
-
-
-def land_changes(spark: SparkSession, changes: DataFrame, landed_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Apply changes to the landed table: rewrite buckets of replaced payments, append new ones."""
-    replaced = changes.where(F.col("old").isNotNull()).select("new.*")
-    if replaced.limit(1).count():
-        upsert_keyed(spark, landed_path, replaced, ["payment_id"], _keep_earliest, buckets)
-    added = changes.where(F.col("old").isNull()).select("new.*")
-    if table_exists(spark, landed_path):
-        present = spark.read.parquet(landed_path).select("payment_id")
-        added = added.join(present, "payment_id", "left_anti")  # already appended by an earlier attempt
-    added = cut_lineage(added.withColumn(BUCKET, bucket_of(["payment_id"], buckets)))
-    if added.limit(1).count():  # an empty append would leave a folder without data files
-        added.write.mode("append").partitionBy(BUCKET).parquet(landed_path)
-
-
-def _signed(changes: DataFrame, shape) -> DataFrame:
+def _signed(changes: DataFrame, shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One contribution row per copy: +1 for each new copy, -1 for each replaced one."""
     plus = shape(changes.select("new.*")).withColumn("_sign", F.lit(1))
     minus = shape(changes.where(F.col("old").isNotNull()).select("old.*")).withColumn("_sign", F.lit(-1))
     return plus.unionByName(minus)
 
 
-def _apply_sums(key: list[str], batch_id: int, extra_max: str | None = None):
-    """Combine function adding signed deltas to stored sums, skipping rows that saw this batch."""
-
-    def combine(current: DataFrame, deltas: DataFrame) -> DataFrame:
-        seen = current.where(F.col(APPLIED) >= batch_id)
-        todo = current.where(F.col(APPLIED) < batch_id)
-        fresh = deltas.join(seen.select(*key), key, "left_anti")
-        aggs = [
-            F.sum("payments").cast("long").alias("payments"),
-            F.sum("amount").cast(TOTAL).alias("amount"),
-            F.max(APPLIED).alias(APPLIED),
-        ]
-        if extra_max:
-            aggs.append(F.max(extra_max).alias(extra_max))
-            aggs.append(F.max("_stale").alias("_stale"))
-        merged = todo.unionByName(fresh, allowMissingColumns=True).groupBy(*key).agg(*aggs)
-        return seen.unionByName(merged.select(*seen.columns))
-
-    return combine
+def _sums() -> list[Column]:
+    return [
+        F.sum(F.col("payments") * F.col("_sign")).cast("long").alias("payments"),
+        F.sum(F.col("amount") * F.col("_sign")).cast(TOTAL).alias("amount"),
+    ]
 
 
 # --- landing ---------------------------------------------------------------------------------------
@@ -124,31 +84,22 @@ def _apply_sums(key: list[str], batch_id: int, extra_max: str | None = None):
 LANDED_TABLE = "payments_landed"
 
 
-def landing_batch(landed_path: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        land_changes(spark, recorded_changes(spark, batch, batch_id, landed_path), landed_path)
+def landing_batch(landed: str):
+    def run(changes: DataFrame, batch_id: int) -> None:
+        append_batch(changes.select("new.*"), landed, batch_id + 1)
+        compact(changes.sparkSession, landed, earliest_copies, BATCHES_PER_BASE)
 
     return run
 
 
-def run_stream(spark: SparkSession, stream: DataFrame, handler, name: str, location: str | None, once: bool = True):
-    """Start ``handler`` over ``stream`` with progress kept under ``name``; wait when ``once``."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_location(spark, name, location))
-    query = writer.trigger(availableNow=True).start() if once else writer.start()
-    if once:
-        query.awaitTermination()
-    return query
-
-
 def stream_payments_landing(
     spark: SparkSession, folder: str, location: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Land the payments stream once per payment (earliest copy); return the landed table."""
     location = stream_location(spark, folder, location)
     path = table_path(spark, LANDED_TABLE, location)
-    run_stream(spark, stream_feed(spark, folder, "billing_payments", files_per_batch), landing_batch(path), LANDED_TABLE, location)
-    return read_keyed(spark, path).select(*PAYMENT_COLUMNS)
+    run_stream(spark, changed_copies(stream_feed(spark, folder, "billing_payments", files_per_batch)), landing_batch(path), LANDED_TABLE, location)
+    return read_merged(spark, path, earliest_copies)
 
 
 # --- running totals per customer -------------------------------------------------------------------
@@ -167,34 +118,40 @@ def _totals_shape(copies: DataFrame) -> DataFrame:
     ).where(F.col("customer_email").isNotNull())
 
 
-def totals_batch(landed_path: str, totals_path: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changes = recorded_changes(spark, batch, batch_id, landed_path)
-        land_changes(spark, changes, landed_path)
-        contributions = _signed(changes, _totals_shape)
-        deltas = contributions.groupBy(*TOTALS_KEY).agg(
-            F.sum(F.col("payments") * F.col("_sign")).cast("long").alias("payments"),
-            F.sum(F.col("amount") * F.col("_sign")).cast(TOTAL).alias("amount"),
-            F.max(F.when(F.col("_sign") > 0, F.col("created_at"))).alias("last_payment_at"),
-            F.max(F.col("_sign") < 0).alias("_stale"),  # a removed copy may have held the latest time
-            F.lit(batch_id).cast("long").alias(APPLIED),
+def merged_totals(landed: str) -> Callable[[DataFrame], DataFrame]:
+    """Rule that adds up the batches of the totals table.
+
+    Replacing a copy may take away a customer's latest payment time. Such
+    rows are marked ``stale``, and their time is looked up in the landed payments.
+    """
+
+    def merge(rows: DataFrame) -> DataFrame:
+        summed = rows.groupBy(*TOTALS_KEY).agg(
+            F.sum("payments").alias("payments"), F.sum("amount").cast(TOTAL).alias("amount"), F.max("last_payment_at").alias("last_payment_at"), F.bool_or("stale").alias("stale")
         )
-        upsert_keyed(spark, totals_path, deltas, TOTALS_KEY, _apply_sums(TOTALS_KEY, batch_id, "last_payment_at"))
-        stale = spark.read.parquet(totals_path).where(F.col("_stale")).select(*TOTALS_KEY)
-        if stale.limit(1).count():
-            landed = _totals_shape(read_keyed(spark, landed_path))
-            exact = landed.join(stale, TOTALS_KEY).groupBy(*TOTALS_KEY).agg(F.max("created_at").alias("_exact"))
-
-            def refresh(current: DataFrame, keys: DataFrame) -> DataFrame:
-                fixed = current.join(exact, TOTALS_KEY, "left")
-                return fixed.select(
-                    *[c for c in current.columns if c not in ("last_payment_at", "_stale")],
-                    F.when(F.col("_stale"), F.col("_exact")).otherwise(F.col("last_payment_at")).alias("last_payment_at"),
-                    F.lit(False).alias("_stale"),
-                )
-
-            upsert_keyed(spark, totals_path, stale, TOTALS_KEY, refresh)
+        stale = summed.where("stale").select(*[F.col(c).alias(f"_{c}") for c in TOTALS_KEY])
+        if not stale.isEmpty():
+            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in TOTALS_KEY]
+            copies = _totals_shape(read_merged(rows.sparkSession, landed, earliest_copies)).join(stale, same, "left_semi")
+            exact = copies.groupBy(*[F.col(c).alias(f"_{c}") for c in TOTALS_KEY]).agg(F.max("created_at").alias("_exact"))
+            latest = F.when(F.col("stale"), F.col("_exact")).otherwise(F.col("last_payment_at"))
+            summed = summed.join(exact, same, "left").withColumn("last_payment_at", latest)
+        return summed.where("payments > 0").select(*TOTALS_KEY, "payments", "amount", "last_payment_at", F.lit(False).alias("stale"))
+
+    return merge
+
+
+def totals_batch(landed: str, totals: str):
+    def run(changes: DataFrame, batch_id: int) -> None:
+        changes = changes.persist()
+        deltas = _signed(changes, _totals_shape).groupBy(*TOTALS_KEY).agg(
+            *_sums(), F.max(F.when(F.col("_sign") > 0, F.col("created_at"))).alias("last_payment_at"), F.bool_or(F.col("_sign") < 0).alias("stale")
+        )
+        append_batch(changes.select("new.*"), landed, batch_id + 1)
+        append_batch(deltas, totals, batch_id + 1)
+        changes.unpersist()
+        compact(changes.sparkSession, landed, earliest_copies, BATCHES_PER_BASE)
+        compact(changes.sparkSession, totals, merged_totals(landed), BATCHES_PER_BASE)
 
     return run
 
@@ -204,21 +161,19 @@ def stream_customer_payment_totals(
 ) -> DataFrame:
     """Running distinct-payment count, total and latest payment per customer email and currency."""
     location = stream_location(spark, folder, location)
-    landed = table_path(spark, f"{TOTALS_TABLE}_landed", location)
-    path = table_path(spark, TOTALS_TABLE, location)
-    run_stream(spark, stream_feed(spark, folder, "billing_payments", files_per_batch), totals_batch(landed, path), TOTALS_TABLE, location)
-    return read_keyed(spark, path).where(F.col("payments") > 0).select(
-        "customer_email", "currency", "payments", F.col("amount").alias("total"), "last_payment_at"
-    )
+    landed, path = table_path(spark, f"{TOTALS_TABLE}_landed", location), table_path(spark, TOTALS_TABLE, location)
+    run_stream(spark, changed_copies(stream_feed(spark, folder, "billing_payments", files_per_batch)), totals_batch(landed, path), TOTALS_TABLE, location)
+    return read_merged(spark, path, merged_totals(landed)).select(*TOTALS_KEY, "payments", F.col("amount").alias("total"), "last_payment_at")
 
 
 # --- daily revenue with late payments set aside ----------------------------------------------------
 
 DAILY_TABLE = "daily_revenue"
 DAILY_KEY = ["day", "currency"]
+QUARANTINE_TABLE = "late_payments_quarantine"
 
 
-def is_late(received: F.Column, created: F.Column, hours: int = LATE_HOURS) -> F.Column:
+def is_late(received: Column, created: Column, hours: int = LATE_HOURS) -> Column:
     """Received more than ``hours`` after it was created."""
     return received > created + F.make_interval(hours=F.lit(hours))
 
@@ -232,60 +187,41 @@ def _daily_shape(copies: DataFrame) -> DataFrame:
     )
 
 
-def _quarantine_rows(changes: DataFrame, batch_id: int) -> DataFrame:
-    """Each changed payment's new copy with ``_late``: whether it belongs in the quarantine."""
-    return changes.select(
-        "new.*",
-        is_late(F.col("new.received_at"), F.col("new.created_at")).alias("_late"),
-        F.lit(batch_id).cast("long").alias(APPLIED),
-    )
+def merged_days(rows: DataFrame) -> DataFrame:
+    summed = rows.groupBy(*DAILY_KEY).agg(F.sum("payments").alias("payments"), F.sum("amount").cast(TOTAL).alias("amount"))
+    return summed.where("payments > 0")
 
 
-def _latest_copy(current: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Per payment, the row of the latest batch: a change only ever brings an earlier-received copy."""
-    values = [c for c in PAYMENT_COLUMNS if c != "payment_id"]
-    pick = F.max(F.struct(F.col(APPLIED), *[F.col(c) for c in values], F.col("_late"))).alias("p")
-    return (
-        current.unionByName(fresh)
-        .groupBy("payment_id")
-        .agg(pick)
-        .select("payment_id", *[F.col(f"p.{c}").alias(c) for c in values], F.col("p._late").alias("_late"), F.col(f"p.{APPLIED}").alias(APPLIED))
-    )
+def still_late(rows: DataFrame) -> DataFrame:
+    """Late payments, without those of which a copy in time was received even earlier."""
+    return earliest_copies(rows).where(is_late(F.col("received_at"), F.col("created_at")))
 
 
-def daily_batch(landed_path: str, daily_path: str, quarantine_path: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changes = recorded_changes(spark, batch, batch_id, landed_path)
-        land_changes(spark, changes, landed_path)
-        contributions = _signed(changes, _daily_shape)
-        deltas = contributions.groupBy(*DAILY_KEY).agg(
-            F.sum(F.col("payments") * F.col("_sign")).cast("long").alias("payments"),
-            F.sum(F.col("amount") * F.col("_sign")).cast(TOTAL).alias("amount"),
-            F.lit(batch_id).cast("long").alias(APPLIED),
-        )
-        upsert_keyed(spark, daily_path, deltas, DAILY_KEY, _apply_sums(DAILY_KEY, batch_id))
-        flagged = _quarantine_rows(changes, batch_id)
-        upsert_keyed(spark, quarantine_path, flagged, ["payment_id"], _latest_copy)
+def daily_batch(daily: str, quarantine: str):
+    def run(changes: DataFrame, batch_id: int) -> None:
+        changes = changes.persist()
+        append_batch(_signed(changes, _daily_shape).groupBy(*DAILY_KEY).agg(*_sums()), daily, batch_id + 1)
+        # A copy in time is filed only if it releases a late one.
+        late = [F.coalesce(is_late(F.col(f"{c}.received_at"), F.col(f"{c}.created_at")), F.lit(False)) for c in ("new", "old")]
+        append_batch(changes.where(late[0] | late[1]).select("new.*"), quarantine, batch_id + 1)
+        changes.unpersist()
+        compact(changes.sparkSession, daily, merged_days, BATCHES_PER_BASE)
+        compact(changes.sparkSession, quarantine, still_late, BATCHES_PER_BASE)
 
     return run
 
 
-QUARANTINE_TABLE = "late_payments_quarantine"
-
-
 def stream_daily_revenue(
     spark: SparkSession, folder: str, location: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """On-time payments and revenue per day and currency; late payments go to the quarantine table."""
+    """On-time payments and revenue per day and currency; late payments go to the quarantine table, unchanged."""
     location = stream_location(spark, folder, location)
-    landed = table_path(spark, f"{DAILY_TABLE}_landed", location)
-    path = table_path(spark, DAILY_TABLE, location)
-    quarantine = table_path(spark, QUARANTINE_TABLE, location)
-    run_stream(spark, stream_feed(spark, folder, "billing_payments", files_per_batch), daily_batch(landed, path, quarantine), DAILY_TABLE, location)
-    return read_keyed(spark, path).where(F.col("payments") > 0).select("day", "currency", "payments", F.col("amount").alias("revenue"))
+    path, quarantine = table_path(spark, DAILY_TABLE, location), table_path(spark, QUARANTINE_TABLE, location)
+    run_stream(spark, changed_copies(stream_feed(spark, folder, "billing_payments", files_per_batch)), daily_batch(path, quarantine), DAILY_TABLE, location)
+    compact(spark, quarantine, still_late)
+    return read_merged(spark, path, merged_days).select(*DAILY_KEY, "payments", F.col("amount").alias("revenue"))
 
 
 def late_payments(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The quarantined late payments of the stream over ``folder``, unchanged."""
-    return read_keyed(spark, table_path(spark, QUARANTINE_TABLE, stream_location(spark, folder, location))).where(F.col("_late")).select(*PAYMENT_COLUMNS)
+    return read_merged(spark, table_path(spark, QUARANTINE_TABLE, stream_location(spark, folder, location)), still_late)

@@ -92,6 +92,7 @@ def test_incremental_rollup_equals_full_build(spark, data_dir, scratch, sample):
 
 def test_second_increment_applies_on_top(spark, data_dir, scratch):
     from revmarts.operators import staging
+    from revmarts.sources.changelog import compact, read_merged, start_table
     from revmarts.sources.feeds import read_feed
 
     folder = f"{data_dir}/odd"
@@ -103,10 +104,11 @@ def test_second_increment_applies_on_top(spark, data_dir, scratch):
         raw.where("received_at >= '2024-06-01' AND received_at < '2024-10-01'"),
         raw.where("received_at >= '2024-10-01'"),
     ]
-    customers.build_engagement_table(spark, deals, staging.stg_payments(parts[0]), orders, path)
+    start_table(customers.customers.fct_customer_engagement(deals, staging.stg_payments(parts[0]), orders), path)
     for part in parts[1:]:
-        customers.refresh_engagement(spark, staging.stg_payments(part), path)
-    from revmarts.sources.keyed import read_keyed
-
+        customers.refresh_engagement(staging.stg_payments(part), path)
     full = customers.engagement(spark, folder)
-    assert_same_rows(read_keyed(spark, path).select(*full.columns), [tuple(r) for r in full.collect()])
+    merge = customers.customers.merge_engagement
+    assert_same_rows(read_merged(spark, path, merge), [tuple(r) for r in full.collect()])
+    assert compact(spark, path, merge)
+    assert_same_rows(read_merged(spark, path, merge), [tuple(r) for r in full.collect()])

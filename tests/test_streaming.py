@@ -82,16 +82,47 @@ def test_totals_match_batch_aggregate(spark, data_dir, stream_input, scratch):
     assert_same_rows(got, [tuple(r) for r in _expected_totals(spark, data_dir).collect()])
 
 
-def test_replayed_batch_changes_nothing(spark, data_dir, scratch):
-    raw = read_feed(spark, f"{data_dir}/odd", "billing_payments")
-    first, second = raw.where("received_at < '2024-06-01'"), raw.where("received_at >= '2024-06-01'")
+def _changes(spark, data_dir, sql):
+    """Changes as the stream's state reports them, for payments of one copy each."""
+    copies = _batch_payments(spark, data_dir).select(*spay.PAYMENT_COLUMNS)
+    new = F.struct(*[F.col(c) for c in spay.PAYMENT_COLUMNS])
+    return copies.where(sql).select(new.alias("new"), F.lit(None).cast(copies.schema).alias("old"))
+
+
+def test_batch_stopped_half_way_is_repeated_without_loss(spark, data_dir, scratch):
     landed, totals = f"{scratch}/replay-landed", f"{scratch}/replay-totals"
     handler = spay.totals_batch(landed, totals)
+    first, second = (_changes(spark, data_dir, f"received_at {sign} '2024-06-01'") for sign in ("<", ">="))
     handler(second, 0)
     handler(second, 0)  # the same batch again, as after a crash before its commit
+    first.select("new.*").write.parquet(f"{landed}/{2:020d}-batch-stopped")
+    os.remove(f"{landed}/{2:020d}-batch-stopped/_SUCCESS")  # the next one stopped while it landed payments
+    assert spay.read_merged(spark, landed, spay.earliest_copies).count() == second.count()
     handler(first, 1)
-    got = spark.read.parquet(totals).where("payments > 0").select("customer_email", "currency", "payments", "amount", "last_payment_at")
+    got = spay.read_merged(spark, totals, spay.merged_totals(landed)).drop("stale")
     assert_same_rows(got, [tuple(r) for r in _expected_totals(spark, data_dir).collect()])
+    spay.compact(spark, totals, spay.merged_totals(landed))
+    handler(first, 1)  # repeated even after its rows went into a base
+    got = spay.read_merged(spark, totals, spay.merged_totals(landed)).drop("stale")
+    assert_same_rows(got, [tuple(r) for r in _expected_totals(spark, data_dir).collect()])
+    assert spay.read_merged(spark, landed, spay.earliest_copies).count() == first.count() + second.count()
+
+
+def test_batch_writes_only_its_own_rows(spark, data_dir, scratch):
+    landed = f"{scratch}/own-rows"
+    handler = spay.landing_batch(landed)
+    handler(_changes(spark, data_dir, "received_at < '2024-12-01'"), 0)
+    before = {f for f in os.listdir(landed)}
+    last = _changes(spark, data_dir, "received_at >= '2024-12-01'")
+    handler(last, 1)
+    (added,) = set(os.listdir(landed)) - before
+    assert spark.read.parquet(f"{landed}/{added}").count() == last.count()
+
+
+def test_totals_without_any_email(spark, data_dir, scratch):
+    landed, totals = f"{scratch}/nameless-landed", f"{scratch}/nameless-totals"
+    spay.totals_batch(landed, totals)(_changes(spark, data_dir, "customer_email IS NULL"), 0)
+    assert spay.read_merged(spark, totals, spay.merged_totals(landed)).count() == 0
 
 
 def test_daily_revenue_and_quarantine(spark, data_dir, stream_input, scratch):
@@ -107,7 +138,11 @@ def test_daily_revenue_and_quarantine(spark, data_dir, stream_input, scratch):
     )
     assert_same_rows(got, [tuple(r) for r in want.collect()])
     quarantined = spay.late_payments(spark, stream_input, location)
-    assert_same_rows(quarantined, [tuple(r) for r in copies.where(late).select(*spay.PAYMENT_COLUMNS).collect()])
+    wanted = [tuple(r) for r in copies.where(late).select(*spay.PAYMENT_COLUMNS).collect()]
+    assert_same_rows(quarantined, wanted)
+    stored = f"{location}/{spay.QUARANTINE_TABLE}"
+    base = max(name for name in os.listdir(stored) if "-base-" in name)
+    assert_same_rows(spark.read.parquet(f"{stored}/{base}"), wanted)  # the stored table holds late payments only, unchanged
 
 
 def test_deal_stream_equals_batch_merge(spark, data_dir, stream_input, scratch):
