@@ -12,12 +12,11 @@ shingles are intersected before any pair is compared:
 
 Equal sets are merged first and count as one. Sets that share a rare shingle
 are compared with the least id among them, which settles large groups of near
-copies in one comparison each. Where a shingle still joins sets of different
-groups, what they share with that least set bounds what they can share with
-each other: a pair is compared only if the bound allows it, or if both hold a
-shingle that the least set lacks. So a large group of copies isn't compared
-with every text that merely resembles it. Texts are compared exactly, by the
-hashes of all their shingles.
+copies in one comparison each. The comparison also tells how a set differs from
+that least one. Sets of different groups can only be similar if they share
+enough of these differences, so a third filter works on them alone: a large
+group of copies isn't compared with every text that merely resembles it. Texts
+are compared exactly, by the hashes of all their shingles.
 
 A shingle is ``WIDTH`` words, without regard to A-Z case; a shorter text is one
 shingle; a text without words is similar to nothing. Ids must be distinct.
@@ -185,7 +184,7 @@ def _similar_size(a, b):
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b), compared by all shingles: how many they share, whether they are similar, and 32 bits of each shingle that only a has."""
+    """The pairs (a, b), compared by all shingles: how many they share, whether they are similar, and 32 bits of each shingle that only one has."""
 
     def hashed(column, width: int = WIDTH) -> list[np.ndarray]:
         sets = []
@@ -202,39 +201,51 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 _, once, which = np.unique(b, return_index=True, return_inverse=True)
                 left, right = hashed(batch.column(2)), hashed(batch.column(3).take(pa.array(once)))
                 alone = [np.setdiff1d(x, right[k], assume_unique=True) for x, k in zip(left, which, strict=True)]
-                beyond = pa.array([x.astype(np.uint32).view(np.int32) for x in alone], pa.list_(pa.int32()))
+                missing = [np.setdiff1d(right[k], x, assume_unique=True) for x, k in zip(left, which, strict=True)]
+                marked = [np.concatenate([x.astype(np.uint32) | np.uint32(1), y.astype(np.uint32) & ~np.uint32(1)]) for x, y in zip(alone, missing, strict=True)]
+                differs = pa.array([x.view(np.int32) for x in marked], pa.list_(pa.int32()))
                 common = np.array([len(x) - len(y) for x, y in zip(left, alone, strict=True)], np.int64)
                 union = np.array([len(y) + len(right[k]) for y, k in zip(alone, which, strict=True)], np.int64)
                 columns = [pa.array(c) for c in (a, b, common, common * OF >= union * SHARED)]
-                yield pa.RecordBatch.from_arrays([*columns, beyond], ["a", "b", "common", "similar", "beyond"])
+                yield pa.RecordBatch.from_arrays([*columns, differs], ["a", "b", "common", "similar", "differs"])
 
     first = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = first.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, common long, similar boolean, beyond array<int>")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, common long, similar boolean, differs array<int>")
 
 
 def _open_pairs(open_sets: DataFrame, compared: DataFrame) -> DataFrame:
     """Pairs (a, b) of different groups that share a rare shingle and may be similar.
 
-    ``open_sets`` has (token, doc_id, n, group, head_id), ``compared`` the sets'
-    comparisons with their heads. Two sets share no more within the head than
-    either shares with it; sets similar beyond that share a shingle outside it.
+    ``open_sets`` has (doc_id, n, group, head_id, head_n), ``compared`` the
+    sets' comparisons with their heads. What two sets share follows from what
+    each shares with the head, and from the differences to the head that both
+    have. At least one of the two isn't similar to the head, so they need a
+    certain number of such differences in common: a set needs many to match one
+    that isn't similar to the head, fewer to match one that is. Random changes
+    are found in one set only. A set with too few others leaves, and the rest
+    must share one of their rarest.
     """
+    all_of = SHARED + OF  # similar: all_of * shared >= SHARED * (n_a + n_b)
     to_head = compared.withColumnsRenamed({"a": "doc_id", "b": "head_id"})
-    common = F.when(F.col("doc_id") == F.col("head_id"), F.col("n")).otherwise(F.col("common"))
-    inside = open_sets.join(to_head.drop("beyond"), ["doc_id", "head_id"], "left").withColumn("common", common)
-    outside = open_sets.drop("token").distinct().join(to_head, ["doc_id", "head_id"]).withColumn("shingle", F.explode("beyond")).drop("beyond")
-    a, b = F.col("a.common"), F.col("b.common")
-    most = F.when(a.isNotNull() & b.isNotNull(), F.least(a, b))
-    possible = F.coalesce(most * OF >= (F.col("a.n") + F.col("b.n") - most) * SHARED, F.lit(True))
+    surplus = all_of * F.col("common") - SHARED * F.col("n")
+    many, few = F.ceil((OF * F.col("head_n") - surplus + 1) / all_of).cast("int"), F.ceil((SHARED * F.col("head_n") - surplus) / all_of).cast("int")
+    needs = open_sets.join(to_head, ["doc_id", "head_id"]).withColumns({"many": many, "few": few})
+    sets = needs.select("head_id", F.struct("doc_id", "group", "n", "similar", "many", "few").alias("set"), F.explode("differs").alias("item"))
+    spread = sets.groupBy("head_id", "item").agg(F.count("*").alias("sets"), F.min("set.group").alias("x"), F.max("set.group").alias("y"))
+    useful = sets.join(spread.where("x < y").select("head_id", "item", "sets"), ["head_id", "item"])
+    ranked = cut_lineage(useful.groupBy("head_id", "set").agg(F.sort_array(F.collect_list(F.struct("sets", "item"))).alias("items")).where(F.size("items") >= F.least("set.many", "set.few")))
 
-    def meet(sets: DataFrame, keys: list[str], also) -> DataFrame:
-        equal = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys]
-        apart = (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.group") != F.col("b.group"))
-        pairs = sets.alias("a").join(sets.alias("b"), [*equal, apart, _similar_size(F.col("a.n"), F.col("b.n")), also])
-        return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+    def rarest(need: str, name: str, similar: bool) -> DataFrame:
+        first = F.slice("items.item", F.lit(1), F.greatest(F.size("items") - F.col(f"set.{need}") + 1, F.lit(0)))
+        return ranked.where(F.col("set.similar") == similar).select("head_id", F.explode(F.array_distinct(first)).alias("item"), F.col("set").alias(name))
 
-    return meet(inside, ["token"], possible).unionByName(meet(outside, ["head_id", "shingle"], F.lit(True))).distinct()
+    def meet(a: DataFrame, b: DataFrame) -> DataFrame:
+        apart = (F.col("a.group") != F.col("b.group")) & _similar_size(F.col("a.n"), F.col("b.n"))
+        return a.join(b, ["head_id", "item"]).where(apart).select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"))
+
+    unlike = meet(rarest("many", "a", False), rarest("many", "b", False))
+    return unlike.unionByName(meet(rarest("many", "a", True), rarest("few", "b", False))).distinct()
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -253,14 +264,14 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     heads = rare.groupBy("token").agg(F.min(F.struct("doc_id", "n")).alias("head"), F.max("doc_id").alias("last")).where("head.doc_id < last")
     rare = cut_lineage(rare.join(heads, "token").select("token", "doc_id", "n", "head"))
     texts = cut_lineage(docs.join(rare.select("doc_id").distinct(), "doc_id", "left_semi"))
-    near = rare.where((F.col("doc_id") != F.col("head.doc_id")) & _similar_size(F.col("n"), F.col("head.n")))
+    near = rare.where(F.col("doc_id") != F.col("head.doc_id"))
     compared = cut_lineage(_verified(near.select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b")).distinct(), texts))
     links = compared.where("similar").select("a", "b")
 
     groups = connected_components(links)
     placed = rare.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
     split = placed.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("token")
-    open_sets = cut_lineage(placed.join(split, "token").select("token", "doc_id", "n", "group", F.col("head.doc_id").alias("head_id")))
+    open_sets = placed.join(split, "token").select("doc_id", "n", "group", F.col("head.doc_id").alias("head_id"), F.col("head.n").alias("head_n")).distinct()
     late = _verified(_open_pairs(open_sets, compared), texts).where("similar").select("a", "b")
 
     joined = connected_components(links.unionByName(late)).withColumnRenamed("node", "same")
