@@ -2,7 +2,8 @@
 
 Each stage is a function of (spark, docs, folder). It works on all documents
 its predecessor kept and returns them with the same columns; the last one
-returns token sequences. ``run`` writes every stage's result as Parquet under
+returns token sequences. Documents without an id pass all filters that compare
+documents. ``run`` writes every stage's result as Parquet under
 the session's checkpoint folder and reads it back, so a lost executor never
 costs more than one stage.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmarts.llm import decontamination, lines, packing, quality, similarity
@@ -25,22 +26,39 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut lines that many documents repeat; each stays in one of them."""
-    cut = lines.dedupe_lines(docs).select("doc_id", F.col("text").alias("kept_text"))
-    joined = docs.drop("text", "n_chars").join(cut, "doc_id")
-    return joined.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}).select(docs.columns)
+    """Cut lines that many documents repeat; each stays in one of them.
+
+    Documents that share their id can't be told apart and keep all lines.
+    """
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    cut = lines.without_lines(docs, lines.keep_bitmaps(docs).join(repeated, "doc_id", "left_anti"))
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of similar ones."""
-    first = similarity.similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    others = similarity.similar_documents(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = decontamination.find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain a benchmark item.
+
+    An item of fewer words than a shingle, such as a lone "yes", is no sign of
+    a leak inside a text: it counts only if it is the whole document.
+    """
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    width = decontamination.WIDTH
+
+    def few_words() -> Column:
+        """The words of a text of fewer than ``width``, in lower case; NULL for others."""
+        words = F.split(F.lower(F.regexp_replace("text", "^[ \\t-\\r]+|[ \\t-\\r]+$", "")), "[ \\t-\\r]+", width)
+        return F.when((F.size(words) < width) & (words[0] != ""), words)
+
+    marked = items.select("item_id", "text", few_words().alias("words"))
+    leaks = decontamination.find_contamination(docs, marked.where("words is null").drop("words")).select("doc_id")
+    short = docs.select("doc_id", few_words().alias("words")).join(marked.select("words"), "words", "left_semi").select("doc_id")
+    return docs.join(leaks.unionByName(short), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

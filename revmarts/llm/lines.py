@@ -164,3 +164,21 @@ def dedupe_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     maps = keep_bitmaps(docs, doc_id, text, min_chars, min_docs)
     texts = id_and_text(docs, doc_id, text)
     return texts.join(maps, "doc_id", "left").mapInArrow(apply, "doc_id long, text string, n_lines long, n_dropped long, kept_sha256 string")
+
+
+def without_lines(docs: DataFrame, maps: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs``, in their own columns, with the lines cut that ``maps`` (see :func:`keep_bitmaps`) names.
+
+    Documents without a map stay as they are, a null text included.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index(text)
+            texts = [t.as_py() if k is None else kept_text(t.as_py(), k)[0] for t, k in zip(batch.column(at), batch.column(batch.num_columns - 1).to_pylist(), strict=True)]
+            columns = batch.columns[:-1]
+            columns[at] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+
+    joined = docs.join(maps.select(F.col("doc_id").alias("_cut_id"), F.col("keep").alias("_cut_lines")), docs[doc_id] == F.col("_cut_id"), "left")
+    return joined.select(*[docs[c] for c in docs.columns], "_cut_lines").mapInArrow(cut, docs.schema)
