@@ -9,7 +9,8 @@ the last sequence can be short. Two passes:
    into global offsets. A document that crosses a window boundary gives one
    piece per window.
 
-A null text is an empty one: only the end-of-document id.
+A null text is an empty one: only the end-of-document id. Repeated rows and rows
+without an id are packed like all others.
 """
 
 from __future__ import annotations
@@ -17,50 +18,61 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revmarts.llm.expressions import id_and_text
 from revmarts.sources.storage import ensure_checkpoint_dir
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-CACHED_CHUNKS = 1 << 19
+REMEMBERED_WORDS = 1 << 19
 
 
 class ChunkedEncoder:
-    """Token ids of texts, from a byte-level BPE tokenizer and a bounded memory of frequent words.
+    """Token ids of texts as bytes, from a byte-level BPE tokenizer and a bounded memory of frequent words.
 
     Such a tokenizer starts a new token at every single space that follows a
-    non-blank, so a text is cut there and each distinct chunk is encoded once.
-    Texts with other blanks around a space are encoded whole.
+    non-blank, so a text is cut there and each distinct word is encoded once.
+    Texts with other blanks around a space are encoded whole. When half the
+    memory is full, words not met since it was last half full are forgotten.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._known: dict[str, np.ndarray] = {}
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        cut: list[list[str] | None] = []
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        if len(self._known) > REMEMBERED_WORDS // 2:
+            self._older, self._known = self._known, {}
+        known, older = self._known, self._older
+        heads, rests = [], []
         for text in texts:
-            chunks = text.split(" ")
-            chunks[1:] = [" " + c for c in chunks[1:]]
-            cut.append(None if " " in chunks[1:] or text[:1].isspace() else chunks)
-        if len(self._known) > CACHED_CHUNKS:
-            self._known.clear()
-        known = self._known
-        new = list({c for chunks in cut if chunks for c in chunks if c not in known})
-        known.update(zip(new, self._encode(new), strict=True))
-        whole = iter(self._encode([t for t, chunks in zip(texts, cut, strict=True) if chunks is None]))
-        return [next(whole) if chunks is None else np.concatenate([known[c] for c in chunks]) for chunks in cut]
+            head, *rest = text.split(" ")
+            whole = "" in rest or text[:1].isspace()
+            heads.append(text if whole else head)
+            rests.append([] if whole else rest)
+        new = set().union(*rests).difference(known)
+        known.update((w, older[w]) for w in new.intersection(older))
+        new = list(new.difference(older))
+        known.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
+        return [head + b"".join(map(known.__getitem__, rest)) for head, rest in zip(self._encode(heads), rests, strict=True)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> ChunkedEncoder:
+    """The Python worker's encoder: later tasks find the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return ChunkedEncoder(tokenizer_file)
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text", end_id: int = END_ID) -> DataFrame:
@@ -69,20 +81,19 @@ def tokenized(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, task, before = ChunkedEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], dtype="<u4")
+        encoder, task, before = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
-                ids = [np.concatenate([x, end]) for x in encoder([t or "" for t in part.column(1).to_pylist()])]
-                sizes = np.array([len(x) for x in ids], np.int64)
+                ids = [x + end for x in encoder([t or "" for t in part.column(1).to_pylist()])]
+                sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 starts = before + np.cumsum(sizes) - sizes
                 before += int(sizes.sum())
-                columns = [part.column(0), pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(sizes), pa.array([task] * len(ids), pa.int64()), pa.array(starts)]
+                columns = [part.column(0), pa.array(ids, pa.binary()), pa.array(sizes), pa.array([task] * len(ids), pa.int64()), pa.array(starts)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "tokens", "task", "before"])
 
-    rows = id_and_text(docs, doc_id, text)
+    rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
     return rows.mapInArrow(encode, "doc_id long, ids binary, tokens long, task long, before long")
 
 
@@ -97,16 +108,14 @@ def pack(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str
     bases = totals.select("task", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))  # one row per task of the first pass
     placed = stored.join(F.broadcast(bases), "task").withColumn("at", F.col("base") + F.col("before"))
     first, last = F.expr(f"at div {length}"), F.expr(f"(at + tokens - 1) div {length}")
-    pieces = placed.withColumn("sequence_id", F.explode(F.sequence(first, last)))
-    start = F.greatest(F.col("sequence_id") * length - F.col("at"), F.lit(0))
-    end = F.least((F.col("sequence_id") + 1) * length - F.col("at"), F.col("tokens"))
-    pieces = pieces.withColumns({"start": start, "length": end - start})
-    return pieces.select(
-        "doc_id",
-        "start",
-        "length",
-        F.col("tokens").alias("doc_tokens"),
-        "sequence_id",
-        (F.col("at") + F.col("start") - F.col("sequence_id") * length).alias("offset"),
-        F.substring("ids", F.col("start").cast("int") * 4 + 1, F.col("length").cast("int") * 4).alias("ids"),
-    )
+    at = F.col("at")
+
+    def piece(sequence: Column) -> Column:
+        start = F.greatest(sequence * length - at, F.lit(0))
+        size = F.least((sequence + 1) * length - at, F.col("tokens")) - start
+        ids = F.substring("ids", start.cast("int") * 4 + 1, size.cast("int") * 4)
+        parts = {"start": start, "length": size, "doc_tokens": F.col("tokens"), "sequence_id": sequence, "offset": at + start - sequence * length, "ids": ids}
+        return F.struct(*[value.alias(name) for name, value in parts.items()])
+
+    # Cut before the rows are multiplied: a long document's ids are copied once, not once per piece.
+    return placed.select("doc_id", F.inline(F.transform(F.sequence(first, last), piece)))
