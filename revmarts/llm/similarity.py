@@ -24,6 +24,7 @@ shingle; a text without words is similar to nothing. Ids must be distinct.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from revmarts.llm.expressions import id_and_text
 from revmarts.llm.text_arrays import mixed, shingle_sets, text_blocks
 from revmarts.operators.graph import connected_components
-from revmarts.sources.storage import cut_lineage
+from revmarts.sources.storage import cut_lineage, ensure_checkpoint_dir
 
 WIDTH = 5
 #: Similarity as a fraction: 3/4 of the union must be shared.
@@ -179,6 +180,13 @@ def _rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(ids, pa.int64()), pa.array(counts, pa.int64())], ["token", "doc_id", "n"])
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, written once to the shared checkpoint folder; compressed, unlike a checkpoint."""
+    path = f"{ensure_checkpoint_dir(rows.sparkSession)}/sets-{uuid.uuid4().hex}"
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _similar_size(a, b):
     return (a * OF >= b * SHARED) & (b * OF >= a * SHARED)
 
@@ -230,11 +238,13 @@ def _open_pairs(open_sets: DataFrame, compared: DataFrame) -> DataFrame:
     to_head = compared.withColumnsRenamed({"a": "doc_id", "b": "head_id"})
     surplus = all_of * F.col("common") - SHARED * F.col("n")
     many, few = F.ceil((OF * F.col("head_n") - surplus + 1) / all_of).cast("int"), F.ceil((SHARED * F.col("head_n") - surplus) / all_of).cast("int")
-    needs = open_sets.join(to_head, ["doc_id", "head_id"]).withColumns({"many": many, "few": few})
-    sets = needs.select("head_id", F.struct("doc_id", "group", "n", "similar", "many", "few").alias("set"), F.explode("differs").alias("item"))
-    spread = sets.groupBy("head_id", "item").agg(F.count("*").alias("sets"), F.min("set.group").alias("x"), F.max("set.group").alias("y"))
-    useful = sets.join(spread.where("x < y").select("head_id", "item", "sets"), ["head_id", "item"])
-    ranked = cut_lineage(useful.groupBy("head_id", "set").agg(F.sort_array(F.collect_list(F.struct("sets", "item"))).alias("items")).where(F.size("items") >= F.least("set.many", "set.few")))
+    sets = open_sets.join(to_head, ["doc_id", "head_id"]).withColumns({"many": many, "few": few})
+    items = sets.select("head_id", "doc_id", "group", F.explode("differs").alias("item"))
+    spread = items.groupBy("head_id", "item").agg(F.count("*").alias("sets"), F.min("group").alias("x"), F.max("group").alias("y"))
+    useful = items.join(spread.where("x < y").select("head_id", "item", "sets"), ["head_id", "item"])
+    listed = useful.groupBy("head_id", "doc_id").agg(F.sort_array(F.collect_list(F.struct("sets", "item"))).alias("items"))
+    known = sets.select("head_id", "doc_id", F.struct("doc_id", "group", "n", "similar", "many", "few").alias("set"))
+    ranked = _stored(listed.join(known, ["head_id", "doc_id"]).where(F.size("items") >= F.least("set.many", "set.few")).select("head_id", "set", "items"))
 
     def rarest(need: str, name: str, similar: bool) -> DataFrame:
         first = F.slice("items.item", F.lit(1), F.greatest(F.size("items") - F.col(f"set.{need}") + 1, F.lit(0)))
@@ -263,9 +273,9 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     heads = rare.groupBy("token").agg(F.min(F.struct("doc_id", "n")).alias("head"), F.max("doc_id").alias("last")).where("head.doc_id < last")
     rare = cut_lineage(rare.join(heads, "token").select("token", "doc_id", "n", "head"))
-    texts = cut_lineage(docs.join(rare.select("doc_id").distinct(), "doc_id", "left_semi"))
+    texts = _stored(docs.join(rare.select("doc_id").distinct(), "doc_id", "left_semi"))
     near = rare.where(F.col("doc_id") != F.col("head.doc_id"))
-    compared = cut_lineage(_verified(near.select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b")).distinct(), texts))
+    compared = _stored(_verified(near.select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b")).distinct(), texts))
     links = compared.where("similar").select("a", "b")
 
     groups = connected_components(links)
