@@ -40,6 +40,8 @@ MOST_IN_TASK, MOST_IN_STRETCH = 5_000, 8
 SORTED_STRINGS = 2_000
 #: Windows in one stretch at most, and in one block of windows with a common core.
 STRETCH, BLOCK = 256, 16
+#: Bytes of texts that are cut into stretches at a time.
+PART_BYTES = 1 << 18
 STRETCH_COLUMNS = "anchor long, body long, size int, places int, doc_id long, start long"
 
 
@@ -58,6 +60,20 @@ def _ragged(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes), owner
 
 
+def _parts(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray]]:
+    """Blocks of texts, and long texts in parts that overlap, so that every window lies in exactly one part.
+
+    Yields first row, end row, where the part starts in its text, bytes and offsets.
+    """
+    for first, end, data, offsets in text_blocks(batch, "text", PART_BYTES):
+        if len(data) <= PART_BYTES:
+            yield first, end, 0, data, offsets
+            continue
+        for skipped in range(0, len(data) - width + 1, PART_BYTES):
+            part = data[skipped : skipped + PART_BYTES + width - 1]
+            yield first, end, skipped, part, np.array([0, len(part)])
+
+
 def stretches(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> DataFrame:
     """Stretches of windows with a common anchor: hash of the anchor and of all their bytes, number of windows, place.
 
@@ -68,7 +84,7 @@ def stretches(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> Data
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, end, data, offsets in text_blocks(batch, "text"):
+            for first, end, skipped, data, offsets in _parts(batch, width):
                 if len(data) < width:
                     continue
                 prefix = PrefixHash(data)
@@ -90,14 +106,14 @@ def stretches(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> Data
                 begin = starts[owner] + number * STRETCH
                 count = np.minimum(STRETCH, lengths[owner] - number * STRETCH)
                 value = least[begin]
-                slot = (grams >> np.uint64(42)).astype(np.int64)
-                doubtful = np.flatnonzero(np.bincount(slot, minlength=1 << 22)[(value >> np.uint64(42)).astype(np.int64)] > 1)
+                slot = (grams >> np.uint64(44)).astype(np.int64)
+                doubtful = np.flatnonzero(np.bincount(slot, minlength=1 << 20)[(value >> np.uint64(44)).astype(np.int64)] > 1)
                 places = np.ones(len(begin), np.int32)
                 at, which = _ragged(begin[doubtful], count[doubtful] + reach - 1)
                 places[doubtful] = np.bincount(which, grams[at] == value[doubtful][which], minlength=len(doubtful))
                 text = np.searchsorted(offsets, begin, side="right") - 1
                 body = mixed(prefix(begin, begin + count - 1 + width))
-                columns = [value.view(np.int64), body.view(np.int64), count.astype(np.int32), places, ids[first:end][text], begin - offsets[text]]
+                columns = [value.view(np.int64), body.view(np.int64), count.astype(np.int32), places, ids[first:end][text], begin - offsets[text] + skipped]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "body", "size", "places", "doc_id", "start"])
 
     return docs.mapInArrow(cut, STRETCH_COLUMNS)

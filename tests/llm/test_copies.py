@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from revmarts.llm import lines, similarity, substrings
@@ -40,6 +41,17 @@ def test_repeated_strings(docs, corpus, monkeypatch, most_in_task):
         assert (bytes(rows[i]["kept"]), rows[i]["n_removed"], rows[i]["n_spans"]) == (kept, sum(gone), spans), i
 
 
+def test_long_texts_are_cut_into_overlapping_parts(monkeypatch):
+    monkeypatch.setattr(substrings, "PART_BYTES", 50)
+    texts = ["short", None, "".join(chr(97 + i * i % 26) for i in range(333)), "", "x" * 61]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(5)), "text": pa.array(texts, pa.string())})
+    windows = []
+    for first, end, skipped, data, offsets in substrings._parts(batch, 12):
+        for row, a, b in zip(range(first, end), offsets[:-1], offsets[1:], strict=True):
+            windows += [(row, skipped + i - a, bytes(data[i : i + 12])) for i in range(a, b - 11)]
+    assert windows == [(row, i, t[i : i + 12].encode()) for row, t in enumerate(texts) if t for i in range(len(t) - 11)]
+
+
 def test_repeated_lines(docs, corpus):
     def key(line: str) -> str:
         return line.strip(BLANKS).translate(ASCII_LOWER)
