@@ -29,9 +29,10 @@ SAMPLE_DOCS = 40_000
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 BLOCK_CHARS = 1 << 21
-#: Longer words are read as several: every character still counts.
-LONGEST_WORD = 24
-LONGEST_PIECE = 12
+#: Characters of words that are looked up together.
+PART_CHARS = 1 << 17
+#: Forward values are brought back to 1 every so many characters, so that words of any length stay in range.
+RESCALED_EVERY = 8
 #: Probability of a character that no piece of a language covers.
 UNKNOWN = 1e-7
 _SLOTS = 1 << 21
@@ -43,6 +44,7 @@ class PieceModel:
     """Languages, the vocabulary's pieces as hashes in an open table, and log-free probabilities per piece."""
 
     languages: list[str]
+    longest: int
     slots: np.ndarray
     hashes: np.ndarray
     probabilities: np.ndarray
@@ -54,15 +56,12 @@ def vocabulary(model_file: str) -> list[str]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = {model.id_to_piece(i).replace("▁", " ").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if LETTERS.fullmatch(p.strip()) and len(p) <= LONGEST_PIECE and " " not in p[1:])
+    return sorted(p for p in pieces if p.strip().isalpha() and " " not in p[1:])
 
 
-def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of the words, a leading space added, in a matrix padded with zeros; and their lengths."""
-    spaced = np.array([" " + w for w in words])
-    width = spaced.dtype.itemsize // 4
-    codes = spaced.view(np.uint32).reshape(len(words), width).astype(np.uint64)
-    return codes, (codes != 0).sum(axis=1)
+def _codes(words: list[str]) -> np.ndarray:
+    """Code points of words of equal length, a leading space added: one row per word."""
+    return np.array([" " + w for w in words]).view(np.uint32).reshape(len(words), -1).astype(np.uint64)
 
 
 def _extended(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -92,7 +91,7 @@ def build_model(pieces: list[str], counts: dict[str, np.ndarray]) -> PieceModel:
         while slots[at] >= 0:
             at = (at + 1) % _SLOTS
         slots[at] = n
-    return PieceModel(languages, slots, np.append(hashes, 0), table / table.sum(axis=0))
+    return PieceModel(languages, max(map(len, pieces), default=0), slots, np.append(hashes, 0), table / table.sum(axis=0))
 
 
 def _lookup(model: PieceModel, hashes: np.ndarray) -> np.ndarray:
@@ -107,34 +106,57 @@ def _lookup(model: PieceModel, hashes: np.ndarray) -> np.ndarray:
     return piece
 
 
-def word_likelihoods(model: PieceModel, words: list[str]) -> np.ndarray:
-    """Log probability of each word in each language, summed over all segmentations."""
-    out = np.zeros((len(words), len(model.languages)))
+def _by_length(words: list[str]) -> Iterator[np.ndarray]:
+    """Numbers of words of equal length, in parts of bounded size; a very long word is a part of its own."""
     lengths = np.array([len(w) for w in words])
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
-        codes, _ = _codes([words[i] for i in rows])
+        step = max(1, PART_CHARS // (int(length) + 1))
+        for first in range(0, len(rows), step):
+            yield rows[first : first + step]
+
+
+def _pieces_in(model: PieceModel, codes: np.ndarray) -> list[np.ndarray]:
+    """For each piece length from 1: the number of the piece that starts at each character, or -1."""
+    hashes = np.zeros(codes.shape, np.uint64)
+    found = []
+    for length in range(1, min(model.longest, codes.shape[1]) + 1):
+        hashes = _extended(hashes[:, : codes.shape[1] - length + 1], codes[:, length - 1 :])
+        found.append(_lookup(model, hashes.ravel()).reshape(hashes.shape))
+    return found
+
+
+def word_likelihoods(model: PieceModel, words: list[str]) -> np.ndarray:
+    """Log probability of each word in each language, summed over all segmentations."""
+    out = np.zeros((len(words), len(model.languages)))
+    for rows in _by_length(words):
+        codes = _codes([words[i] for i in rows])
         size = codes.shape[1]
+        ending: list[list[tuple[int, np.ndarray]]] = [[] for _ in range(size + 1)]
+        for length, pieces in enumerate(_pieces_in(model, codes), start=1):
+            for start in np.flatnonzero((pieces >= 0).any(axis=0)):
+                ending[start + length].append((start, pieces[:, start]))
         forward = np.zeros((size + 1, len(rows), len(model.languages)))
         forward[0] = 1.0
-        for start in range(size):
-            hashes = np.zeros(len(rows), np.uint64)
-            forward[start + 1] += forward[start] * UNKNOWN
-            for end in range(start + 1, min(size, start + LONGEST_PIECE) + 1):
-                hashes = _extended(hashes, codes[:, end - 1])
-                piece = _lookup(model, hashes)
-                found = np.flatnonzero(piece >= 0)
-                if len(found):
-                    forward[end, found] += forward[start, found] * model.probabilities[piece[found]]
-        out[rows] = np.log(forward[size])
+        for end in range(1, size + 1):
+            forward[end] = forward[end - 1] * UNKNOWN
+            for start, pieces in ending[end]:
+                found = np.flatnonzero(pieces >= 0)
+                forward[end, found] += forward[start, found] * model.probabilities[pieces[found]]
+            if end % RESCALED_EVERY == 0:
+                scale = forward[end].copy()
+                out[rows] += np.log(scale)
+                forward[max(0, end - model.longest) : end + 1] /= scale
+        out[rows] += np.log(forward[size])
     return out
 
 
 def words_of(text: str) -> list[str]:
+    """Runs of letters in lower case. Numbers such as a half or a raised two are no letters."""
     words = LETTERS.findall(text.lower())
-    if any(len(w) > LONGEST_WORD for w in words):
-        words = [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
-    return words
+    if all(map(str.isalpha, words)):
+        return words
+    return [part for w in words for part in "".join(c if c.isalpha() else " " for c in w).split()]
 
 
 def learn_pieces(docs: DataFrame, pieces: list[str], lang: str = "lang", text: str = "text", sample: int = SAMPLE_DOCS) -> PieceModel:
@@ -156,19 +178,12 @@ def learn_pieces(docs: DataFrame, pieces: list[str], lang: str = "lang", text: s
                 words.setdefault(lang_, Counter()).update(words_of(t))
         for lang_, counter in words.items():
             totals = np.zeros(len(pieces))
-            by_length: dict[int, list[str]] = {}
-            for w in counter:
-                by_length.setdefault(len(w), []).append(w)
-            for same in by_length.values():
-                codes, _ = _codes(same)
-                often = np.array([counter[w] for w in same], float)
-                for start in range(codes.shape[1]):
-                    hashes = np.zeros(len(same), np.uint64)
-                    for end in range(start + 1, min(codes.shape[1], start + LONGEST_PIECE) + 1):
-                        hashes = _extended(hashes, codes[:, end - 1])
-                        piece = _lookup(empty, hashes)
-                        found = piece >= 0
-                        totals += np.bincount(piece[found], often[found] * (end - start), minlength=len(pieces))
+            distinct = list(counter)
+            for rows in _by_length(distinct):
+                often = np.array([counter[distinct[i]] for i in rows], float)
+                for length, piece in enumerate(_pieces_in(empty, _codes([distinct[i] for i in rows])), start=1):
+                    row, start = np.nonzero(piece >= 0)
+                    totals += np.bincount(piece[row, start], often[row] * length, minlength=len(pieces))
             used = np.flatnonzero(totals)
             columns = [pa.array([lang_] * len(used), pa.string()), pa.array(used), pa.array(totals[used])]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "piece", "weight"])

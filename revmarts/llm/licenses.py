@@ -12,6 +12,8 @@ Null and empty texts match nothing. Repeated rows are each reported.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ EQUIVALENTS = (("licence", "license"), ("copyrightowner", "copyrightholder"), ("
 #: Control characters, blanks and punctuation; letters of every script stay.
 NOT_IN_WORDS = r"[\x00-/:-@\[-`{-\u00A9\u00AB-\u00B4\u00B6-\u00B9\u00BB-\u00BF\u2000-\u206F]++"
 
+#: The same without the line feed, to reduce all lines of a text at once.
+NOT_IN_LINES = NOT_IN_WORDS.replace(r"\x00-/", r"\x00-\x09\x0B-/")
+
 #: A line that states who holds the copyright: a sign, year, placeholder or name follows. Other lines that begin with
 #: "copyright" or "(c)" are licence text that was wrapped there, or an item of a list.
 COPYRIGHT_LINE = (
@@ -104,9 +109,9 @@ ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEAL
 )
 
 
-def canonical(text: Column) -> Column:
+def canonical(text: Column, dropped: str = NOT_IN_WORDS) -> Column:
     """Letters and digits of a text in lower case, with equivalent spellings made alike."""
-    form = F.regexp_replace(F.lower(text), NOT_IN_WORDS, "")
+    form = F.regexp_replace(F.lower(text), dropped, "")
     for spelling, usual in EQUIVALENTS:
         form = F.replace(form, F.lit(spelling), F.lit(usual))
     return form
@@ -118,10 +123,11 @@ def without_copyright_lines(text: Column) -> Column:
     return F.when(marked, F.array_join(lines, "\n")).otherwise(text)
 
 
-def digest(text: Column) -> Column:
-    """SHA-256 of the canonical form; null where nothing is left."""
-    form = canonical(text)
-    return F.when(form != "", F.sha2(form, 256))
+def _canonical_length(notice: str) -> int:
+    form = re.sub(NOT_IN_WORDS, "", notice.lower())
+    for spelling, usual in EQUIVALENTS:
+        form = form.replace(spelling, usual)
+    return len(form)
 
 
 def text_digest(text: Column) -> Column:
@@ -147,14 +153,15 @@ def known_digests(spark: SparkSession, known=KNOWN_TEXTS) -> DataFrame:
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", known=KNOWN_TEXTS) -> DataFrame:
     """One row per document and licence found: where ('text' or 'line') and how many times."""
     body = docs[text]
-    notices = [len(v) for _, v in known if "\n" not in v] or [0]
-    lines = F.filter(F.split(body, "\n"), lambda line: F.length(line).between(min(notices) // 2, max(notices) * 2))
+    # Only forms as long as a known notice's can have its digest, however much punctuation stands around them.
+    sizes = {_canonical_length(v) for _, v in known if "\n" not in v} - {0}
+    lines = F.filter(F.split(canonical(body, NOT_IN_LINES), "\n"), lambda line: F.length(line).isin(sizes))
     units = docs.select(
         docs[doc_id].alias("doc_id"),
         F.explode(
             F.concat(
                 F.array(F.struct(F.lit("text").alias("scope"), text_digest(body).alias("digest"))),
-                F.transform(lines, lambda line: F.struct(F.lit("line").alias("scope"), digest(line).alias("digest"))),
+                F.transform(lines, lambda line: F.struct(F.lit("line").alias("scope"), F.sha2(line, 256).alias("digest"))),
             )
         ).alias("unit"),
     ).select("doc_id", "unit.scope", "unit.digest")

@@ -6,6 +6,10 @@ from below or above. Nothing is shuffled and no user function runs.
 Words are runs of characters other than space, tab, line feed, vertical tab,
 form feed and carriage return. A null or empty text has no words and is
 rejected. Other columns are not touched, whatever their names.
+
+The share of stop words tells sentences from lists of terms in the languages of
+``STOP_WORDS``. Texts written mostly in other scripts pass that rule; a text in
+Latin or Cyrillic letters in a language not listed may fail it.
 """
 
 from __future__ import annotations
@@ -21,14 +25,33 @@ GAP = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = "[#*$%&|<>]"
 
-#: Common function words of English, German, French and Spanish.
+#: Common function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Swedish, Danish and Norwegian,
+#: Polish, Czech, Romanian, Turkish, Indonesian, Finnish, Hungarian, Vietnamese, Russian, Ukrainian and Bulgarian.
 STOP_WORDS = (
     "the of and to in is that it was for on as with be by at from this are or an a he not but "
     "der die das und ist nicht ein eine zu den von mit sich des auf für dem als im auch es "
     "le la les de des et est un une du en que qui dans pour pas sur au par avec ce il "
-    "el los las que y se del por con para su al lo como más no una"
+    "el los las que y se del por con para su al lo como más no una "
+    "di che è e il per non si da sono gli della nel anche "
+    "o os as um uma não em do na dos mais foi "
+    "het een van niet dat op te zijn voor met er "
+    "och att det som är på av inte till og at ikke er ikkje jeg "
+    "i w z na do że się jest to nie jak od po "
+    "a v se je že ve s k by ale "
+    "și în nu cu pe care sunt este din "
+    "ve bir bu için ile da çok olarak ne "
+    "yang dan di itu dengan untuk tidak ini dari dalam "
+    "ja on ei että se oli mutta kun "
+    "az és hogy nem egy is van meg "
+    "và của là có không được trong một cho "
+    "и в не на что с он как это по но из у за к от "
+    "і у що не з та до це як від "
+    "е се да са от за ще"
 ).split()
 
+#: Letters of scripts without words in the list above: Greek, Hebrew, Arabic, Indic, East Asian and others.
+OTHER_SCRIPTS = r"[\u0370-\u03FF\u0530-\u1DFF\u2E80-\uD7FF]"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -94,7 +117,7 @@ def text_measures(text: Column) -> Column:
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             repeated_words(words).cast("long").alias("n_repeat_words"),
-            F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(words, lambda w: F.lower(w).isin(sorted(set(STOP_WORDS))))).cast("long").alias("n_stop_words"),
         )
 
     def of_lines(lines: Column) -> Column:
@@ -104,6 +127,7 @@ def text_measures(text: Column) -> Column:
         return F.struct(
             let(F.array_remove(F.split(body, GAP), ""), of_words).alias("words"),
             F.regexp_count(body, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+            F.regexp_count(body, F.lit(OTHER_SCRIPTS)).cast("long").alias("n_other_letters"),
             (F.length(body) - F.length(F.replace(body, F.lit("!"), F.lit("")))).cast("long").alias("n_exclamations"),
             let(F.filter(F.split(body, "\n"), lambda line: line.rlike(WORD)), of_lines).alias("lines"),
         )
@@ -138,7 +162,7 @@ def quality_of(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
             (words["word_chars"] / n).alias("mean_word_chars"),
             (m["n_symbols"] / F.greatest(words["word_chars"], F.lit(1))).alias("symbol_share"),
             (m["n_exclamations"] / n).alias("exclamation_share"),
-            (words["n_stop_words"] / n).alias("stop_word_share"),
+            F.when(2 * m["n_other_letters"] > words["word_chars"], 1.0).otherwise(words["n_stop_words"] / n).alias("stop_word_share"),
             (repeated_lines / F.greatest(lines["all"], F.lit(1))).alias("duplicate_line_share"),
         )
 
