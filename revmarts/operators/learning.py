@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from revmarts.schemas import LOST_STAGE, WON_STAGE
 
 SEED = 17
 MISSING = "(missing)"  # category of an empty or missing text feature
+HASHED_FEATURES = 1 << 14
 
 
 def signed_log(c: Column | str) -> Column:
@@ -55,17 +56,18 @@ def deal_features(deals: DataFrame) -> DataFrame:
 
 
 def classifier(numeric: Sequence[str], categorical: Sequence[str], reg: float = 0.01) -> Pipeline:
-    """Indexed and one-hot categoricals plus scaled numerics into a logistic regression on ``label``."""
-    stages = []
-    encoded = []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
-        encoded.append(f"{c}_vec")
+    """Hashed categories plus scaled numerics into a logistic regression on ``label``.
+
+    Categories share ``HASHED_FEATURES`` places, so the model's size doesn't
+    depend on how many reps, products or domains there are.
+    """
+    stages = [
+        VectorAssembler(inputCols=list(numeric), outputCol="_numeric"),
+        StandardScaler(inputCol="_numeric", outputCol="_scaled", withMean=True, withStd=True),
+    ]
     if categorical:
-        stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical], outputCols=encoded, handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=list(numeric), outputCol="_numeric"))
-    stages.append(StandardScaler(inputCol="_numeric", outputCol="_scaled", withMean=True, withStd=True))
-    stages.append(VectorAssembler(inputCols=["_scaled", *encoded], outputCol="features"))
+        stages.append(FeatureHasher(inputCols=list(categorical), outputCol="_hashed", numFeatures=HASHED_FEATURES))
+    stages.append(VectorAssembler(inputCols=["_scaled", *["_hashed"] * bool(categorical)], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=100))
     return Pipeline(stages=stages)
 

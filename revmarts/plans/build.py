@@ -81,12 +81,8 @@ class _Plan:
         raise KeyError(name)
 
 
-def publish_all(spark: SparkSession, feeds: dict[str, str], location: str | None = None, resume: bool = False) -> dict[str, DataFrame]:
-    """Write the five marts (dimension first), publish the build, and open its ten models by name.
-
-    With ``resume``, marts whose current version was built from the same files
-    are kept, so a build that stopped part-way is only finished.
-    """
+def _store_marts(spark: SparkSession, feeds: dict[str, str], location: str | None, resume: bool = False) -> Build:
+    """Write the five marts (dimension first) without publishing them."""
     plan = _Plan.over(spark, feeds)
     fingerprint = input_fingerprint(spark, list(feeds.values()))
     tables = {}
@@ -95,19 +91,53 @@ def publish_all(spark: SparkSession, feeds: dict[str, str], location: str | None
         if stored is None or built_from(spark, stored) != fingerprint:
             stored = write_version(plan.mart(name), name, location, built_from=fingerprint)
         tables[name] = stored
-    record_build(spark, Build(feeds, tables), location)
+    return Build(feeds, tables)
+
+
+def publish_all(spark: SparkSession, feeds: dict[str, str], location: str | None = None, resume: bool = False) -> dict[str, DataFrame]:
+    """Write the five marts, publish the build, and open its ten models by name.
+
+    With ``resume``, marts whose current version was built from the same files
+    are kept, so a build that stopped part-way is only finished.
+    """
+    record_build(spark, _store_marts(spark, feeds, location, resume), location)
     return open_marts(spark, location)
 
 
+def _models(spark: SparkSession, build: Build) -> dict[str, DataFrame]:
+    """The ten models of a build: views over its feeds, marts as stored."""
+    return _Plan.over(spark, build.feeds).views() | {name: spark.read.parquet(path) for name, path in build.tables.items()}
+
+
 def open_marts(spark: SparkSession, location: str | None = None) -> dict[str, DataFrame]:
     """Make the ten models of the last complete build available by name, as in ``select * from fct_won_deals``.
 
     Works in any session. The five marts are read as stored; the views are
     defined over the feeds the build used.
     """
-    build = current_build(spark, location)
-    models = _Plan.over(spark, build.feeds).views() | {name: spark.read.parquet(path) for name, path in build.tables.items()}
-    return {name: publish_view(df, name) for name, df in models.items()}
+    return {name: publish_view(df, name) for name, df in _models(spark, current_build(spark, location)).items()}
+
+
+def release_tested_build(spark: SparkSession, feeds: dict[str, str], location: str | None = None) -> DataFrame:
+    """Build the marts from new feeds, test them, and publish them only if no data rule got worse.
+
+    Until the new build is published, readers find the current one, and they
+    keep it if any rule has more failures than it has now. Returns each rule's
+    failures for both builds.
+    """
+    published = _models(spark, current_build(spark, location))
+    candidate = _store_marts(spark, feeds, location)
+    rule = ["model", "column_name", "rule"]
+
+    def failures(models: dict[str, DataFrame], name: str) -> DataFrame:
+        return quality.quality_report(models, 0).where("rule != 'row_count'").select(*rule, F.col("failures").alias(name))
+
+    both = failures(published, "failures_published").join(failures(_models(spark, candidate), "failures_candidate"), rule)
+    tested = cut_lineage(both.withColumn("regressed", F.col("failures_candidate") > F.col("failures_published")))
+    released = tested.where("regressed").isEmpty()
+    if released:
+        record_build(spark, candidate, location)
+    return tested.withColumn("released", F.lit(released))
 
 
 def query_stored_marts(spark: SparkSession, query: str, location: str | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ is a projection over all rows, so the jobs grow with the data like the marts.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,30 +158,43 @@ def customer_churn_risk(spark: SparkSession, folder: str, as_of: str | None = No
 
 
 def monthly_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue of distinct payments per currency and month, with a month index for fitting."""
+    """Revenue of distinct payments per currency and month, with a month index for fitting and the last day paid on."""
     payments = pay.clean_payments(read_feed(spark, folder, "billing_payments"))
-    monthly = payments.groupBy("currency", month_start("created_at").alias("month")).agg(F.sum("amount").cast(TOTAL).alias("revenue"))
+    monthly = payments.groupBy("currency", month_start("created_at").alias("month")).agg(
+        F.sum("amount").cast(TOTAL).alias("revenue"), F.max(F.to_date("created_at")).alias("last_day")
+    )
     return monthly.withColumn("month_index", (F.year("month") * 12 + F.month("month") - 1).cast("long"))
 
 
-def revenue_forecast_monthly(spark: SparkSession, folder: str, months: int = FORECAST_MONTHS) -> DataFrame:
-    """The next ``months`` months of revenue per currency from a least-squares trend of complete months.
+def last_complete_month(history: DataFrame) -> int:
+    """Index of the latest month that the payments of all currencies together cover to its last day."""
+    day = history.agg(F.max("last_day")).first()[0]
+    if day is None:
+        return 0
+    ended = (day + timedelta(days=1)).day == 1
+    return day.year * 12 + day.month - 1 - (not ended)
 
-    Each currency's latest month may still be filling up, so it is left out
-    of the fit; the forecast starts at that month and runs ``months`` ahead.
-    """
-    history = cut_lineage(monthly_history(spark, folder))
-    latest = history.groupBy("currency").agg(F.max("month_index").alias("_latest"))
-    complete = history.join(latest, "currency").where(F.col("month_index") < F.col("_latest"))
-    trend = learning.linear_trend(complete, "currency", "month_index", "revenue").join(latest, "currency")
-    ahead = trend.select("*", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("_step"))
-    index = F.col("_latest") + F.col("_step")
+
+def forecast_months(history: DataFrame, last: int, months: int) -> DataFrame:
+    """The ``months`` months after month ``last``, from each currency's least-squares trend up to it."""
+    trend = learning.linear_trend(history.where(F.col("month_index") <= last), "currency", "month_index", "revenue")
+    ahead = trend.select("*", F.explode(F.sequence(F.lit(1), F.lit(months))).alias("_step"))
+    index = F.lit(last) + F.col("_step")
     value = F.col("intercept") + F.col("slope") * index
     return ahead.select(
         "currency",
-        F.make_date((index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1)).alias("month"),
-        (F.col("_step") + 1).cast("int").alias("months_ahead"),
+        F.make_date(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1)).alias("month"),
+        F.col("_step").cast("int").alias("months_ahead"),
         F.greatest(value, F.lit(0.0)).cast(TOTAL).alias("forecast_revenue"),
         F.col("slope").alias("monthly_trend"),
         F.col("points").alias("history_months"),
     )
+
+
+def revenue_forecast_monthly(spark: SparkSession, folder: str, months: int = FORECAST_MONTHS) -> DataFrame:
+    """The ``months`` months of revenue per currency that follow the last complete month.
+
+    A month that is still filling up is left out of the fit and forecast.
+    """
+    history = cut_lineage(monthly_history(spark, folder))
+    return forecast_months(history, last_complete_month(history), months)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
 from pyspark.sql import functions as F
 
@@ -70,21 +71,33 @@ def test_churn_risk_scores_every_payer(spark, data_dir):
 
 def test_forecast_matches_numpy_least_squares(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
-    history = predictions.monthly_history(spark, folder).collect()
-    got = predictions.revenue_forecast_monthly(spark, folder).collect()
+    history = predictions.monthly_history(spark, folder)
+    last = predictions.last_complete_month(history)
     by_currency = {}
-    for r in history:
+    for r in history.where(F.col("month_index") <= last).collect():
         by_currency.setdefault(r["currency"], []).append((r["month_index"], float(r["revenue"])))
+    got = predictions.revenue_forecast_monthly(spark, folder).collect()
+    assert len(got) == predictions.FORECAST_MONTHS * len(by_currency)
     for row in got:
-        points = sorted(by_currency[row["currency"]])
-        latest = points[-1][0]
-        xs = np.array([p[0] for p in points if p[0] < latest], dtype=float)
-        ys = np.array([p[1] for p in points if p[0] < latest])
-        if len(set(xs)) > 1:
-            slope, intercept = np.polyfit(xs, ys, 1)
-        else:
-            slope, intercept = 0.0, ys.mean()
-        x = latest + row["months_ahead"] - 1
+        xs, ys = np.array(by_currency[row["currency"]], dtype=float).T
+        slope, intercept = np.polyfit(xs, ys, 1) if len(xs) > 1 else (0.0, ys.mean())
+        x = last + row["months_ahead"]
         want = max(intercept + slope * x, 0.0)
         assert abs(float(row["forecast_revenue"]) - want) <= 0.01 + 1e-6 * abs(want)
         assert (row["month"].year * 12 + row["month"].month - 1) == x
+
+
+@pytest.mark.parametrize("last_day,complete", [("2024-12-31", "2024-12"), ("2024-12-30", "2024-11"), ("2024-02-29", "2024-02"), (None, None)])
+def test_last_complete_month(spark, last_day, complete):
+    history = spark.createDataFrame([(last_day,)], "d string").select(F.to_date("d").alias("last_day"))
+    want = int(complete[:4]) * 12 + int(complete[5:]) - 1 if complete else 0
+    assert predictions.last_complete_month(history) == want
+
+
+def test_forecast_error_on_held_out_months(spark, data_dir):
+    history = predictions.monthly_history(spark, f"{data_dir}/sf0.1").cache()
+    last = predictions.last_complete_month(history) - 3
+    known = history.select("currency", "month", "revenue")
+    rows = predictions.forecast_months(history, last, 3).join(known, ["currency", "month"]).collect()
+    error = sum(abs(float(r["forecast_revenue"] - r["revenue"])) for r in rows) / sum(float(r["revenue"]) for r in rows)
+    assert len(rows) >= 3 and error < 0.25, error
