@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmarts.schemas import CURRENCIES, OUTCOMES, STAGES
@@ -194,19 +194,16 @@ def quality_report(models: dict[str, DataFrame], expected_won_rows: int) -> Data
     return r.join(F.broadcast(s), same, "left").select("r.model", "r.column_name", "r.rule", failures.alias("failures"), (failures == 0).alias("passed"))
 
 
-def changed_rows(old: DataFrame, new: DataFrame) -> tuple[DataFrame, Observation]:
+def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows that only one of two tables of the same columns has, or has more often, with ``change``: removed or added.
 
-    The observation counts ``same``, ``removed`` and ``added`` rows while the
-    result is written. NULL equals NULL.
+    NULL equals NULL.
     """
-    seen = Observation()
-    a, b = F.col("_old"), F.col("_new")
+    more = F.sum(F.when(F.col("_is_new"), 1).otherwise(-1))
     both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
-    counted = both.groupBy(*old.columns).agg(F.count_if(~F.col("_is_new")).alias("_old"), F.count_if(F.col("_is_new")).alias("_new"))
-    watched = counted.observe(seen, F.sum(F.least(a, b)).alias("same"), F.sum(F.greatest(a - b, F.lit(0))).alias("removed"), F.sum(F.greatest(b - a, F.lit(0))).alias("added"))
-    change = F.when(a > b, "removed").otherwise("added")
-    return watched.where(a != b).select(*old.columns, F.explode(F.array_repeat(change, F.abs(a - b).cast("int"))).alias("change")), seen
+    counted = both.groupBy(*old.columns).agg(more.alias("_more")).where("_more != 0")
+    change = F.when(F.col("_more") < 0, "removed").otherwise("added")
+    return counted.select(*old.columns, F.explode(F.array_repeat(change, F.abs("_more").cast("int"))).alias("change"))
 
 
 def _rule_frame(spark: SparkSession, rows: list[tuple[str, str, str]]) -> DataFrame:

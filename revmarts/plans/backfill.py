@@ -61,7 +61,7 @@ def backfill_payments(
     if not corrected.where(~within).isEmpty():
         raise ValueError(f"corrected payments must be created from {start} to before {end}")
     landed = read_merged(spark, payments_log, current_payments)
-    changed = cut_lineage(quality.changed_rows(landed.where(within), corrected)[0])
+    changed = cut_lineage(quality.changed_rows(landed.where(within), corrected))
     if not changed.isEmpty():
         affected = staging.stg_payments(changed).select("customer_email").where("customer_email is not null").distinct()
         payments = landed.where(~within).unionByName(corrected)

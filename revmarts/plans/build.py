@@ -212,10 +212,11 @@ def compare_builds(spark: SparkSession, folder: str, location: str | None = None
     old, new = _Plan(export, payments, orders), _Plan(merged, payments, orders)
     counts = []
     for name in DEAL_MARTS:
-        changed, seen = quality.changed_rows(old.mart(name), new.mart(name))
-        write_version(changed, f"changed_{name}", location)
-        totals = seen.get
-        counts.append((name, *[totals[c] or 0 for c in ("same", "removed", "added")]))
+        # Counted from the stored rows, not observed: a session that has observed rows can't apply Spark ML classifiers any more.
+        changed = spark.read.parquet(write_version(quality.changed_rows(old.mart(name), new.mart(name)), f"changed_{name}", location))
+        totals = dict(changed.groupBy("change").count().collect())
+        removed, added = totals.get("removed", 0), totals.get("added", 0)
+        counts.append((name, old.mart(name).count() - removed, removed, added))
     return spark.createDataFrame(counts, "model string, rows_same bigint, rows_removed bigint, rows_added bigint")
 
 

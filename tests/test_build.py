@@ -168,10 +168,8 @@ def test_report_reads_the_stored_marts(spark, data_dir, scratch):
 def test_changed_rows_count_repeats(spark, scratch):
     old = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (2, None), (3, "x")], "id int, t string")
     new = spark.createDataFrame([(1, "a"), (2, None), (2, None), (3, "X")], "id int, t string")
-    changed, seen = quality.changed_rows(old, new)
-    rows = bag(_rows(changed))
+    rows = bag(_rows(quality.changed_rows(old, new)))
     assert rows == bag([(1, "a", "removed")] * 2 + [(2, None, "added"), (3, "x", "removed"), (3, "X", "added")])
-    assert seen.get == {"same": 2, "removed": 3, "added": 2}
 
 
 def test_build_comparison_adds_up(spark, data_dir, scratch):
@@ -180,6 +178,7 @@ def test_build_comparison_adds_up(spark, data_dir, scratch):
     outcomes = report["fct_deal_outcomes"]
     assert outcomes["rows_same"] + outcomes["rows_removed"] == read_feed(spark, folder, "crm_deals").count()
     assert outcomes["rows_same"] + outcomes["rows_added"] == deals.merged_deals(spark, folder).count()
+    assert report["fct_won_deals"]["rows_same"] > 0
     for name, r in report.items():
         changed = spark.read.parquet(current_version(spark, f"changed_{name}", location))
         assert dict(_rows(changed.groupBy("change").count())) == {k: n for k, n in (("removed", r["rows_removed"]), ("added", r["rows_added"])) if n}
