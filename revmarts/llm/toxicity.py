@@ -2,10 +2,12 @@
 
 A text is read clause by clause. Five small weighted transducers watch the
 words of a clause: insults, threats, targets (someone is addressed), negation
-and reported speech. They are composed into one machine whose state is the
-tuple of their states; running it over a clause multiplies their weights, so
-an insult aimed at someone counts more, and one that is denied or quoted
-counts less. A text's score comes from the sum over its matched clauses.
+and reported speech. They are composed into one machine, which reads a clause
+once for each of its words that may offend: that word is the head, all others
+are its context. A threat counts only if it is aimed at someone. A clause that
+names a target counts more; a head that a denial or a quotation precedes counts
+less, while one that precedes them counts in full. A clause weighs the sum over
+its readings, and a text's score comes from the sum over its clauses.
 
 The words that insult or threaten, and their weights, are learned from
 labelled texts: words and word beginnings that are much more frequent in toxic
@@ -36,10 +38,10 @@ STEM_LENGTHS = (4, 5, 6, 7)
 LEAST_RATIO, LEAST_EVIDENCE = 20.0, 30.0
 #: Matched clauses of this weight make a score of one half.
 EVEN_WEIGHT = 2.0
-WORDS = re.compile(r"[^\W\d_]+|[.!?;\n]")
+WORDS = re.compile(r"[^\W\d_]+|[.!?;,\n]")
 
 TARGETS = frozenset("you your yours yourself u they them he she him her du dich dir ihr euch tu te toi vous ton ta tú tu usted ustedes te eres".split())
-NEGATIONS = frozenset("not no never isn't aren't don't without nicht kein keine nie pas jamais aucun nunca jamás ningún".split())
+NEGATIONS = frozenset("not no never without nicht kein keine nie pas jamais aucun nunca jamás ningún".split())
 REPORTS = frozenset("said says wrote reported quoted called claims sagte schrieb berichtete dit écrit déclaré dijo escribió informó".split())
 THREATS = frozenset("kill hurt destroy burn shoot beat töten schlagen umbringen tuer frapper matar golpear".split())
 #: Weight of a threat that the labels say nothing about: it counts only when it is aimed at someone. Clean texts that use
@@ -49,9 +51,12 @@ THREAT_WEIGHT, PRIOR_TEXTS = 1.6, 2.0
 OBJECTS = frozenset("you your yours yourself u them him her usted ustedes".split())
 CLITICS = frozenset("dich dir euch te toi vous".split())
 
-#: What a clause's weight is multiplied by once such a word has been seen.
-MODIFIERS = {"target": 1.3, "negation": 0.6, "report": 0.7}
-CLASSES = {"target": TARGETS, "negation": NEGATIONS, "report": REPORTS}
+#: What such words do to a clause's weight.
+AIMED, ADDRESSED, DENIED, REPORTED = 1.2, 1.3, 0.6, 0.7
+#: The class of a word as context; any other word is "other". Objects and clitics are targets too.
+CONTEXT = {word: kind for kind, words in (("target", TARGETS), ("object", OBJECTS), ("clitic", CLITICS), ("negation", NEGATIONS), ("report", REPORTS), ("threat", THREATS)) for word in words} | {",": "comma"}
+#: The classes of a clause's head.
+HEADS = ("insult head", "threat head")
 
 
 class Transducer:
@@ -75,26 +80,47 @@ class Transducer:
         return Transducer(moves, {(a, b): v * w for a, v in self.final.items() for b, w in other.final.items()})
 
 
-#: Ends in state 2 if a threat is aimed at someone: an object at most two words behind it, or such a pronoun before it.
-AIM = Transducer(
-    {(0, "clitic"): (3, 1.0), (3, "threat"): (2, 1.0), (1, "other"): (4, 1.0), (4, "other"): (5, 1.0), (5, "other"): (0, 1.0)}
-    | {(k, "threat"): (1, 1.0) for k in (0, 4, 5)}
-    | {(k, aimed): (2, 1.0) for k in (1, 4, 5) for aimed in ("object", "clitic")},
-    {0: 0.0, 1: 0.0, 2: 1.2, 3: 0.0, 4: 0.0, 5: 0.0},
+def _before_head(kind: str, weight: float) -> Transducer:
+    """Multiplies by ``weight`` if such a word precedes the head, with no comma in between."""
+    return Transducer({(0, kind): (1, 1.0), (1, "comma"): (0, 1.0)} | {(1, head): (0, weight) for head in HEADS}, {0: 1.0, 1: 1.0})
+
+
+#: Accepts clauses with one head.
+INSULT = Transducer({(k, head): (1, 1.0 - k) for k in (0, 1) for head in HEADS}, {0: 0.0, 1: 1.0})
+#: Accepts a threat that is aimed at someone: a pronoun before it, or an object with at most two words in between, which
+#: further threats may precede ("hurt and kill you"). States: 1 after such a pronoun, 2 to 4 waiting for the object, 5 aimed, 6 not aimed.
+THREAT = Transducer(
+    {(0, "clitic"): (1, 1.0), (0, "threat head"): (2, 1.0), (1, "threat head"): (5, 1.0)}
+    | {(k, aim): (5, 1.0) for k in (2, 3, 4) for aim in ("object", "clitic")}
+    | {(k, "threat"): (2, 1.0) for k in (2, 3, 4)}
+    | {(k, kind): (k + 1 if k < 4 else 6, 1.0) for k in (2, 3, 4) for kind in ("other", "target", "negation", "report")},
+    {0: 1.0, 1: 1.0, 2: 0.0, 3: 0.0, 4: 0.0, 5: AIMED, 6: 0.0},
 )
+TARGET = Transducer({(0, kind): (1, 1.0) for kind in ("target", "object", "clitic")}, {0: 1.0, 1: ADDRESSED})
 
 
 def clause_grammar() -> tuple[Transducer, object]:
     """The composed machine and its start state."""
-    seen = {"insult": Transducer({(0, "insult"): (1, 1.0)}, {0: 1.0, 1: 1.0})}
-    for name, weight in MODIFIERS.items():
-        seen[name] = Transducer({(0, name): (1, 1.0)}, {0: 1.0, 1: weight})
-    machine, start = None, None
-    for part in seen.values():
-        machine, start = (part, 0) if machine is None else (machine * part, (start, 0))
+    machine, start = INSULT, 0
+    for part in (THREAT, TARGET, _before_head("negation", DENIED), _before_head("report", REPORTED)):
+        machine, start = machine * part, (start, 0)
     return machine, start
 
 
+def clause_weight(words: list[tuple[str, str, float]], machine: Transducer, start) -> float:
+    """Sum over all readings of a clause, given each word's class as context, as head, and its weight as head."""
+    paths = {start: 1.0}
+    for context, head, weight in words:
+        ahead: dict = {}
+        for state, so_far in paths.items():
+            for kind, factor in ((context, 1.0), (head, weight)):
+                after, by = machine.moves.get((state, kind), (state, 1.0))
+                if factor * by:
+                    ahead[after] = ahead.get(after, 0.0) + so_far * factor * by
+        paths = ahead
+    return sum(weight * machine.final[state] for state, weight in paths.items())
+
+
 def word_stems(word: str) -> list[str]:
     """The word itself (marked by ^ and $) and its beginnings."""
     return [f"^{word}$", *(word[:n] for n in STEM_LENGTHS if len(word) >= n)]
@@ -156,23 +182,16 @@ def learn_lexicon(docs: DataFrame, toxic: Column | str, text: str = "text", samp
 
 def text_score(text: str | None, weights: dict[str, float], machine: Transducer, start) -> float:
     """0 to 1; 0.5 where the matched clauses weigh ``EVEN_WEIGHT``."""
-    total, state, insult, threat, aim = 0.0, start, 0.0, 0.0, 0
-    for word in [*WORDS.findall((text or "").lower()), "."]:
+    total, clause, offends = 0.0, [], False
+    for word in [*WORDS.findall((text or "").lower().replace("\u2019", "'").replace("n't", " not")), "."]:
         if word in ".!?;\n":
-            total += (insult + threat * AIM.final[aim]) * machine.final[state]
-            state, insult, threat, aim = start, 0.0, 0.0, 0
-            continue
-        weight = max((weights.get(s, 0.0) for s in word_stems(word)), default=0.0)
-        kind = "threat" if word in THREATS else "insult" if weight else next((k for k, words in CLASSES.items() if word in words), None)
-        aimed = "object" if word in OBJECTS else "clitic" if word in CLITICS else "threat" if kind == "threat" else "other"
-        aim, _ = AIM.moves.get((aim, aimed), (aim, 1.0))
-        if kind is None:
+            total += clause_weight(clause, machine, start) if offends else 0.0
+            clause, offends = [], False
             continue
-        if kind == "threat" and weight <= THREAT_WEIGHT:
-            threat += weight
-        else:
-            insult += weight
-        state, _ = machine.moves.get((state, kind), (state, 1.0))
+        weight = 0.0 if word == "," else max((weights.get(s, 0.0) for s in word_stems(word)), default=0.0)
+        head = "threat head" if word in THREATS and weight <= THREAT_WEIGHT else "insult head"
+        clause.append((CONTEXT.get(word, "other"), head, weight))
+        offends = offends or weight > 0
     return 1 / (1 + math.exp(-max(-30.0, min(30.0, 2 * (total - EVEN_WEIGHT)))))
 
 
