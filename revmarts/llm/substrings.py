@@ -169,7 +169,7 @@ def equal_windows(anchors: np.ndarray, sizes: np.ndarray, texts: list[bytes], wi
     symbols = np.where(there, data[np.where(there, around + offsets[owner][:, None], 0)].astype(np.int64) + 2, 1)
     rows = np.concatenate([symbols[:, : BLOCK - 1], 300 + group[:, None], symbols[:, BLOCK - 1 :]], axis=1)
     distinct, same, copies = np.unique(rows.astype(np.int32).view([("", np.int32)] * rows.shape[1]).ravel(), return_inverse=True, return_counts=True)
-    strings = distinct.view(np.int32).reshape(len(distinct), -1)
+    strings = distinct.view(np.int32).reshape(len(distinct), rows.shape[1])
     repeated = np.repeat(copies[:, None] > 1, BLOCK, axis=1)
     _, kind, kinds = np.unique(strings[:, BLOCK - 1], return_inverse=True, return_counts=True)
     mixed_rows = np.flatnonzero(kinds[kind] > 1)

@@ -7,11 +7,13 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from revmarts.llm import lines, similarity, substrings
 from revmarts.llm.suffix_array import suffix_array
+from revmarts.llm.text_arrays import PrefixHash, mixed
 
 BLANKS = " \t\n\x0b\x0c\r"
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -41,6 +43,16 @@ def test_repeated_strings(docs, corpus, monkeypatch, most_in_task):
         assert (bytes(rows[i]["kept"]), rows[i]["n_removed"], rows[i]["n_spans"]) == (kept, sum(gone), spans), i
 
 
+def test_a_common_anchor_alone_repeats_nothing():
+    rng = random.Random(8)
+    common = rng.randbytes(32)
+    texts = [rng.randbytes(180) + common + rng.randbytes(180) for _ in range(2)]
+    anchors = np.repeat(mixed(PrefixHash(np.frombuffer(common, np.uint8)).windows(32)), 2)
+    stretch, window = substrings.equal_windows(anchors, np.full(2, len(texts[0]) - 199), texts, 200, 32)
+    assert len(stretch) == len(window) == 0
+    assert substrings._runs(stretch, window, 200).num_rows == 0
+
+
 def test_long_texts_are_cut_into_overlapping_parts(monkeypatch):
     monkeypatch.setattr(substrings, "PART_BYTES", 50)
     texts = ["short", None, "".join(chr(97 + i * i % 26) for i in range(333)), "", "x" * 61]
