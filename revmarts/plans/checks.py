@@ -56,22 +56,12 @@ def dq_relationships(spark: SparkSession, folder: str) -> DataFrame:
     deals_raw = read_feed(spark, folder, "crm_deals")
     changes = read_feed(spark, folder, "deal_changes")
     known_deals = deals_raw.select("deal_id").unionByName(changes.where(F.col("op") == "insert").select("deal_id"))
-    checks = [
+    return quality.missing_parents([
         ("fct_deal_outcomes.customer_id", models["fct_deal_outcomes"], "customer_id", models["dim_customers"], "customer_id"),
         ("fct_won_deals.customer_id", models["fct_won_deals"], "customer_id", models["dim_customers"], "customer_id"),
         ("stg_deals.deal_owner", models["stg_deals"], "deal_owner", quotas, "deal_owner"),
         ("deal_changes.deal_id", changes.where(F.col("op").isin("update", "delete")), "deal_id", known_deals, "deal_id"),
-    ]
-    parts = [
-        quality.check_relationship(child, col, parent, pcol).select(
-            F.lit(label).alias("child"), F.col(col).cast("string").alias("value"), F.col("rows").cast("long")
-        )
-        for label, child, col, parent, pcol in checks
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ])
 
 
 # Independent SQL of the rule jobs (DuckDB): each rule evaluated over the model's own statement.

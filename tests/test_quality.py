@@ -72,3 +72,12 @@ def test_weighted_rules_equal_rules_on_the_pairing(spark):
 
     expected = _sorted(quality.accepted_values_violations(full, value_rules))
     assert _sorted(quality.accepted_values_violations(folded, value_rules, weights)) == expected
+
+
+def test_missing_parents_are_counted_without_a_join(spark):
+    ids = spark.createDataFrame([(1,), (1,), (2,), (None,), (3,), (3,)], "id bigint")
+    names = spark.createDataFrame([("a",), ("b",), (None,), ("b",), ("2",)], "name string")
+    known = spark.createDataFrame([(1,), (1,), (4,), (None,)], "id bigint")
+    missing = quality.missing_parents([("x.id", ids, "id", known, "id"), ("y.name", names, "name", names.where("name = 'a'"), "name")])
+    assert _sorted(missing) == [("x.id", "2", 1), ("x.id", "3", 2), ("y.name", "2", 1), ("y.name", "b", 2)]
+    assert "Join" not in missing._jdf.queryExecution().toString()
