@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from revmarts.operators import graph
+from revmarts.operators import graph, typos
 from revmarts.plans import customers
 from tests.conftest import assert_same_rows, duck_rows
 
@@ -112,3 +112,14 @@ def test_second_increment_applies_on_top(spark, data_dir, scratch):
     assert_same_rows(read_merged(spark, path, merge), [tuple(r) for r in full.collect()])
     assert compact(spark, path, merge)
     assert_same_rows(read_merged(spark, path, merge), [tuple(r) for r in full.collect()])
+
+
+def test_only_texts_that_share_a_variant_are_compared(spark):
+    alone = [("".join(chr(97 + (i * k) % 23) for k in range(1, 20)),) for i in range(1, 20)]
+    near = [("anna",), ("ana",), ("anne",), ("a",), ("",), ("b",)]
+    texts = spark.createDataFrame([*alone, *near, *near, (None,)], "text string")
+    filed, whole = typos.shared_variants(texts.dropna().distinct())
+    assert {r["text"] for r in filed.collect()} == {"anna", "anne", "a", "b"}
+    assert {r["text"] for r in whole.collect()} == {"ana", ""}
+    pairs = [tuple(r) for r in typos.one_character_apart(texts, "text").collect()]
+    assert sorted(pairs) == [("", "a"), ("", "b"), ("a", "b"), ("ana", "anna"), ("anna", "anne")]
