@@ -19,53 +19,92 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revmarts.llm.text_arrays import text_blocks
 from revmarts.sources.storage import ensure_checkpoint_dir
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 REMEMBERED_WORDS = 1 << 19
+TEXT_BYTES = 8 << 20  # texts encoded together: words they share are looked up once
+WORDS_AT_ONCE = 50
+#: A space as byte-level tokenizers write it in their vocabulary.
+SPACE = "\u0120"
+BLANK = r"[\t-\r\x{85}\p{Z}]"
+#: A space between two blanks, or between one and the end: no place to cut a text.
+AMID_BLANKS = f"{BLANK} ({BLANK}|$)"
 
 
 class ChunkedEncoder:
     """Token ids of texts as bytes, from a byte-level BPE tokenizer and a bounded memory of frequent words.
 
-    Such a tokenizer starts a new token at every single space that follows a
-    non-blank, so a text is cut there and each distinct word is encoded once.
-    Texts with other blanks around a space are encoded whole. When half the
-    memory is full, words not met since it was last half full are forgotten.
+    Such a tokenizer starts a new token at every space that isn't amid other
+    blanks, so a text is cut there and each distinct word is encoded once. Texts
+    with a space amid blanks, or a blank in front, are encoded whole. When half
+    the memory is full, words not met since it was last half full are forgotten.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self._tokenizer.get_vocab()
+        self._spaced = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that begin with a space
+        self._spaced[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words with a space before each. Several go through the tokenizer as one text, unless their blanks run together."""
+        groups = [words[first : first + WORDS_AT_ONCE] for first in range(0, len(words), WORDS_AT_ONCE)]
+        joined = [f" {' '.join(group)}" for group in groups]
+        out = []
+        for group, text, amid in zip(groups, joined, pc.match_substring_regex(pa.array(joined, pa.string()), AMID_BLANKS).to_pylist(), strict=True):
+            if amid:
+                out += self._encode([f" {w}" for w in group])
+                continue
+            (ids,) = self._encode([text])
+            starts = (np.flatnonzero(self._spaced[np.frombuffer(ids, "<u4")]) * 4).tolist()
+            out += [ids[a:b] for a, b in pairwise([*starts, len(ids)])]
+        return out
+
+    def _remember(self, words: list[str]) -> None:
+        """Have the ids of all these words in ``_known``."""
         if len(self._known) > REMEMBERED_WORDS // 2:
             self._older, self._known = self._known, {}
         known, older = self._known, self._older
-        heads, rests = [], []
-        for text in texts:
-            head, *rest = text.split(" ")
-            whole = "" in rest or text[:1].isspace()
-            heads.append(text if whole else head)
-            rests.append([] if whole else rest)
-        new = set().union(*rests).difference(known)
-        known.update((w, older[w]) for w in new.intersection(older))
-        new = list(new.difference(older))
-        known.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
-        return [head + b"".join(map(known.__getitem__, rest)) for head, rest in zip(self._encode(heads), rests, strict=True)]
+        new = [w for w in words if w not in known]
+        known.update((w, older[w]) for w in new if w in older)
+        new = [w for w in new if w not in older]
+        known.update(zip(new, self._encode_words(new), strict=True))
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        column = pa.array(texts, pa.large_string())
+        whole = pc.match_substring_regex(column, f"^{BLANK}|{AMID_BLANKS}")
+        cut = pc.split_pattern(pc.if_else(whole, "", column), " ")
+        bounds = cut.offsets.to_numpy()
+        words = cut.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._remember(distinct)
+        # A text's first word has no space before it: its ids, or those of a whole text, follow the distinct words' ones.
+        heads = [text if is_whole else text.split(" ", 1)[0] for text, is_whole in zip(texts, whole.to_pylist(), strict=True)]
+        ids = pa.array([*map(self._known.__getitem__, distinct), *self._encode(heads)], pa.large_binary())
+        places = words.indices.to_numpy().copy()
+        places[bounds[:-1]] = len(distinct) + np.arange(len(texts))
+        laid = ids.take(pa.array(places))
+        ends = np.frombuffer(laid.buffers()[1], np.int64)[bounds].tolist()
+        data = memoryview(laid.buffers()[2] or b"")
+        return [bytes(data[a:b]) for a, b in pairwise(ends)]
 
 
 @lru_cache(maxsize=1)
@@ -84,8 +123,8 @@ def tokenized(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text
         encoder, task, before = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
+            for first, end_row, *_ in text_blocks(batch, "text", TEXT_BYTES):
+                part = batch.slice(first, end_row - first)
                 ids = [x + end for x in encoder([t or "" for t in part.column(1).to_pylist()])]
                 sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 starts = before + np.cumsum(sizes) - sizes
