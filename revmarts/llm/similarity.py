@@ -13,10 +13,10 @@ shingles are intersected before any pair is compared:
 Equal sets are merged first and count as one. Sets that share a rare shingle
 are compared with the least id among them, which settles large groups of near
 copies in one comparison each. The comparison also tells how a set differs from
-that least one. Sets of different groups can only be similar if they share
-enough of these differences, so a third filter works on them alone: a large
-group of copies isn't compared with every text that merely resembles it. Texts
-are compared exactly, by the hashes of all their shingles.
+that least one, its head. How much two sets of different groups share follows
+from these differences alone, so they are compared in blocks, without their
+texts, and only links that connect further groups are returned. All comparisons
+are exact, by the hashes of all shingles.
 
 A shingle is ``WIDTH`` words, without regard to A-Z case; a shorter text is one
 shingle; a text without words is similar to nothing. Ids must be distinct.
@@ -44,6 +44,10 @@ SHARED, OF = 3, 4
 FREQUENT = 0.005
 #: Similar sets share at least this part of their size within the first prefix.
 MARGIN = 0.1
+#: The sets around one head are cut into parts with about this many differences to the head.
+PART_DIFFERENCES = 1 << 21
+#: Sets, and differences told apart, in one product of matrices.
+MATRIX_ROWS, MATRIX_COLUMNS = 512, 2048
 
 
 def _least_common(n):
@@ -187,12 +191,11 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _similar_size(a, b):
-    return (a * OF >= b * SHARED) & (b * OF >= a * SHARED)
-
-
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b), compared by all shingles: how many they share, whether they are similar, and 32 bits of each shingle that only one has."""
+    """The pairs (a, b), compared by all shingles: how many they share, whether they are similar, and the hash of each shingle that only one has.
+
+    The last bit of such a hash tells which of the two has it.
+    """
 
     def hashed(column, width: int = WIDTH) -> list[np.ndarray]:
         sets = []
@@ -210,8 +213,8 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 left, right = hashed(batch.column(2)), hashed(batch.column(3).take(pa.array(once)))
                 alone = [np.setdiff1d(x, right[k], assume_unique=True) for x, k in zip(left, which, strict=True)]
                 missing = [np.setdiff1d(right[k], x, assume_unique=True) for x, k in zip(left, which, strict=True)]
-                marked = [np.concatenate([x.astype(np.uint32) | np.uint32(1), y.astype(np.uint32) & ~np.uint32(1)]) for x, y in zip(alone, missing, strict=True)]
-                differs = pa.array([x.view(np.int32) for x in marked], pa.list_(pa.int32()))
+                marked = [np.concatenate([x | np.uint64(1), y & ~np.uint64(1)]) for x, y in zip(alone, missing, strict=True)]
+                differs = pa.array([x.view(np.int64) for x in marked], pa.list_(pa.int64()))
                 common = np.array([len(x) - len(y) for x, y in zip(left, alone, strict=True)], np.int64)
                 union = np.array([len(y) + len(right[k]) for y, k in zip(alone, which, strict=True)], np.int64)
                 columns = [pa.array(c) for c in (a, b, common, common * OF >= union * SHARED)]
@@ -219,43 +222,86 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     first = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = first.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, common long, similar boolean, differs array<int>")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, common long, similar boolean, differs array<long>")
+
 
+def _cell_links(cell: pa.Table) -> pa.Table:
+    """Links (a, b) that connect the groups of a cell's sets; none between sets that are connected already.
 
-def _open_pairs(open_sets: DataFrame, compared: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different groups that share a rare shingle and may be similar.
+    Rows are (doc_id, group, part, surplus, head_n, differs). Sets of one part
+    are compared with each other, those of two parts with the other part only.
+    A product of matrices, where rare differences share columns, tells how many
+    two sets have in common at most; what passes is counted exactly.
+    """
+    cell = cell.sort_by("part")
+    ids, group, part, surplus, head_n = (cell[c].to_numpy() for c in ("doc_id", "group", "part", "surplus", "head_n"))
+    differs = cell["differs"].combine_chunks()
+    _, item, sets = np.unique(differs.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    rank = np.empty(len(sets), np.int64)
+    rank[np.argsort(-sets, kind="stable")] = np.arange(len(sets))
+    several = sets[item] > 1
+    owner, item = np.repeat(np.arange(len(ids)), differs.value_lengths().to_numpy())[several], rank[item[several]]
+    starts = np.searchsorted(owner, np.arange(len(ids) + 1))
+    columns = int(min(max(1, (sets > 1).sum()), MATRIX_COLUMNS))
+    label = np.unique(group, return_inverse=True)[1]
+    held = np.zeros(len(sets), bool)
+
+    def matrix(first: int, end: int) -> np.ndarray:
+        inside = slice(starts[first], starts[end])
+        places = (owner[inside] - first) * columns + item[inside] % columns
+        return np.bincount(places, minlength=(end - first) * columns).astype(np.float32).reshape(-1, columns)
+
+    links = []
+    left_end = int(np.searchsorted(part, part[0], side="right"))
+    for first in range(0, left_end, MATRIX_ROWS):
+        end = min(first + MATRIX_ROWS, left_end)
+        left = matrix(first, end)
+        for other in range(first if left_end == len(ids) else left_end, len(ids), MATRIX_ROWS):
+            last = min(other + MATRIX_ROWS, len(ids))
+            need = head_n[0] - (surplus[first:end, None] + surplus[None, other:last]) / (SHARED + OF)
+            possible = left @ matrix(other, last).T >= need * 0.999  # leaves room for rounding
+            possible &= label[first:end, None] != label[None, other:last]
+            right = slice(starts[other], starts[last])
+            for row in np.flatnonzero(possible.any(axis=1)):
+                a = first + row
+                apart = possible[row] & (label[other:last] != label[a])
+                if not apart.any():
+                    continue
+                own = item[starts[a] : starts[a + 1]]
+                held[own] = True
+                common = np.bincount(owner[right][held[item[right]]] - other, minlength=last - other)
+                held[own] = False
+                similar = other + np.flatnonzero(apart & ((SHARED + OF) * (common - head_n[0]) + surplus[a] + surplus[other:last] >= 0))
+                joined, once = np.unique(label[similar], return_index=True)
+                links += [(ids[a], ids[b]) for b in similar[once]]
+                if len(joined):
+                    label[np.isin(label, joined)] = label[a]
+    found = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def _links_between_groups(open_sets: DataFrame, compared: DataFrame) -> DataFrame:
+    """Links (a, b) between similar sets of different groups that were compared with the same head.
 
     ``open_sets`` has (doc_id, n, group, head_id, head_n), ``compared`` the
     sets' comparisons with their heads. What two sets share follows from what
     each shares with the head, and from the differences to the head that both
-    have. At least one of the two isn't similar to the head, so they need a
-    certain number of such differences in common: a set needs many to match one
-    that isn't similar to the head, fewer to match one that is. Random changes
-    are found in one set only. A set with too few others leaves, and the rest
-    must share one of their rarest.
+    have, so no text is read again. The sets around a head are cut into parts
+    of bounded size, and each pair of parts is a cell of its own. A cell returns
+    fewer links than it has sets.
     """
-    all_of = SHARED + OF  # similar: all_of * shared >= SHARED * (n_a + n_b)
     to_head = compared.withColumnsRenamed({"a": "doc_id", "b": "head_id"})
-    surplus = all_of * F.col("common") - SHARED * F.col("n")
-    many, few = F.ceil((OF * F.col("head_n") - surplus + 1) / all_of).cast("int"), F.ceil((SHARED * F.col("head_n") - surplus) / all_of).cast("int")
-    sets = open_sets.join(to_head, ["doc_id", "head_id"]).withColumns({"many": many, "few": few})
-    items = sets.select("head_id", "doc_id", "group", F.explode("differs").alias("item"))
-    spread = items.groupBy("head_id", "item").agg(F.count("*").alias("sets"), F.min("group").alias("x"), F.max("group").alias("y"))
-    useful = items.join(spread.where("x < y").select("head_id", "item", "sets"), ["head_id", "item"])
-    listed = useful.groupBy("head_id", "doc_id").agg(F.sort_array(F.collect_list(F.struct("sets", "item"))).alias("items"))
-    known = sets.select("head_id", "doc_id", F.struct("doc_id", "group", "n", "similar", "many", "few").alias("set"))
-    ranked = _stored(listed.join(known, ["head_id", "doc_id"]).where(F.size("items") >= F.least("set.many", "set.few")).select("head_id", "set", "items"))
-
-    def rarest(need: str, name: str, similar: bool) -> DataFrame:
-        first = F.slice("items.item", F.lit(1), F.greatest(F.size("items") - F.col(f"set.{need}") + 1, F.lit(0)))
-        return ranked.where(F.col("set.similar") == similar).select("head_id", F.explode(F.array_distinct(first)).alias("item"), F.col("set").alias(name))
-
-    def meet(a: DataFrame, b: DataFrame) -> DataFrame:
-        apart = (F.col("a.group") != F.col("b.group")) & _similar_size(F.col("a.n"), F.col("b.n"))
-        return a.join(b, ["head_id", "item"]).where(apart).select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"))
-
-    unlike = meet(rarest("many", "a", False), rarest("many", "b", False))
-    return unlike.unionByName(meet(rarest("many", "a", True), rarest("few", "b", False))).distinct()
+    differences = F.col("n") + F.col("head_n") - 2 * F.col("common")
+    around = open_sets.join(to_head.select("doc_id", "head_id", "common"), ["doc_id", "head_id"]).groupBy("head_id").agg(
+        F.ceil(F.sum(differences) / PART_DIFFERENCES).cast("int").alias("parts"), F.min("group").alias("x"), F.max("group").alias("y")
+    )
+    sets = open_sets.join(around.where("x < y").select("head_id", "parts"), "head_id").join(to_head, ["doc_id", "head_id"])
+    # Similar: (SHARED + OF) * shared >= SHARED * (n_a + n_b).
+    surplus = ((SHARED + OF) * F.col("common") - SHARED * F.col("n")).alias("surplus")
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("part")
+    placed = sets.select("head_id", "doc_id", "group", part, surplus, "head_n", "differs", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    cells = placed.groupBy("head_id", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
+    return cells.applyInArrow(_cell_links, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -282,7 +328,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     placed = rare.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
     split = placed.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("token")
     open_sets = placed.join(split, "token").select("doc_id", "n", "group", F.col("head.doc_id").alias("head_id"), F.col("head.n").alias("head_n")).distinct()
-    late = _verified(_open_pairs(open_sets, compared), texts).where("similar").select("a", "b")
+    late = _links_between_groups(open_sets, compared)
 
     joined = connected_components(links.unionByName(late)).withColumnRenamed("node", "same")
     return members.join(joined, "same", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "same").alias("component_id"))

@@ -14,6 +14,7 @@ import pytest
 from revmarts.llm import lines, similarity, substrings
 from revmarts.llm.suffix_array import suffix_array
 from revmarts.llm.text_arrays import PrefixHash, mixed
+from revmarts.operators.graph import connected_components
 
 BLANKS = " \t\n\x0b\x0c\r"
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -130,6 +131,30 @@ def test_copies_of_copies(spark):
     assert 10 < len({group for _, group in expected.values()}) < 140
 
 
+@pytest.mark.parametrize(("part_differences", "parts"), [(similarity.PART_DIFFERENCES, 1), (2_000, 7)])
+def test_near_copies_are_joined_by_few_links(spark, monkeypatch, part_differences, parts):
+    """Near copies that all resemble one earlier text without being similar to it, among texts that resemble nothing else."""
+    monkeypatch.setattr(similarity, "PART_DIFFERENCES", part_differences)
+    rng = random.Random(11)
+    shared = [f"word{k}" for k in range(100)]
+    texts = [shared[:60] + [f"own{k}" for k in range(40)]]
+    for doc in range(1, 121):
+        words = shared.copy() if doc % 4 else shared[:60] + [f"own{doc}x{k}" for k in range(40)]
+        words[rng.randrange(len(words))] = f"new{doc}"
+        texts.append(words)
+    corpus = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    docs = spark.createDataFrame(corpus, "doc_id long, text string")
+    compared = similarity._verified(spark.range(1, len(texts)).selectExpr("id as a", "0L as b"), docs).cache()
+    expected = similar_by_brute_force(corpus)
+    sets = [(i, expected[i][0], i, 0, expected[0][0]) for i in range(1, len(texts))]
+    open_sets = spark.createDataFrame(sets, "doc_id long, n long, group long, head_id long, head_n long")
+    links = similarity._links_between_groups(open_sets, compared).cache()
+    groups = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert {i: groups.get(i, i) for i in expected} == {i: group for i, (_, group) in expected.items()}
+    assert len(groups) == 90
+    assert links.count() < parts * len(texts)
+
+
 def test_empty_tables(no_docs):
     assert substrings.remove_repeats(no_docs).count() == 0
     assert lines.dedupe_lines(no_docs).count() == 0
