@@ -16,9 +16,10 @@ without an id are packed like all others.
 from __future__ import annotations
 
 import os
+import threading
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +36,7 @@ END_ID = 1
 REMEMBERED_WORDS = 1 << 19
 TEXT_BYTES = 8 << 20  # texts encoded together: words they share are looked up once
 WORDS_AT_ONCE = 50
+IDLE_SECONDS = 5
 #: A space as byte-level tokenizers write it in their vocabulary.
 SPACE = "\u0120"
 BLANK = r"[\t-\r\x{85}\p{Z}]"
@@ -107,11 +109,32 @@ class ChunkedEncoder:
         return [bytes(data[a:b]) for a, b in pairwise(ends)]
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> ChunkedEncoder:
-    """The Python worker's encoder: later tasks find the words of earlier ones."""
+_idle: dict[str, tuple[ChunkedEncoder, threading.Timer]] = {}
+
+
+def _forget(tokenizer_file: str) -> None:
+    _idle.pop(tokenizer_file, None)
+    pa.default_memory_pool().release_unused()
+
+
+@contextmanager
+def _encoder(tokenizer_file: str) -> Iterator[ChunkedEncoder]:
+    """The Python worker's encoder: later tasks find the words of earlier ones.
+
+    Workers outlive a job, so an encoder that no task has used for
+    ``IDLE_SECONDS`` gives its memory back to the jobs that follow.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return ChunkedEncoder(tokenizer_file)
+    encoder, timer = _idle.pop(tokenizer_file, None) or (ChunkedEncoder(tokenizer_file), None)
+    if timer:
+        timer.cancel()
+    try:
+        yield encoder
+    finally:
+        timer = threading.Timer(IDLE_SECONDS, _forget, [tokenizer_file])
+        timer.daemon = True
+        _idle[tokenizer_file] = encoder, timer
+        timer.start()
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text", end_id: int = END_ID) -> DataFrame:
@@ -120,17 +143,18 @@ def tokenized(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, task, before = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        task, before = TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
-            for first, end_row, *_ in text_blocks(batch, "text", TEXT_BYTES):
-                part = batch.slice(first, end_row - first)
-                ids = [x + end for x in encoder([t or "" for t in part.column(1).to_pylist()])]
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
-                starts = before + np.cumsum(sizes) - sizes
-                before += int(sizes.sum())
-                columns = [part.column(0), pa.array(ids, pa.binary()), pa.array(sizes), pa.array([task] * len(ids), pa.int64()), pa.array(starts)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "tokens", "task", "before"])
+        with _encoder(tokenizer_file) as encoder:
+            for batch in batches:
+                for first, end_row, *_ in text_blocks(batch, "text", TEXT_BYTES):
+                    part = batch.slice(first, end_row - first)
+                    ids = [x + end for x in encoder([t or "" for t in part.column(1).to_pylist()])]
+                    sizes = np.array([len(x) // 4 for x in ids], np.int64)
+                    starts = before + np.cumsum(sizes) - sizes
+                    before += int(sizes.sum())
+                    columns = [part.column(0), pa.array(ids, pa.binary()), pa.array(sizes), pa.array([task] * len(ids), pa.int64()), pa.array(starts)]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "tokens", "task", "before"])
 
     rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
     return rows.mapInArrow(encode, "doc_id long, ids binary, tokens long, task long, before long")
