@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
-from revmarts.operators import facts, quality
+import pyarrow as pa
+
+from revmarts.operators import facts, pairing, quality
 
 PAYMENTS_SCHEMA = (
     "payment_id string, customer_id string, customer_email string, amount decimal(14,2), "
@@ -74,6 +76,32 @@ def test_weighted_rules_equal_rules_on_the_pairing(spark):
     assert _sorted(quality.accepted_values_violations(folded, value_rules, weights)) == expected
 
 
+def test_stored_pairing_has_the_rows_of_the_join(spark, tmp_path):
+    payments, orders = _frames(spark)
+    stored = spark.read.parquet(facts.store_fct_payments(payments, orders, str(tmp_path), rows_per_task=3))
+    joined = facts.fct_payments(payments, orders)
+    assert stored.dtypes == joined.dtypes
+    assert _sorted(stored) == _sorted(joined)
+    none = spark.read.parquet(facts.store_fct_payments(payments.limit(0), orders, str(tmp_path)))
+    assert (none.dtypes, none.count()) == (joined.dtypes, 0)
+
+
+def test_pairs_span_batches_and_tables(monkeypatch):
+    """Cells larger than what is read or written at a time are still paired in full."""
+    monkeypatch.setattr(pairing, "READ_ROWS", 4)
+    monkeypatch.setattr(pairing, "TABLE_ROWS", 5)
+    sides = {"a": (7, 6), "b": (3, 0), "c": (0, 5), "d": (1, 9), "e": (9, 1)}
+    rows = []
+    for k, (lefts, rights) in sides.items():
+        rows += [(k, True, None, n) for n in range(rights)] + [(k, False, f"{k}{n}", None) for n in range(lefts)]
+    table = pa.table({name: list(values) for name, values in zip(["cell", "_is_order", "left", "right"], zip(*rows), strict=True)})
+    table = table.append_column("_whole", pa.array([True] * len(rows)))
+    tables = list(pairing.paired_tables(iter(table.to_batches(3)), ["cell"], ["left"], ["right"]))
+    got = sorted(((r["left"], r["right"]) for t in tables for r in t.to_pylist()), key=repr)
+    assert got == sorted(((f"{k}{i}", j) for k, (n, m) in sides.items() for i in range(n) for j in (range(m) if m else [None])), key=repr)
+    assert max(t.num_rows for t in tables) < 5 + 9
+
+
 def test_missing_parents_are_counted_without_a_join(spark):
     ids = spark.createDataFrame([(1,), (1,), (2,), (None,), (3,), (3,)], "id bigint")
     names = spark.createDataFrame([("a",), ("b",), (None,), ("b",), ("2",)], "name string")
