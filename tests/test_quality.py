@@ -102,6 +102,19 @@ def test_pairs_span_batches_and_tables(monkeypatch):
     assert max(t.num_rows for t in tables) < 5 + 9
 
 
+def test_stored_pairing_is_reported_like_its_rows(spark, tmp_path):
+    payments, orders = _frames(spark)
+    stored = spark.read.parquet(facts.store_fct_payments(payments, orders, str(tmp_path)))
+
+    def failures(found):
+        counted = found.groupBy("rule", "column_name", "value").agg({"_rows": "sum"})
+        return _sorted(counted.where("rule != 'unique' or value is not null").where("`sum(_rows)` > 0"))
+
+    fast = quality._stored_findings("fct_payments", stored)
+    assert "MapInArrow" in fast._jdf.queryExecution().toString()
+    assert failures(fast) == failures(quality._findings("fct_payments", stored))
+
+
 def test_missing_parents_are_counted_without_a_join(spark):
     ids = spark.createDataFrame([(1,), (1,), (2,), (None,), (3,), (3,)], "id bigint")
     names = spark.createDataFrame([("a",), ("b",), (None,), ("b",), ("2",)], "name string")
